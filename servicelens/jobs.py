@@ -12,11 +12,17 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .plans import dimensions, harmonize, indicators
+from .plans import checks, diff, dimensions, finance, harmonize, indicators, quality
+from .session import shared_folder
 from .sources.inputs import Inputs
+from .sources.published import publish_tables as _publish, read_published
 from .sources.tables import save_table
 
+# Report years of the issue reports when the caller gives none.
+DEFAULT_REPORT_YEARS = ("2023-2024", "2024-2025")
+
 
 # ------------------------------------------------------------ shared inputs
 
@@ -265,3 +271,259 @@ def channel_availability(spark: SparkSession, root: str) -> DataFrame:
     """Channels accepting applications per org-year (digital government survey)."""
     si, _ = in_scope(Inputs(spark, root))
     return indicators.channel_availability(si)
+
+
+# ------------------------------------------------------------------ finance
+
+def plan_actual_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Per program, actuals then newest plans, published as ``drf``."""
+    inputs = Inputs(spark, root)
+    si, _ = in_scope(inputs)
+    return save_table(finance.plan_actual_timeline(inputs["program_finance"], si), "drf")
+
+
+def service_resources(spark: SparkSession, root: str) -> DataFrame:
+    """Program spending and staff attached to each in-scope service row."""
+    inputs = Inputs(spark, root)
+    si, _ = in_scope(inputs)
+    drf = finance.plan_actual_timeline(inputs["program_finance"], si)
+    return finance.service_resources(si, drf)
+
+
+# ------------------------------------------------------------------ quality
+
+def _qa_inputs(inputs: Inputs):
+    si_all = harmonised_services(inputs)
+    ss_all = harmonised_standards(inputs)
+    programs = dimensions.program_directory(inputs["program_inventory"], inputs["org_aliases"])
+    return si_all, ss_all, programs
+
+
+def unregistered_service_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Service rows whose id is not in the registry (error)."""
+    inputs = Inputs(spark, root)
+    return quality.unregistered_service_ids(harmonised_services(inputs), inputs["service_registry"])
+
+
+def reused_service_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Rows using another organisation's or a transferred service id (error)."""
+    inputs = Inputs(spark, root)
+    return quality.reused_service_ids(harmonised_services(inputs), inputs["service_registry"])
+
+
+def open_period_rows(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Service and standard rows of a fiscal year not yet ended (error)."""
+    inputs = Inputs(spark, root)
+    return quality.open_period_rows(harmonised_services(inputs), harmonised_standards(inputs),
+                                    as_of or _dt.date.today())
+
+
+def feedback_contradictions(spark: SparkSession, root: str) -> DataFrame:
+    """Feedback channels contradicting the online feedback point (suggestion)."""
+    return quality.feedback_contradictions(harmonised_services(Inputs(spark, root)))
+
+
+def standard_volume_without_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Services without applications whose standards report volume (suggestion)."""
+    inputs = Inputs(spark, root)
+    return quality.standard_volume_without_applications(harmonised_services(inputs),
+                                                        harmonised_standards(inputs))
+
+
+def services_without_applications(spark: SparkSession, root: str) -> DataFrame:
+    """Service rows reporting no applications (suggestion)."""
+    return quality.services_without_applications(harmonised_services(Inputs(spark, root)))
+
+
+def standards_without_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Standard rows reporting no total volume (warning)."""
+    return quality.standards_without_volume(harmonised_standards(Inputs(spark, root)))
+
+
+def business_number_applicable(spark: SparkSession, root: str) -> DataFrame:
+    """Services for businesses reporting the business number not applicable."""
+    return quality.business_number_rows(harmonised_services(Inputs(spark, root)))
+
+
+def performance_over_total(spark: SparkSession, root: str) -> DataFrame:
+    """Standards whose met volume exceeds the total (error)."""
+    return quality.performance_over_total(harmonised_standards(Inputs(spark, root)))
+
+
+def program_wrong_owner(spark: SparkSession, root: str) -> DataFrame:
+    """Service rows citing programs their organisation does not own (error)."""
+    si_all, _, programs = _qa_inputs(Inputs(spark, root))
+    return quality.program_wrong_owner(si_all, programs)
+
+
+def program_expired(spark: SparkSession, root: str) -> DataFrame:
+    """Service rows citing retired programs of their organisation (warning)."""
+    si_all, _, programs = _qa_inputs(Inputs(spark, root))
+    return quality.program_expired(si_all, programs)
+
+
+def extreme_volume_variation(spark: SparkSession, root: str) -> DataFrame:
+    """Latest yearly volumes far outside a service's history (suggestion)."""
+    return quality.extreme_volume_variation(harmonised_services(Inputs(spark, root)))
+
+
+def flat_volume_series(spark: SparkSession, root: str) -> DataFrame:
+    """Services whose yearly volume never varies over four years (suggestion)."""
+    return quality.flat_volume_series(harmonised_services(Inputs(spark, root)))
+
+
+def service_quality_flags(spark: SparkSession, root: str,
+                          as_of: _dt.date | None = None) -> DataFrame:
+    """Every service quality rule on every harmonised service row (``si_qa``)."""
+    inputs = Inputs(spark, root)
+    si_all, ss_all, programs = _qa_inputs(inputs)
+    return quality.service_quality_flags(si_all, ss_all, inputs["service_registry"], programs,
+                                         as_of or _dt.date.today())
+
+
+def standard_quality_flags(spark: SparkSession, root: str,
+                           as_of: _dt.date | None = None) -> DataFrame:
+    """The three standard rules on every harmonised standard row (``ss_qa``)."""
+    return quality.standard_quality_flags(harmonised_standards(Inputs(spark, root)),
+                                          as_of or _dt.date.today())
+
+
+def service_issue_report(spark: SparkSession, root: str, as_of: _dt.date | None = None,
+                         years=DEFAULT_REPORT_YEARS) -> DataFrame:
+    """Prioritised service issues of the report years (``si_qa_report``)."""
+    inputs = Inputs(spark, root)
+    si_all, ss_all, programs = _qa_inputs(inputs)
+    flags = quality.service_quality_flags(si_all, ss_all, inputs["service_registry"], programs,
+                                          as_of or _dt.date.today(), full=True)
+    return quality.service_issue_report(flags, years)
+
+
+def standard_issue_report(spark: SparkSession, root: str, as_of: _dt.date | None = None,
+                          years=DEFAULT_REPORT_YEARS) -> DataFrame:
+    """Prioritised standard issues of the report years (``ss_qa_report``)."""
+    flags = quality.standard_quality_flags(harmonised_standards(Inputs(spark, root)),
+                                           as_of or _dt.date.today(), full=True)
+    return quality.standard_issue_report(flags, years)
+
+
+def uri_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct malformed web addresses and the columns that hold them."""
+    inputs = Inputs(spark, root)
+    return quality.uri_audit(harmonised_services(inputs), harmonised_standards(inputs))
+
+
+# ------------------------------------------------------------------- checks
+
+def fiscal_year_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Finance year labels in standard form with their end year."""
+    return checks.fiscal_year_labels(Inputs(spark, root)["program_finance"])
+
+
+def percent_values(spark: SparkSession, root: str) -> DataFrame:
+    """Legacy percentage texts as fractions."""
+    return checks.percent_values(Inputs(spark, root)["standards_legacy"])
+
+
+def canonical_code_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Raw code lists with their canonical form."""
+    inputs = Inputs(spark, root)
+    return checks.canonical_code_lists(inputs["services"], inputs["services_legacy"])
+
+
+def header_standardization(spark: SparkSession, root: str) -> DataFrame:
+    """Standard snake-case names of the finance and organisation headers."""
+    inputs = Inputs(spark, root)
+    return checks.header_standardization(spark, {
+        "program_finance": inputs["program_finance"], "org_profiles": inputs["org_profiles"]})
+
+
+def target_met_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Standards disagreeing with the publisher's performance rule."""
+    return checks.target_met_consistency(harmonised_standards(Inputs(spark, root)))
+
+
+def org_match_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Organisations suggested for names that fail exact resolution."""
+    return checks.org_match_candidates(Inputs(spark, root))
+
+
+def unresolved_org_names(spark: SparkSession, root: str) -> DataFrame:
+    """Report names matching no variant, with the rows each loses."""
+    return checks.unresolved_org_names(Inputs(spark, root))
+
+
+def ambiguous_org_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Name variants mapped to several organisations."""
+    return checks.ambiguous_org_variants(Inputs(spark, root)["org_aliases"])
+
+
+def merge_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read per source against rows it contributed to the merge."""
+    inputs = Inputs(spark, root)
+    return checks.merge_row_reconciliation(inputs, harmonised_services(inputs, tag_source=True),
+                                           harmonised_standards(inputs, tag_source=True))
+
+
+def repeated_service_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Service and standard keys occurring more than once."""
+    inputs = Inputs(spark, root)
+    return checks.repeated_service_keys(harmonised_services(inputs), harmonised_standards(inputs))
+
+
+def approx_service_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct in-scope services per organisation and year."""
+    si, _ = in_scope(Inputs(spark, root))
+    return checks.approx_service_counts(si)
+
+
+def type_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Narrowest type of each column of the published si and ss tables."""
+    si, ss = in_scope(Inputs(spark, root))
+    return checks.type_profile({"si.csv": si, "ss.csv": ss})
+
+
+def contract_check(spark: SparkSession, root: str, contract: dict | None = None,
+                   mode: str = "subset") -> DataFrame:
+    """Published si and ss columns against a column contract (by default the
+    consumer contract, in subset mode)."""
+    si, ss = in_scope(Inputs(spark, root))
+    profile = checks.type_profile({"si.csv": si, "ss.csv": ss})
+    return checks.contract_check(profile, checks.contract_rows(spark, contract), mode)
+
+
+# ----------------------------------------------------------------- snapshots
+
+def latest_snapshot_date(inputs: Inputs) -> str:
+    """Most recent snapshot date of the frozen service reports."""
+    row = inputs["services_snapshot"].agg(F.max("snapshot_date").alias("d")).collect()[0]
+    return row.d.isoformat() if row.d else None
+
+
+def snapshot_inputs(inputs: Inputs, snapshot_date: str) -> Inputs:
+    """``inputs`` with the current-layout reports frozen on ``snapshot_date``."""
+    day = F.lit(snapshot_date).cast("date")
+    services = inputs["services_snapshot"].where(F.col("snapshot_date") == day).drop("snapshot_date")
+    standards = inputs["standards_snapshot"].where(F.col("snapshot_date") == day).drop("snapshot_date")
+    return inputs.with_overrides(services=services, standards=standards)
+
+
+def snapshot_service_diff(spark: SparkSession, root: str,
+                          snapshot_date: str | None = None) -> DataFrame:
+    """Changed cells, records and columns of a snapshot's in-scope services
+    against live ones."""
+    inputs = Inputs(spark, root)
+    snapshot_date = snapshot_date or latest_snapshot_date(inputs)
+    base, _ = in_scope(snapshot_inputs(inputs, snapshot_date))
+    comp, _ = in_scope(inputs)
+    return diff.diff_tables(base, comp, "fy_org_id_service_id", snapshot_date, "live")
+
+
+def snapshot_standard_diff(spark: SparkSession, root: str,
+                           snapshot_date: str | None = None) -> DataFrame:
+    """Changed cells, records and columns of a snapshot's in-scope standards
+    against live ones."""
+    inputs = Inputs(spark, root)
+    snapshot_date = snapshot_date or latest_snapshot_date(inputs)
+    _, base = in_scope(snapshot_inputs(inputs, snapshot_date))
+    _, comp = in_scope(inputs)
+    return diff.diff_tables(base, comp, "fy_org_id_service_id_std_id", snapshot_date, "live")
