@@ -14,11 +14,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import checks, diff, dimensions, finance, harmonize, indicators, quality
+from .plans import checks, diff, dimensions, finance, harmonize, indicators, quality, refresh
 from .session import shared_folder
 from .sources.inputs import Inputs
 from .sources.published import publish_tables as _publish, read_published
-from .sources.tables import save_table
+from .sources.tables import save_table, table_path
+from .streaming import incremental
 
 # Report years of the issue reports when the caller gives none.
 DEFAULT_REPORT_YEARS = ("2023-2024", "2024-2025")
@@ -527,3 +528,72 @@ def snapshot_standard_diff(spark: SparkSession, root: str,
     _, base = in_scope(snapshot_inputs(inputs, snapshot_date))
     _, comp = in_scope(inputs)
     return diff.diff_tables(base, comp, "fy_org_id_service_id_std_id", snapshot_date, "live")
+
+
+# ---------------------------------------------------------------- streaming
+
+def incremental_service_merge(spark: SparkSession, root: str,
+                              table: str | None = None) -> DataFrame:
+    """Maintain ``si_all`` from current-layout report files read as a stream.
+
+    The stream checkpoint lives beside the table, keyed by the source
+    folder, so a rerun resumes where the last one stopped.
+    """
+    import hashlib
+    inputs = Inputs(spark, root)
+    table = table or table_path(spark, "si_all_incremental")
+    tag = hashlib.sha1(root.encode()).hexdigest()[:12]
+    table = f"{table}/source={tag}"
+    incremental.write_legacy_part(inputs["services_legacy"], inputs["service_programs"],
+                                  inputs["org_aliases"], inputs["org_profiles"], table)
+    source = f"{root.rstrip('/')}/services.parque[t]"
+    query = incremental.start_service_merge(
+        incremental.stream_services(spark, source), inputs["org_aliases"],
+        inputs["org_profiles"], table, f"{table}/_checkpoint")
+    query.awaitTermination()
+    return incremental.read_service_table(spark, table)
+
+
+# ------------------------------------------------------ publishing and runs
+
+def _run_time() -> _dt.datetime:
+    """Now in the reporting time zone (America/Montreal)."""
+    from zoneinfo import ZoneInfo
+    return _dt.datetime.now(ZoneInfo("America/Montreal")).replace(tzinfo=None)
+
+
+def full_refresh(spark: SparkSession, root: str, as_of: _dt.date | None = None,
+                 years=DEFAULT_REPORT_YEARS, run_time: _dt.datetime | None = None) -> DataFrame:
+    """The scheduled run: every table written, published and counted."""
+    base = f"{shared_folder(spark)}/servicelens"
+    return refresh.full_refresh(Inputs(spark, root), f"{base}/tables", f"{base}/published",
+                                as_of or _dt.date.today(), years, run_time or _run_time())
+
+
+def snapshot_replay(spark: SparkSession, root: str, snapshot_date: str | None = None,
+                    run_time: _dt.datetime | None = None) -> DataFrame:
+    """Every table rebuilt from a dated snapshot and published under its date."""
+    inputs = Inputs(spark, root)
+    snapshot_date = snapshot_date or latest_snapshot_date(inputs)
+    base = f"{shared_folder(spark)}/servicelens"
+    return refresh.snapshot_replay(inputs, snapshot_date, f"{base}/tables",
+                                   f"{base}/published", run_time or _run_time())
+
+
+def publish_tables(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
+                   snapshot: str | None = None) -> DataFrame:
+    """Publish the in-scope service and standard tables and the department
+    list as stamped semicolon-separated files."""
+    inputs = Inputs(spark, root)
+    si, ss = in_scope(inputs)
+    tables = {"si": si, "ss": ss, "dept": dimensions.department_names(inputs["org_profiles"])}
+    return _publish(spark, tables, f"{shared_folder(spark)}/servicelens/published",
+                    run_time or _run_time(), snapshot)
+
+
+def published_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the in-scope services, read the file back, drop its footer and
+    recover its timestamp and snapshot date."""
+    publish_tables(spark, root)
+    from .sources.published import publish_path
+    return read_published(spark, publish_path(f"{shared_folder(spark)}/servicelens/published", "si"))

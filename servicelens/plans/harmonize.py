@@ -224,6 +224,30 @@ def merge_services(services: DataFrame, services_legacy: DataFrame, service_prog
     return clean_services(resolved, keep=("_source",) if tag_source else ())
 
 
+def current_services(services: DataFrame, org_aliases: DataFrame, org_profiles: DataFrame,
+                     columns=SERVICE_TEXT_COLUMNS) -> DataFrame:
+    """Current-layout service rows harmonised on their own.
+
+    Uses only projections and joins with static reference tables, so
+    ``services`` may be a stream; the result then appends to ``si_all``.
+    """
+    conformed = _conform(services, {}, columns, "owner_org", {})
+    return clean_services(resolve_organisations(conformed, org_aliases,
+                                                department_names(org_profiles)))
+
+
+def legacy_services(services_legacy: DataFrame, service_programs: DataFrame,
+                    org_aliases: DataFrame, org_profiles: DataFrame,
+                    columns=SERVICE_TEXT_COLUMNS) -> DataFrame:
+    """Legacy-layout service rows harmonised on their own."""
+    legacy = services_legacy.join(legacy_program_lists(service_programs),
+                                  ["fiscal_yr", "service_id"], "left")
+    conformed = _conform(legacy, LEGACY_SERVICE_RENAMES, columns, "department_name_en",
+                         {"program_id": F.col("_legacy_program_id")})
+    return clean_services(resolve_organisations(conformed, org_aliases,
+                                                department_names(org_profiles)))
+
+
 def stacked_standards(standards: DataFrame, standards_legacy: DataFrame,
                       tag_source: bool = False) -> DataFrame:
     """Both standard layouts on current names, with typed target and performance."""

@@ -373,7 +373,7 @@ def _per_key_year(features: DataFrame, *flags: str) -> DataFrame:
     """One row per (fiscal_yr, org_id, service_id) with ``bool_or`` of flags."""
     return (features.where(not_null("org_id", "service_id"))
             .groupBy(*SERVICE_KEY)
-            .agg(*[F.bool_or(f).alias(f) for f in flags]))
+            .agg(F.count(F.lit(1)).alias("_rows"), *[F.bool_or(f).alias(f) for f in flags]))
 
 
 def channel_mix(features: DataFrame) -> DataFrame:
