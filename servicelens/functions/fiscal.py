@@ -2,7 +2,8 @@
 
 A fiscal year runs 1 April to 31 March and is labelled ``YYYY-YYYY``, the
 end year second. Reports also carry short forms such as ``2022-23``,
-``FY 2022-23`` or ``2022/23``.
+``FY 2022-23`` or ``2022/23``. As in :mod:`values`, ``*_sql`` helpers return
+Spark SQL text and the plain forms the ``Column``.
 """
 
 from __future__ import annotations
@@ -10,56 +11,74 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .values import _x
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
-
-def clean_fiscal_year(c) -> Column:
+def clean_fiscal_year_sql(x: str) -> str:
     """Standard ``YYYY-YYYY`` label.
 
     Drops ``'FY '`` and turns ``/`` into ``-``. ``YYYY-YY`` becomes the start
     year and start + 1 in full; ``YY-YY`` gets ``20`` before both halves.
     Anything else passes through unchanged; null stays null.
     """
-    text = F.replace(F.replace(_col(c), F.lit("FY "), F.lit("")), F.lit("/"), F.lit("-"))
-    start4 = F.regexp_extract(text, r"^(\d{4})-\d{2}$", 1)
-    return (F.when(text.rlike(r"^\d{4}-\d{2}$"),
-                   F.concat(start4, F.lit("-"),
-                            (start4.cast("int") + 1).cast("string")))
-             .when(text.rlike(r"^\d{2}-\d{2}$"),
-                   F.concat(F.lit("20"), F.substring(text, 1, 2), F.lit("-20"),
-                            F.substring(text, 4, 2)))
-             .otherwise(text))
-
-
-def end_year(c) -> Column:
+    t = f"replace(replace({x}, 'FY ', ''), '/', '-')"
+    return (f"(CASE WHEN {t} RLIKE '^[0-9]{{4}}-[0-9]{{2}}$' "
+            f"THEN concat(substr({t}, 1, 4), '-', CAST(CAST(substr({t}, 1, 4) AS int) + 1 AS string)) "
+            f"WHEN {t} RLIKE '^[0-9]{{2}}-[0-9]{{2}}$' "
+            f"THEN concat('20', substr({t}, 1, 2), '-20', substr({t}, 4, 2)) "
+            f"ELSE {t} END)")
+
+
+def end_year_sql(x: str) -> str:
     """Integer after the last ``-``; null when that text is not an integer."""
-    return F.substring_index(_col(c), "-", -1).try_cast("int")
+    return f"try_cast(substring_index({x}, '-', -1) AS int)"
 
 
-def end_year_after_first_dash(c) -> Column:
+def end_year_after_first_dash_sql(x: str) -> str:
     """Integer after the first ``-`` (``2020-21`` reads as 21); else null."""
-    return F.get(F.split(_col(c), "-", 2), 1).try_cast("int")
+    return f"try_cast(get(split({x}, '-', 2), 1) AS int)"
 
 
-def fiscal_label(end_yr) -> Column:
+def fiscal_label_sql(y: str) -> str:
     """``(Y-1)-Y`` label for end year Y; null when Y is 0 or null."""
-    y = _col(end_yr)
-    return F.when(y.isNotNull() & (y != 0),
-                  F.concat((y - 1).cast("string"), F.lit("-"), y.cast("string")))
+    return (f"(CASE WHEN {y} IS NOT NULL AND {y} <> 0 "
+            f"THEN concat(CAST({y} - 1 AS string), '-', CAST({y} AS string)) END)")
 
 
-def _date_in_end_year(c, month: int, day: int) -> Column:
-    y = end_year(c)
-    return F.when(y.between(1, 9999), F.make_date(y, F.lit(month), F.lit(day)))
+def _date_in_end_year_sql(x: str, month: int, day: int) -> str:
+    y = end_year_sql(x)
+    return f"(CASE WHEN {y} BETWEEN 1 AND 9999 THEN make_date({y}, {month}, {day}) END)"
 
 
-def year_start_date(c) -> Column:
+def year_start_date_sql(x: str) -> str:
     """1 April of the label's end year (the day the next year opens)."""
-    return _date_in_end_year(c, 4, 1)
+    return _date_in_end_year_sql(x, 4, 1)
 
 
-def year_end_date(c) -> Column:
+def year_end_date_sql(x: str) -> str:
     """31 March of the label's end year."""
-    return _date_in_end_year(c, 3, 31)
+    return _date_in_end_year_sql(x, 3, 31)
+
+
+def clean_fiscal_year(c: str) -> Column:
+    return F.expr(clean_fiscal_year_sql(_x(c)))
+
+
+def end_year(c: str) -> Column:
+    return F.expr(end_year_sql(_x(c)))
+
+
+def end_year_after_first_dash(c: str) -> Column:
+    return F.expr(end_year_after_first_dash_sql(_x(c)))
+
+
+def fiscal_label(c: str) -> Column:
+    return F.expr(fiscal_label_sql(_x(c)))
+
+
+def year_start_date(c: str) -> Column:
+    return F.expr(year_start_date_sql(_x(c)))
+
+
+def year_end_date(c: str) -> Column:
+    return F.expr(year_end_date_sql(_x(c)))

@@ -39,13 +39,35 @@ def harmonised_standards(inputs: Inputs, tag_source: bool = False) -> DataFrame:
                                      tag_source=tag_source)
 
 
-def in_scope(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    """In-scope services and standards (``si``, ``ss``) of ``inputs``."""
+def in_scope(inputs: Inputs, written: bool = False) -> tuple[DataFrame, DataFrame]:
+    """In-scope services and standards (``si``, ``ss``) of ``inputs``.
+
+    With ``written`` both are written once to the shared work folder and
+    read back, for jobs that read them several times in one plan.
+    """
     si = harmonize.scope_services(harmonised_services(inputs))
+    if written:
+        si = work_table(inputs, "si", si)
     ss = harmonize.scope_standards(harmonised_standards(inputs), si)
+    if written:
+        ss = work_table(inputs, "ss", ss)
     return si, ss
 
 
+def work_table(inputs: Inputs, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` under the shared work folder of this input set (replacing
+    the previous copy) and return the written table.
+
+    Reading the written copy cuts the plan's lineage: a job that reads the
+    table several times scans stored columns instead of recomputing it, and
+    a lost executor recomputes from the stored files only.
+    """
+    import hashlib
+    tag = hashlib.sha1(f"{inputs.root}|{inputs.label}".encode()).hexdigest()[:12]
+    folder = f"{shared_folder(inputs.spark)}/servicelens/work/{tag}"
+    return save_table(df, name, folder)
+
+
 # ------------------------------------------------------- harmonised tables
 
 def merge_services(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +183,7 @@ def recent_improvement(spark: SparkSession, root: str) -> DataFrame:
 
 def org_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Organisation scorecard, published as ``maf_all``."""
-    si, ss = in_scope(Inputs(spark, root))
+    si, ss = in_scope(Inputs(spark, root), written=True)
     return save_table(indicators.org_scorecard(si, ss), "maf_all")
 
 
@@ -191,7 +213,7 @@ def feedback_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def annual_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Yearly results scorecard, published as ``drr_all``."""
-    si, ss = in_scope(Inputs(spark, root))
+    si, ss = in_scope(Inputs(spark, root), written=True)
     return save_table(indicators.annual_scorecard(si, ss), "drr_all")
 
 
@@ -251,7 +273,7 @@ def external_high_volume_standards(spark: SparkSession, root: str) -> DataFrame:
 
 def metric_pack(spark: SparkSession, root: str) -> DataFrame:
     """Data pack metrics transposed, one column per fiscal year (``dp_metrics``)."""
-    si, ss = in_scope(Inputs(spark, root))
+    si, ss = in_scope(Inputs(spark, root), written=True)
     return indicators.metric_pack(si, ss)
 
 
@@ -264,7 +286,7 @@ def top_services(spark: SparkSession, root: str) -> DataFrame:
 
 def org_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Public results-site figures per org-year, published as ``ib_all``."""
-    si, ss = in_scope(Inputs(spark, root))
+    si, ss = in_scope(Inputs(spark, root), written=True)
     return save_table(indicators.org_reconciliation(si, ss), "ib_all")
 
 
@@ -294,7 +316,7 @@ def service_resources(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ quality
 
 def _qa_inputs(inputs: Inputs):
-    si_all = harmonised_services(inputs)
+    si_all = work_table(inputs, "si_all", harmonised_services(inputs))
     ss_all = harmonised_standards(inputs)
     programs = dimensions.program_directory(inputs["program_inventory"], inputs["org_aliases"])
     return si_all, ss_all, programs
@@ -479,7 +501,7 @@ def approx_service_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def type_profile(spark: SparkSession, root: str) -> DataFrame:
     """Narrowest type of each column of the published si and ss tables."""
-    si, ss = in_scope(Inputs(spark, root))
+    si, ss = in_scope(Inputs(spark, root), written=True)
     return checks.type_profile({"si.csv": si, "ss.csv": ss})
 
 
@@ -487,7 +509,7 @@ def contract_check(spark: SparkSession, root: str, contract: dict | None = None,
                    mode: str = "subset") -> DataFrame:
     """Published si and ss columns against a column contract (by default the
     consumer contract, in subset mode)."""
-    si, ss = in_scope(Inputs(spark, root))
+    si, ss = in_scope(Inputs(spark, root), written=True)
     profile = checks.type_profile({"si.csv": si, "ss.csv": ss})
     return checks.contract_check(profile, checks.contract_rows(spark, contract), mode)
 
@@ -505,7 +527,8 @@ def snapshot_inputs(inputs: Inputs, snapshot_date: str) -> Inputs:
     day = F.lit(snapshot_date).cast("date")
     services = inputs["services_snapshot"].where(F.col("snapshot_date") == day).drop("snapshot_date")
     standards = inputs["standards_snapshot"].where(F.col("snapshot_date") == day).drop("snapshot_date")
-    return inputs.with_overrides(services=services, standards=standards)
+    return inputs.with_overrides(label=f"snapshot {snapshot_date}",
+                                 services=services, standards=standards)
 
 
 def snapshot_service_diff(spark: SparkSession, root: str,
@@ -514,8 +537,8 @@ def snapshot_service_diff(spark: SparkSession, root: str,
     against live ones."""
     inputs = Inputs(spark, root)
     snapshot_date = snapshot_date or latest_snapshot_date(inputs)
-    base, _ = in_scope(snapshot_inputs(inputs, snapshot_date))
-    comp, _ = in_scope(inputs)
+    base, _ = in_scope(snapshot_inputs(inputs, snapshot_date), written=True)
+    comp, _ = in_scope(inputs, written=True)
     return diff.diff_tables(base, comp, "fy_org_id_service_id", snapshot_date, "live")
 
 
@@ -525,8 +548,8 @@ def snapshot_standard_diff(spark: SparkSession, root: str,
     against live ones."""
     inputs = Inputs(spark, root)
     snapshot_date = snapshot_date or latest_snapshot_date(inputs)
-    _, base = in_scope(snapshot_inputs(inputs, snapshot_date))
-    _, comp = in_scope(inputs)
+    _, base = in_scope(snapshot_inputs(inputs, snapshot_date), written=True)
+    _, comp = in_scope(inputs, written=True)
     return diff.diff_tables(base, comp, "fy_org_id_service_id_std_id", snapshot_date, "live")
 
 

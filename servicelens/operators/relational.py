@@ -22,7 +22,7 @@ def group_concat_sorted(df: DataFrame, keys: Sequence[str], value, sep: str,
     """
     col = F.col(value) if isinstance(value, str) else value
     return df.groupBy(*keys).agg(
-        F.array_join(F.array_sort(F.collect_list(col)), sep).alias(alias))
+        F.array_join(F.sort_array(F.collect_list(col)), sep).alias(alias))
 
 
 def flag_exists(df: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

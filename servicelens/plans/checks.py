@@ -154,10 +154,10 @@ def ambiguous_org_variants(org_aliases: DataFrame) -> DataFrame:
     """Variants listed with two or more distinct org ids."""
     return (org_aliases.where(not_null("org_name_variant", "org_id"))
             .groupBy("org_name_variant")
-            .agg(F.array_sort(F.collect_set("org_id")).alias("_ids"))
+            .agg(F.sort_array(F.collect_set("org_id")).alias("_ids"))
             .where(F.size("_ids") >= 2)
             .select("org_name_variant",
-                    F.array_join(F.transform("_ids", lambda x: x.cast("string")), ",")
+                    F.array_join(F.col("_ids").cast("array<string>"), ",")
                     .alias("org_ids")))
 
 
@@ -173,10 +173,10 @@ def org_match_candidates(inputs) -> DataFrame:
                     "org_name", "left_anti")
               .withColumn("match_key", match_key("org_name")))
     keys = (aliases.groupBy(match_key("org_name_variant").alias("match_key"))
-            .agg(F.array_sort(F.collect_set("org_id")).alias("_ids")))
+            .agg(F.sort_array(F.collect_set("org_id")).alias("_ids")))
     return counts.join(keys, "match_key", "inner").select(
         "org_name", "match_key",
-        F.array_join(F.transform("_ids", lambda x: x.cast("string")), ",").alias("org_ids"),
+        F.array_join(F.col("_ids").cast("array<string>"), ",").alias("org_ids"),
         "rows")
 
 

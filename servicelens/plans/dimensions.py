@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.values import contains_any
+from ..functions.values import contains_any_sql
 
 # Profile attributes published side by side in English and French.
 PROFILE_ATTRIBUTES = ("abbreviation", "org_type", "status", "legal_title", "applied_title", "website")
@@ -22,8 +22,8 @@ PROFILE_ATTRIBUTES = ("abbreviation", "org_type", "status", "legal_title", "appl
 IN_SCOPE_CODES = ("EXTERN", "ENTERPRISE")
 
 
-def _lang_value(lang: str, value):
-    return F.max(F.when(F.col("lang") == lang, value))
+def _lang_value_sql(lang: str, value: str, alias: str) -> str:
+    return f"max(CASE WHEN lang = '{lang}' THEN {value} END) AS {alias}"
 
 
 def department_names(org_profiles: DataFrame) -> DataFrame:
@@ -32,20 +32,17 @@ def department_names(org_profiles: DataFrame) -> DataFrame:
     The name is the applied title, else the legal title, of the org's row in
     that language; a language without a row gives null.
     """
-    name = F.coalesce(F.col("applied_title"), F.col("legal_title"))
-    return (org_profiles.where(F.col("org_id").isNotNull())
-            .groupBy("org_id")
-            .agg(_lang_value("en", name).alias("department_en"),
-                 _lang_value("fr", name).alias("department_fr")))
+    name = "coalesce(applied_title, legal_title)"
+    return (org_profiles.where("org_id IS NOT NULL").groupBy("org_id")
+            .agg(F.expr(_lang_value_sql("en", name, "department_en")),
+                 F.expr(_lang_value_sql("fr", name, "department_fr"))))
 
 
 def org_registry(org_profiles: DataFrame) -> DataFrame:
     """``ifoi``: every profile attribute twice, ``_en`` and ``_fr``, per org."""
-    aggs = []
-    for attr in PROFILE_ATTRIBUTES:
-        for lang in ("en", "fr"):
-            aggs.append(_lang_value(lang, F.col(attr)).alias(f"{attr}_{lang}"))
-    return org_profiles.where(F.col("org_id").isNotNull()).groupBy("org_id").agg(*aggs)
+    aggs = [F.expr(_lang_value_sql(lang, attr, f"{attr}_{lang}"))
+            for attr in PROFILE_ATTRIBUTES for lang in ("en", "fr")]
+    return org_profiles.where("org_id IS NOT NULL").groupBy("org_id").agg(*aggs)
 
 
 def org_variants(org_aliases: DataFrame) -> DataFrame:
@@ -57,14 +54,13 @@ def service_directory(si_all: DataFrame) -> DataFrame:
     """``sid_list``: each service id's rows of its latest year, with its
     first and latest reporting year and the recomputed scope flag."""
     bounds = (si_all.groupBy("service_id")
-              .agg(F.min("fiscal_yr").alias("fiscal_yr_first"),
-                   F.max("fiscal_yr").alias("fiscal_yr_latest")))
-    latest = si_all.join(bounds, "service_id", "inner") \
-        .where(F.col("fiscal_yr") == F.col("fiscal_yr_latest"))
-    return latest.select(
+              .agg(F.expr("min(fiscal_yr) AS fiscal_yr_first"),
+                   F.expr("max(fiscal_yr) AS fiscal_yr_latest")))
+    latest = si_all.join(bounds, "service_id", "inner").where("fiscal_yr = fiscal_yr_latest")
+    return latest.selectExpr(
         "service_id", "service_name_en", "service_name_fr", "department_en", "department_fr",
         "org_id", "fiscal_yr_first", "fiscal_yr_latest",
-        contains_any("service_scope", IN_SCOPE_CODES).alias("service_scope_ext_or_ent"))
+        f"{contains_any_sql('service_scope', IN_SCOPE_CODES)} AS service_scope_ext_or_ent")
 
 
 def inventory_rows(program_inventory: DataFrame, org_aliases: DataFrame) -> DataFrame:

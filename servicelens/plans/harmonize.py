@@ -12,10 +12,10 @@ never multiplies report rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from ..functions.values import canonical_list, contains_any, percent_to_fraction, to_double
+from ..functions.values import (canonical_list_sql, contains_any_sql, percent_to_fraction_sql,
+                                q, to_double_sql)
 from ..operators.relational import group_concat_sorted
 from .dimensions import department_names
 
@@ -131,46 +131,46 @@ def _layout_columns(columns, *frames: DataFrame) -> list:
 
 def _conform(df: DataFrame, renames: dict, columns, org_name_col: str, extra: dict) -> DataFrame:
     """Rename onto current names, add missing columns as null text, and keep
-    ``columns`` plus the name used to find the organisation."""
+    ``columns`` plus the name used to find the organisation. ``extra`` maps
+    output names to SQL expressions over the renamed columns."""
     df = _renamed(df, renames)
-    exprs = [F.col(org_name_col).alias("_org_name")]
+    exprs = [f"{q(org_name_col)} AS _org_name"]
     for name in columns:
         if name in extra:
-            exprs.append(extra[name].alias(name))
+            exprs.append(f"{extra[name]} AS {q(name)}")
         elif name in df.columns:
-            exprs.append(F.col(name))
+            exprs.append(q(name))
         else:
-            exprs.append(F.lit(None).cast("string").alias(name))
-    return df.select(*exprs)
+            exprs.append(f"CAST(NULL AS string) AS {q(name)}")
+    return df.selectExpr(*exprs)
 
 
-def resolve_organisations(df: DataFrame, aliases: DataFrame, dept: DataFrame,
-                          name_col: str = "_org_name") -> DataFrame:
-    """Exact, case-sensitive name to ``org_id`` through the variant table.
+def resolve_organisations(df: DataFrame, aliases: DataFrame, dept: DataFrame) -> DataFrame:
+    """Exact, case-sensitive name (``_org_name``) to ``org_id`` through the
+    variant table.
 
     Inner join: unknown names drop out and a variant listed k times gives
     k rows, as the published tables do. Department names are then looked
     up on ``org_id``. Both sides are small fixed-size reference tables.
     """
-    alias = aliases.select(F.col("org_name_variant"), F.col("org_id"))
-    resolved = df.join(alias, df[name_col] == alias["org_name_variant"], "inner").drop(name_col)
-    return resolved.join(dept, "org_id", "left")
+    alias = aliases.selectExpr("org_name_variant AS _org_name", "org_name_variant", "org_id")
+    return df.join(alias, "_org_name", "inner").drop("_org_name").join(dept, "org_id", "left")
 
 
-def _service_key(c_fy: Column, c_org: Column, c_sid: Column) -> Column:
-    return F.concat(c_fy, F.lit("_"), c_org.cast("string"), F.lit("_"), c_sid)
+def _service_key_sql() -> str:
+    return "concat(fiscal_yr, '_', CAST(org_id AS string), '_', service_id)"
 
 
-def _recode(col: Column) -> Column:
+def _recode_sql(x: str) -> str:
     for old, new in RECIPIENT_RECODES:
-        col = F.replace(col, F.lit(old), F.lit(new))
-    return col
+        x = f"replace({x}, '{old}', '{new}')"
+    return x
 
 
 def legacy_program_lists(service_programs: DataFrame) -> DataFrame:
     """Sorted ``,`` list of non-null program ids per (fiscal_yr, service_id)."""
     return group_concat_sorted(
-        service_programs.where(F.col("program_id").isNotNull()),
+        service_programs.where("program_id IS NOT NULL"),
         ["fiscal_yr", "service_id"], "program_id", ",", alias="_legacy_program_id")
 
 
@@ -179,36 +179,36 @@ def stacked_services(services: DataFrame, services_legacy: DataFrame,
     """Both layouts on current names, not yet resolved to an organisation."""
     columns = _layout_columns(SERVICE_TEXT_COLUMNS, services,
                               _renamed(services_legacy, LEGACY_SERVICE_RENAMES))
-    current = _conform(services, {}, columns, "owner_org", {})
     legacy = services_legacy.join(legacy_program_lists(service_programs),
                                   ["fiscal_yr", "service_id"], "left")
-    legacy = _conform(legacy, LEGACY_SERVICE_RENAMES, columns,
-                      "department_name_en", {"program_id": F.col("_legacy_program_id")})
+    legacy_extra = {"program_id": "_legacy_program_id"}
     if tag_source:
-        current = current.withColumn("_source", F.lit("services"))
-        legacy = legacy.withColumn("_source", F.lit("services_legacy"))
+        legacy_extra["_source"] = "'services_legacy'"
+    cols = columns + ["_source"] if tag_source else columns
+    current = _conform(services, {}, cols, "owner_org",
+                       {"_source": "'services'"} if tag_source else {})
+    legacy = _conform(legacy, LEGACY_SERVICE_RENAMES, cols, "department_name_en", legacy_extra)
     return current.unionByName(legacy)
 
 
+def _clean_service_exprs(present, keep=()) -> list:
+    cleaned = {c: canonical_list_sql(q(c)) for c in CODE_LIST_COLUMNS}
+    cleaned["client_target_groups"] = _recode_sql(cleaned["client_target_groups"])
+    cleaned["service_recipient_type"] = _recode_sql("upper(service_recipient_type)")
+    cleaned["service_fee"] = "upper(service_fee)"
+    for c in ("last_service_review", "last_service_improvement"):
+        cleaned[c] = f"(CASE WHEN {c} <> 'N' THEN {c} END)"
+    exprs = [(f"{cleaned[c]} AS {q(c)}" if c in cleaned else q(c))
+             for c in SERVICE_TEXT_COLUMNS if c in present]
+    exprs += ["org_name_variant", "org_id", "department_en", "department_fr",
+              f"{contains_any_sql(cleaned['service_scope'], IN_SCOPE_CODES)} AS service_scope_ext_or_ent",
+              f"{_service_key_sql()} AS fy_org_id_service_id"]
+    return exprs + [q(c) for c in keep]
+
+
 def clean_services(resolved: DataFrame, keep=()) -> DataFrame:
     """Cleaning applied to every harmonised service row, in one projection."""
-    cleaned = {c: canonical_list(c) for c in CODE_LIST_COLUMNS}
-    cleaned["client_target_groups"] = _recode(cleaned["client_target_groups"])
-    cleaned["service_recipient_type"] = _recode(F.upper("service_recipient_type"))
-    cleaned["service_fee"] = F.upper("service_fee")
-    for c in ("last_service_review", "last_service_improvement"):
-        cleaned[c] = F.when(F.col(c) != "N", F.col(c))
-    exprs = []
-    for name in SERVICE_TEXT_COLUMNS:
-        if name in resolved.columns:
-            exprs.append(cleaned[name].alias(name) if name in cleaned else F.col(name))
-    exprs += [F.col("org_name_variant"), F.col("org_id"), F.col("department_en"),
-              F.col("department_fr"),
-              contains_any(cleaned["service_scope"], IN_SCOPE_CODES).alias("service_scope_ext_or_ent"),
-              _service_key(F.col("fiscal_yr"), F.col("org_id"), F.col("service_id"))
-              .alias("fy_org_id_service_id")]
-    exprs += [F.col(c) for c in keep]
-    return resolved.select(*exprs)
+    return resolved.selectExpr(*_clean_service_exprs(set(resolved.columns), keep))
 
 
 def merge_services(services: DataFrame, services_legacy: DataFrame, service_programs: DataFrame,
@@ -243,7 +243,7 @@ def legacy_services(services_legacy: DataFrame, service_programs: DataFrame,
     legacy = services_legacy.join(legacy_program_lists(service_programs),
                                   ["fiscal_yr", "service_id"], "left")
     conformed = _conform(legacy, LEGACY_SERVICE_RENAMES, columns, "department_name_en",
-                         {"program_id": F.col("_legacy_program_id")})
+                         {"program_id": "_legacy_program_id"})
     return clean_services(resolve_organisations(conformed, org_aliases,
                                                 department_names(org_profiles)))
 
@@ -253,20 +253,19 @@ def stacked_standards(standards: DataFrame, standards_legacy: DataFrame,
     """Both standard layouts on current names, with typed target and performance."""
     columns = _layout_columns(STANDARD_TEXT_COLUMNS, standards,
                               _renamed(standards_legacy, LEGACY_STANDARD_RENAMES))
-    current = _conform(standards, {}, columns, "owner_org", {
-        "target": to_double("target"), "performance": to_double("performance")})
-    # Extra expressions are evaluated after the legacy renames.
-    type_code = F.col("type")
-    for name, code in STANDARD_TYPE_CODES.items():
-        type_code = F.when(F.col("type") == name, F.lit(code)).otherwise(type_code)
-    legacy = _conform(standards_legacy, LEGACY_STANDARD_RENAMES, columns,
-                      "department_name_en", {
-                          "target": percent_to_fraction("target"),
-                          "performance": percent_to_fraction("performance"),
-                          "type": type_code})
+    cols = columns + ["_source"] if tag_source else columns
+    current_extra = {"target": to_double_sql("target"), "performance": to_double_sql("performance")}
+    # Legacy expressions are evaluated after the renames.
+    cases = " ".join(f"WHEN '{name}' THEN '{code}'" for name, code in STANDARD_TYPE_CODES.items())
+    legacy_extra = {"target": percent_to_fraction_sql("target"),
+                    "performance": percent_to_fraction_sql("performance"),
+                    "type": f"(CASE `type` {cases} ELSE `type` END)"}
     if tag_source:
-        current = current.withColumn("_source", F.lit("standards"))
-        legacy = legacy.withColumn("_source", F.lit("standards_legacy"))
+        current_extra["_source"] = "'standards'"
+        legacy_extra["_source"] = "'standards_legacy'"
+    current = _conform(standards, {}, cols, "owner_org", current_extra)
+    legacy = _conform(standards_legacy, LEGACY_STANDARD_RENAMES, cols, "department_name_en",
+                      legacy_extra)
     return current.unionByName(legacy)
 
 
@@ -275,21 +274,20 @@ def merge_standards(standards: DataFrame, standards_legacy: DataFrame, org_alias
     """Harmonised service-standard table ``ss_all``."""
     stacked = stacked_standards(standards, standards_legacy, tag_source)
     resolved = resolve_organisations(stacked, org_aliases, department_names(org_profiles))
-    key = _service_key(F.col("fiscal_yr"), F.col("org_id"), F.col("service_id"))
-    exprs = [F.upper("channel").alias("channel") if c == "channel" else F.col(c)
+    key = _service_key_sql()
+    exprs = [("upper(channel) AS channel" if c == "channel" else q(c))
              for c in STANDARD_TEXT_COLUMNS if c in resolved.columns]
-    exprs += [F.col("org_name_variant"), F.col("org_id"), F.col("department_en"),
-              F.col("department_fr"), key.alias("fy_org_id_service_id"),
-              F.concat(key, F.lit("_"), F.col("service_standard_id"))
-              .alias("fy_org_id_service_id_std_id")]
+    exprs += ["org_name_variant", "org_id", "department_en", "department_fr",
+              f"{key} AS fy_org_id_service_id",
+              f"concat({key}, '_', service_standard_id) AS fy_org_id_service_id_std_id"]
     if tag_source:
-        exprs.append(F.col("_source"))
-    return resolved.select(*exprs)
+        exprs.append("_source")
+    return resolved.selectExpr(*exprs)
 
 
 def scope_services(si_all: DataFrame) -> DataFrame:
     """In-scope services (``si``): scope holds EXTERN or ENTERPRISE."""
-    return si_all.where(F.col("service_scope_ext_or_ent")).drop("service_scope_ext_or_ent")
+    return si_all.where("service_scope_ext_or_ent").drop("service_scope_ext_or_ent")
 
 
 def scope_standards(ss_all: DataFrame, si: DataFrame) -> DataFrame:

@@ -3,11 +3,15 @@
 Measures that share a grain share one aggregate: the organisation scorecard
 (``maf_all``) and the public-site reconciliation (``ib_all``) both come from
 one per-service pre-aggregate, reduced again to organisation-years, plus one
-aggregate of the standards. Distinct counts are taken by first reducing to
-one row per service key and then counting rows, which avoids the
-row-multiplying expansion of several ``count(distinct)`` in one aggregate.
-All aggregates combine map-side, so a very large organisation adds rows to
-many tasks rather than to one.
+aggregate of the standards; the data pack's service measures come from one
+per-service and one per-year aggregate. Distinct counts are taken by first
+reducing to one row per service key and then counting rows, which avoids
+the row-multiplying expansion of several ``count(distinct)`` in one
+aggregate. All aggregates combine map-side, so a very large organisation
+adds rows to many tasks rather than to one.
+
+Expressions are written as Spark SQL text (parsed once in the JVM); they
+compile to the same native, code-generated expressions as the Column API.
 """
 
 from __future__ import annotations
@@ -17,10 +21,10 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.fiscal import end_year_after_first_dash
-from ..functions.values import (contains_any, count_equal, is_reported, safe_ratio,
-                                to_count, to_whole)
-from ..operators.relational import flag_exists, not_null
+from ..functions.fiscal import end_year_after_first_dash_sql
+from ..functions.values import (contains_any_sql, count_equal_sql, is_reported_sql, q,
+                                safe_ratio_sql, to_count_sql, to_whole_sql)
+from ..operators.relational import flag_exists
 from ..sources.inputs import OS_POINTS
 
 SERVICE_KEY = ["fiscal_yr", "org_id", "service_id"]
@@ -46,81 +50,82 @@ TOP_SERVICES_EXCLUDED = ("1111", "1108", "3728", "669", "1677", "1112", "1242",
 # Service ids left out of the second set of external totals by default.
 EXTERNAL_TOTALS_EXCLUDED = ("669", "1677")
 
+EXTERNAL = contains_any_sql("service_scope", ("EXTERN",))
+Y, N, NA = (count_equal_sql(OS_POINTS, v) for v in ("Y", "N", "NA"))
 
-def _external() -> Column:
-    return contains_any("service_scope", ("EXTERN",))
 
+def A(sql: str, alias: str) -> Column:
+    """Aliased column from SQL text."""
+    return F.expr(f"{sql} AS {q(alias)}")
 
-def _gap_at_most(label: str, lo: int | None, hi: int) -> Column:
-    gap = end_year_after_first_dash("fiscal_yr") - end_year_after_first_dash(label)
-    cond = gap <= hi
-    if lo is not None:
-        cond = cond & (gap >= lo)
-    return F.coalesce(cond, F.lit(False))
 
+def _sum(sql: str) -> str:
+    return f"CAST(coalesce(sum({sql}), 0) AS bigint)"
 
-def _sum_int(c) -> Column:
-    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+def _not_null(*cols: str) -> str:
+    return " AND ".join(f"{q(c)} IS NOT NULL" for c in cols)
+
+
+def _in(values: Sequence[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def _gap(label: str) -> str:
+    return (f"({end_year_after_first_dash_sql('fiscal_yr')} - "
+            f"{end_year_after_first_dash_sql(label)})")
 
 
 # ---------------------------------------------------------------- row tables
 
 def channel_volumes(si: DataFrame) -> DataFrame:
     """``si_vol``: one row per service row and channel with a volume above 0."""
-    pairs = F.array(*[F.struct(F.lit(name).alias("channel"), to_whole(col).alias("volume"))
-                      for col, name in CHANNELS])
-    return (si.select(*SERVICE_KEY, F.inline(pairs))
-            .where(F.col("volume") > 0))
+    pairs = ", ".join(f"struct('{name}' AS channel, {to_whole_sql(col)} AS volume)"
+                      for col, name in CHANNELS)
+    return si.selectExpr(*SERVICE_KEY, f"inline(array({pairs}))").where("volume > 0")
 
 
 def interaction_points(si: DataFrame) -> DataFrame:
     """``si_oip``: six rows per service row, one per online interaction point."""
-    points = F.array(*[
-        F.struct(F.lit(col[len("os_"):]).alias("online_interaction_point"),
-                 F.col(col).alias("activation"),
-                 F.lit(i + 1).alias("online_interaction_point_sort"))
-        for i, col in enumerate(OS_POINTS)])
-    return si.select(*SERVICE_KEY, F.inline(points))
+    points = ", ".join(
+        f"struct('{col[len('os_'):]}' AS online_interaction_point, {col} AS activation, "
+        f"{i + 1} AS online_interaction_point_sort)" for i, col in enumerate(OS_POINTS))
+    return si.selectExpr(*SERVICE_KEY, f"inline(array({points}))")
 
 
 def timeliness_volumes(ss: DataFrame) -> DataFrame:
     """``ss_tml_perf_vol``: timeliness volumes met and not met per service,
     year and channel; each cell is converted before it is summed."""
     keys = ["fiscal_yr", "org_id", "service_id", "channel"]
-    return (ss.where((F.col("type") == "TML") & not_null(*keys))
+    met, total = _sum(to_count_sql("volume_meeting_target")), _sum(to_count_sql("total_volume"))
+    return (ss.where(f"type = 'TML' AND {_not_null(*keys)}")
             .groupBy(*keys)
-            .agg(_sum_int(to_count("volume_meeting_target")).alias("volume_meeting_target"),
-                 _sum_int(to_count("total_volume")).alias("total_volume"))
-            .withColumn("volume_not_meeting_target",
-                        F.col("total_volume") - F.col("volume_meeting_target")))
+            .agg(A(met, "volume_meeting_target"), A(total, "total_volume"))
+            .selectExpr(*keys, "volume_meeting_target", "total_volume",
+                        "total_volume - volume_meeting_target AS volume_not_meeting_target"))
 
 
 def review_recency(si: DataFrame) -> DataFrame:
     """``si_reviews``: services reviewed or improved in the past five years,
     per organisation and year (no lower bound on the gap)."""
-    return (si.where(not_null("fiscal_yr", "org_id"))
+    return (si.where(_not_null("fiscal_yr", "org_id"))
             .groupBy("fiscal_yr", "org_id")
-            .agg(F.count(F.lit(1)).alias("total_services"),
-                 F.count_if(_gap_at_most("last_service_review", None, 5))
-                 .alias("services_reviewed_in_past_5_yrs"),
-                 F.count_if(_gap_at_most("last_service_improvement", None, 5))
-                 .alias("services_improved_in_past_5_yrs")))
+            .agg(A("count(1)", "total_services"),
+                 A(f"count_if({_gap('last_service_review')} <= 5)", "services_reviewed_in_past_5_yrs"),
+                 A(f"count_if({_gap('last_service_improvement')} <= 5)",
+                   "services_improved_in_past_5_yrs")))
 
 
 def online_rules_by_service(si: DataFrame) -> DataFrame:
     """Per service key: rows, interaction-point state counts and the three
     end-to-end online rules (A: scorecards, B: results, C: data pack)."""
     agg = (si.groupBy(*SERVICE_KEY)
-           .agg(F.count(F.lit(1)).alias("rows"),
-                _sum_int(count_equal(OS_POINTS, "Y")).alias("y"),
-                _sum_int(count_equal(OS_POINTS, "N")).alias("n"),
-                _sum_int(count_equal(OS_POINTS, "NA")).alias("na")))
-    all_na = F.col("na") == F.col("rows") * 6
-    rule_a = (F.col("n") == 0) & (F.col("na") < F.col("rows") * 6)
-    return agg.select(
-        *SERVICE_KEY, "rows", "y", "n", "na", rule_a.alias("rule_a"),
-        F.when(~all_na, rule_a).alias("rule_b"),
-        ((F.col("y") + F.col("na") == F.col("rows") * 6) & (F.col("y") > 0)).alias("rule_c"))
+           .agg(A("count(1)", "rows"), A(_sum(Y), "y"), A(_sum(N), "n"), A(_sum(NA), "na")))
+    rule_a = "(n = 0 AND na < rows * 6)"
+    return agg.selectExpr(
+        *SERVICE_KEY, "rows", "y", "n", "na", f"{rule_a} AS rule_a",
+        f"(CASE WHEN na <> rows * 6 THEN {rule_a} END) AS rule_b",
+        "(y + na = rows * 6 AND y > 0) AS rule_c")
 
 
 # ------------------------------------------------- organisation-year summary
@@ -129,103 +134,95 @@ def org_service_summary(si: DataFrame, ss: DataFrame | None = None) -> DataFrame
     """Per org-year, every service measure of the scorecard and the
     reconciliation, from one pre-aggregate per service. Without ``ss`` the
     standards-coverage counts are 0."""
-    rows = si.where(not_null(*ORG_YEAR))
+    rows = si.where(_not_null(*ORG_YEAR))
     if ss is None:
         flagged = rows.withColumn("_has_std", F.lit(False))
     else:
         flagged = flag_exists(rows, ss, SERVICE_KEY, "_has_std")
-    per_service = (flagged.groupBy(*ORG_YEAR, "service_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if("_has_std").alias("std_rows"),
-        _sum_int(count_equal(OS_POINTS, "Y")).alias("y"),
-        _sum_int(count_equal(OS_POINTS, "N")).alias("n"),
-        _sum_int(count_equal(OS_POINTS, "NA")).alias("na"),
-        F.count_if(_gap_at_most("last_service_improvement", 0, 1)).alias("improved_rows"),
-        _sum_int(to_count("num_applications_online")).alias("vol_online"),
-        _sum_int(to_count("num_applications_by_phone")).alias("vol_phone"),
-        _sum_int(to_count("num_applications_by_mail")).alias("vol_mail"),
-        _sum_int(to_count("num_applications_in_person")).alias("vol_in_person"),
-        _sum_int(to_count("num_applications_by_other") + to_count("num_applications_by_fax")
-                 + to_count("num_applications_by_email")).alias("vol_other")))
-    online = (F.col("service_id").isNotNull() & (F.col("n") == 0) & (F.col("na") < 6))
+    improved = f"{_gap('last_service_improvement')} BETWEEN 0 AND 1"
+    other = " + ".join(to_count_sql(c) for c in (
+        "num_applications_by_other", "num_applications_by_fax", "num_applications_by_email"))
+    per_service = flagged.groupBy(*ORG_YEAR, "service_id").agg(
+        A("count(1)", "rows"), A("count_if(_has_std)", "std_rows"),
+        A(_sum(Y), "y"), A(_sum(N), "n"), A(_sum(NA), "na"),
+        A(f"count_if({improved})", "improved_rows"),
+        A(_sum(to_count_sql("num_applications_online")), "vol_online"),
+        A(_sum(to_count_sql("num_applications_by_phone")), "vol_phone"),
+        A(_sum(to_count_sql("num_applications_by_mail")), "vol_mail"),
+        A(_sum(to_count_sql("num_applications_in_person")), "vol_in_person"),
+        A(_sum(other), "vol_other"))
     return per_service.groupBy(*ORG_YEAR).agg(
-        _sum_int("rows").alias("service_rows"),
-        _sum_int("std_rows").alias("service_with_std_count"),
-        F.count("service_id").alias("service_count"),
-        F.count_if(online).alias("online_e2e_count"),
-        _sum_int("y").alias("activated_point_count"),
-        _sum_int(F.col("y") + F.col("n")).alias("point_count"),
-        _sum_int("improved_rows").alias("improved_services_count"),
-        _sum_int("vol_online").alias("num_applications_online"),
-        _sum_int("vol_phone").alias("num_applications_by_phone"),
-        _sum_int("vol_mail").alias("num_applications_by_mail"),
-        _sum_int("vol_in_person").alias("num_applications_in_person"),
-        _sum_int("vol_other").alias("num_applications_by_other_fax_and_email"))
+        A(_sum("rows"), "service_rows"), A(_sum("std_rows"), "service_with_std_count"),
+        A("count(service_id)", "service_count"),
+        A("count_if(service_id IS NOT NULL AND n = 0 AND na < 6)", "online_e2e_count"),
+        A(_sum("y"), "activated_point_count"), A(_sum("y + n"), "point_count"),
+        A(_sum("improved_rows"), "improved_services_count"),
+        A(_sum("vol_online"), "num_applications_online"),
+        A(_sum("vol_phone"), "num_applications_by_phone"),
+        A(_sum("vol_mail"), "num_applications_by_mail"),
+        A(_sum("vol_in_person"), "num_applications_in_person"),
+        A(_sum("vol_other"), "num_applications_by_other_fax_and_email"))
 
 
 def org_standard_summary(ss: DataFrame) -> DataFrame:
     """Per org-year, standards with a met / not-met result and those met."""
-    return (ss.where(not_null(*ORG_YEAR, "service_standard_id", "target_met"))
+    return (ss.where(_not_null(*ORG_YEAR, "service_standard_id", "target_met"))
             .groupBy(*ORG_YEAR)
-            .agg(F.count_if(F.col("target_met").isin("Y", "N")).alias("service_standard_count"),
-                 F.count_if(F.col("target_met") == "Y").alias("service_standard_met")))
+            .agg(A("count_if(target_met IN ('Y', 'N'))", "service_standard_count"),
+                 A("count_if(target_met = 'Y')", "service_standard_met")))
 
 
 def standards_coverage(si: DataFrame, ss: DataFrame) -> DataFrame:
     """MAF 1: share of service rows that have a service standard."""
-    s = org_service_summary(si, ss)
-    return s.select(*ORG_YEAR, F.col("service_rows").alias("service_count_maf1"),
-                    "service_with_std_count",
-                    safe_ratio("service_with_std_count", "service_rows", 100).alias("maf1_score"))
+    return org_service_summary(si, ss).selectExpr(
+        *ORG_YEAR, "service_rows AS service_count_maf1", "service_with_std_count",
+        f"{safe_ratio_sql('service_with_std_count', 'service_rows', 100)} AS maf1_score")
 
 
 def standards_met(ss: DataFrame) -> DataFrame:
     """MAF 2: share of service standards with a result that met it."""
-    s = org_standard_summary(ss)
-    return s.withColumn("maf2_score",
-                        safe_ratio("service_standard_met", "service_standard_count", 100))
+    return org_standard_summary(ss).selectExpr(
+        *ORG_YEAR, "service_standard_count", "service_standard_met",
+        f"{safe_ratio_sql('service_standard_met', 'service_standard_count', 100)} AS maf2_score")
 
 
 def online_end_to_end(si: DataFrame) -> DataFrame:
     """MAF 5: share of services that can be completed fully online."""
-    s = org_service_summary(si)
-    return s.select(*ORG_YEAR, F.col("service_count").alias("service_count_maf5"),
-                    "online_e2e_count",
-                    safe_ratio("online_e2e_count", "service_count", 100).alias("maf5_score"))
+    return org_service_summary(si).selectExpr(
+        *ORG_YEAR, "service_count AS service_count_maf5", "online_e2e_count",
+        f"{safe_ratio_sql('online_e2e_count', 'service_count', 100)} AS maf5_score")
 
 
 def online_point_share(si: DataFrame) -> DataFrame:
     """MAF 6: share of applicable online interaction points activated."""
-    s = org_service_summary(si)
-    return (s.where(F.col("point_count") > 0)
-            .select(*ORG_YEAR, "activated_point_count", "point_count",
-                    safe_ratio("activated_point_count", "point_count", 100).alias("maf6_score")))
+    return org_service_summary(si).where("point_count > 0").selectExpr(
+        *ORG_YEAR, "activated_point_count", "point_count",
+        f"{safe_ratio_sql('activated_point_count', 'point_count', 100)} AS maf6_score")
 
 
 def recent_improvement(si: DataFrame) -> DataFrame:
     """MAF 8: share of services improved in the current or previous year."""
-    s = org_service_summary(si)
-    return s.select(*ORG_YEAR, F.col("service_count").alias("service_count_maf8"),
-                    "improved_services_count",
-                    safe_ratio("improved_services_count", "service_count", 100).alias("maf8_score"))
+    return org_service_summary(si).selectExpr(
+        *ORG_YEAR, "service_count AS service_count_maf8", "improved_services_count",
+        f"{safe_ratio_sql('improved_services_count', 'service_count', 100)} AS maf8_score")
 
 
 def org_scorecard(si: DataFrame, ss: DataFrame) -> DataFrame:
     """``maf_all``: the five MAF measures on one row per org-year; a measure
     without that org-year is null, never 0."""
-    s = org_service_summary(si, ss)
-    has_points = F.col("point_count") > 0
-    services = s.select(
+    has_points = "point_count > 0"
+    services = org_service_summary(si, ss).selectExpr(
         *ORG_YEAR,
-        F.col("service_rows").alias("service_count_maf1"), "service_with_std_count",
-        safe_ratio("service_with_std_count", "service_rows", 100).alias("maf1_score"),
-        F.col("service_count").alias("service_count_maf5"), "online_e2e_count",
-        safe_ratio("online_e2e_count", "service_count", 100).alias("maf5_score"),
-        F.when(has_points, F.col("activated_point_count")).alias("activated_point_count"),
-        F.when(has_points, F.col("point_count")).alias("point_count"),
-        F.when(has_points, safe_ratio("activated_point_count", "point_count", 100)).alias("maf6_score"),
-        F.col("service_count").alias("service_count_maf8"), "improved_services_count",
-        safe_ratio("improved_services_count", "service_count", 100).alias("maf8_score"))
+        "service_rows AS service_count_maf1", "service_with_std_count",
+        f"{safe_ratio_sql('service_with_std_count', 'service_rows', 100)} AS maf1_score",
+        "service_count AS service_count_maf5", "online_e2e_count",
+        f"{safe_ratio_sql('online_e2e_count', 'service_count', 100)} AS maf5_score",
+        f"CASE WHEN {has_points} THEN activated_point_count END AS activated_point_count",
+        f"CASE WHEN {has_points} THEN point_count END AS point_count",
+        f"CASE WHEN {has_points} THEN {safe_ratio_sql('activated_point_count', 'point_count', 100)}"
+        " END AS maf6_score",
+        "service_count AS service_count_maf8", "improved_services_count",
+        f"{safe_ratio_sql('improved_services_count', 'service_count', 100)} AS maf8_score")
     out = services.join(standards_met(ss), ORG_YEAR, "full")
     return out.select(
         *ORG_YEAR, "service_count_maf1", "service_with_std_count", "maf1_score",
@@ -238,16 +235,18 @@ def org_scorecard(si: DataFrame, ss: DataFrame) -> DataFrame:
 def org_reconciliation(si: DataFrame, ss: DataFrame) -> DataFrame:
     """``ib_all``: per org-year online share, standards coverage and met
     shares (0-1) and channel volume sums, as a public results site shows."""
-    s = org_service_summary(si, ss).select(
+    s = org_service_summary(si, ss).selectExpr(
         *ORG_YEAR, "online_e2e_count", "service_count",
-        safe_ratio("online_e2e_count", "service_count").alias("online_e2e_pc"),
+        f"{safe_ratio_sql('online_e2e_count', 'service_count')} AS online_e2e_pc",
         "num_applications_online", "num_applications_by_phone", "num_applications_by_mail",
         "num_applications_in_person", "num_applications_by_other_fax_and_email",
-        "service_with_std_count", F.col("service_rows").alias("service_count_std"),
-        safe_ratio("service_with_std_count", "service_rows")
-        .alias("services_with_standards_percentage"))
-    std = org_standard_summary(ss).withColumn(
-        "standards_met_percentage", safe_ratio("service_standard_met", "service_standard_count"))
+        "service_with_std_count", "service_rows AS service_count_std",
+        f"{safe_ratio_sql('service_with_std_count', 'service_rows')} "
+        "AS services_with_standards_percentage")
+    std = org_standard_summary(ss).selectExpr(
+        *ORG_YEAR, "service_standard_count", "service_standard_met",
+        f"{safe_ratio_sql('service_standard_met', 'service_standard_count')} "
+        "AS standards_met_percentage")
     return s.join(std, ORG_YEAR, "full").select(
         *ORG_YEAR, "online_e2e_count", "service_count", "online_e2e_pc",
         "num_applications_online", "num_applications_by_phone", "num_applications_by_mail",
@@ -259,72 +258,71 @@ def org_reconciliation(si: DataFrame, ss: DataFrame) -> DataFrame:
 def channel_availability(si: DataFrame) -> DataFrame:
     """Digital government survey: per org-year, external client services and
     how many accept applications in person, by phone and online."""
-    def above_zero(c: str) -> Column:
-        return F.coalesce(F.col(c).try_cast("decimal(38,6)") > 0, F.lit(False))
-    rows = si.where(_external() & (F.col("service_recipient_type") == "CLIENT")
-                    & not_null(*ORG_YEAR))
+    def above_zero(c: str) -> str:
+        return f"count_if(try_cast({c} AS decimal(38,6)) > 0)"
+    rows = si.where(f"{EXTERNAL} AND service_recipient_type = 'CLIENT' AND {_not_null(*ORG_YEAR)}")
     return rows.groupBy(*ORG_YEAR).agg(
-        F.count_distinct("org_id", "service_id").alias("total_services"),
-        F.count_if(above_zero("num_applications_in_person")).alias("applications_in_person"),
-        F.count_if(above_zero("num_applications_by_phone")).alias("applications_by_phone"),
-        F.count_if(above_zero("num_applications_online")).alias("applications_online"))
+        A("count(DISTINCT org_id, service_id)", "total_services"),
+        A(above_zero("num_applications_in_person"), "applications_in_person"),
+        A(above_zero("num_applications_by_phone"), "applications_by_phone"),
+        A(above_zero("num_applications_online"), "applications_online"))
 
 
 # ------------------------------------------------------------ yearly results
 
 def _high_volume_rows(si: DataFrame) -> DataFrame:
-    return si.where(_external() & (to_count("num_applications_total") >= HIGH_VOLUME_THRESHOLD))
+    return si.where(f"{EXTERNAL} AND {to_count_sql('num_applications_total')} >= "
+                    f"{HIGH_VOLUME_THRESHOLD}")
 
 
 def high_volume_online(si: DataFrame) -> DataFrame:
     """Results indicator 9: share of high-volume external services that are
     fully online; services whose points are all NA are left out."""
     per_key = (_high_volume_rows(si).groupBy(*SERVICE_KEY)
-               .agg(F.count(F.lit(1)).alias("rows"),
-                    _sum_int(count_equal(OS_POINTS, "N")).alias("n"),
-                    _sum_int(count_equal(OS_POINTS, "NA")).alias("na"))
-               .where(F.col("na") != F.col("rows") * 6))
+               .agg(A("count(1)", "rows"), A(_sum(N), "n"), A(_sum(NA), "na"))
+               .where("na <> rows * 6"))
     return (per_key.groupBy("fiscal_yr")
-            .agg(F.count(F.lit(1)).alias("hv_service_count"),
-                 F.count_if(F.col("n") == 0).alias("hv_online_e2e_count"))
-            .withColumn("dr2467_pip9_score",
-                        safe_ratio("hv_online_e2e_count", "hv_service_count", 100)))
+            .agg(A("count(1)", "hv_service_count"), A("count_if(n = 0)", "hv_online_e2e_count"))
+            .selectExpr("fiscal_yr", "hv_service_count", "hv_online_e2e_count",
+                        f"{safe_ratio_sql('hv_online_e2e_count', 'hv_service_count', 100)} "
+                        "AS dr2467_pip9_score"))
 
 
 def high_volume_standards(si: DataFrame, ss: DataFrame) -> DataFrame:
     """Results indicator 10: share of high-volume external services
     (applications plus phone enquiries) meeting at least one standard."""
-    rows = si.where(_external() & (to_count("num_applications_total")
-                                   + to_count("num_phone_enquiries") >= HIGH_VOLUME_THRESHOLD))
-    rows = flag_exists(rows.select(*SERVICE_KEY), ss.where(F.col("target_met") == "Y"),
-                       SERVICE_KEY, "_met")
+    rows = si.where(f"{EXTERNAL} AND {to_count_sql('num_applications_total')} + "
+                    f"{to_count_sql('num_phone_enquiries')} >= {HIGH_VOLUME_THRESHOLD}")
+    rows = flag_exists(rows.select(*SERVICE_KEY), ss.where("target_met = 'Y'"), SERVICE_KEY, "_met")
     return (rows.groupBy("fiscal_yr")
-            .agg(F.count(F.lit(1)).alias("hvte_services_count"),
-                 F.count_if("_met").alias("hvte_services_count_meeting_standard"))
-            .withColumn("dr2468_pip10_score",
-                        safe_ratio("hvte_services_count_meeting_standard",
-                                   "hvte_services_count", 100)))
+            .agg(A("count(1)", "hvte_services_count"),
+                 A("count_if(_met)", "hvte_services_count_meeting_standard"))
+            .selectExpr("fiscal_yr", "hvte_services_count", "hvte_services_count_meeting_standard",
+                        f"{safe_ratio_sql('hvte_services_count_meeting_standard', 'hvte_services_count', 100)}"
+                        " AS dr2468_pip10_score"))
 
 
 def high_volume_uptake(si: DataFrame) -> DataFrame:
     """Results indicator 12: online share of applications across high-volume
     external services."""
     return (_high_volume_rows(si).groupBy("fiscal_yr")
-            .agg(_sum_int(to_count("num_applications_online")).alias("hv_online_applications"),
-                 _sum_int(to_count("num_applications_total")).alias("hv_total_applications"))
-            .withColumn("dr2469_pip12_score",
-                        safe_ratio("hv_online_applications", "hv_total_applications", 100)))
+            .agg(A(_sum(to_count_sql("num_applications_online")), "hv_online_applications"),
+                 A(_sum(to_count_sql("num_applications_total")), "hv_total_applications"))
+            .selectExpr("fiscal_yr", "hv_online_applications", "hv_total_applications",
+                        f"{safe_ratio_sql('hv_online_applications', 'hv_total_applications', 100)}"
+                        " AS dr2469_pip12_score"))
 
 
 def feedback_coverage(si: DataFrame) -> DataFrame:
     """Results indicator 18: share of in-scope services collecting feedback
     (any channel other than exactly NON; a null channel counts)."""
-    with_feedback = ~F.coalesce(F.col("client_feedback_channel") == "NON", F.lit(False))
     return (si.groupBy("fiscal_yr")
-            .agg(F.count_distinct("org_id", "service_id").alias("service_count"),
-                 F.count_if(with_feedback).alias("service_with_feedback_count"))
-            .withColumn("pip18_score",
-                        safe_ratio("service_with_feedback_count", "service_count", 100)))
+            .agg(A("count(DISTINCT org_id, service_id)", "service_count"),
+                 A("count_if(NOT coalesce(client_feedback_channel = 'NON', false))",
+                   "service_with_feedback_count"))
+            .selectExpr("fiscal_yr", "service_count", "service_with_feedback_count",
+                        f"{safe_ratio_sql('service_with_feedback_count', 'service_count', 100)}"
+                        " AS pip18_score"))
 
 
 def annual_scorecard(si: DataFrame, ss: DataFrame) -> DataFrame:
@@ -343,155 +341,180 @@ def service_features(si: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per in-scope service row: omnichannel, transactions, high volume and
     online states. ``omnichannel`` is tested on the raw cells, before they
     are converted to numbers."""
-    omni = ((is_reported("num_phone_enquiries") | is_reported("num_applications_by_phone"))
-            & is_reported("num_applications_online") & is_reported("num_applications_in_person"))
-    y = count_equal(OS_POINTS, "Y")
-    na = count_equal(OS_POINTS, "NA")
-    phone = to_count("num_applications_by_phone") + to_count("num_phone_enquiries")
-    transactions = to_count("num_applications_total") + to_count("num_phone_enquiries")
-    return si.select(
-        *SERVICE_KEY, _external().alias("external"), omni.alias("omnichannel"),
-        to_count("num_applications_total").alias("num_applications_total"),
-        to_count("num_applications_online").alias("num_applications_online"),
-        to_count("num_applications_in_person").alias("num_applications_in_person"),
-        to_count("num_applications_by_mail").alias("num_applications_by_mail"),
-        phone.alias("num_phone_apps_enquiries"),
-        transactions.alias("num_transactions_total"),
-        (transactions >= HIGH_VOLUME_THRESHOLD).alias("highvolume"),
-        y.alias("online_enabled_Y"), count_equal(OS_POINTS, "N").alias("online_enabled_N"),
-        na.alias("online_enabled_NA"),
-        ((y + na == 6) & (y > 0)).alias("online_e2e"),
-        (y > 0).alias("min_one_point_online"),
-        *[F.col(c) for c in keep])
+    omni = (f"(({is_reported_sql('num_phone_enquiries')} OR "
+            f"{is_reported_sql('num_applications_by_phone')}) AND "
+            f"{is_reported_sql('num_applications_online')} AND "
+            f"{is_reported_sql('num_applications_in_person')})")
+    phone = f"({to_count_sql('num_applications_by_phone')} + {to_count_sql('num_phone_enquiries')})"
+    transactions = (f"({to_count_sql('num_applications_total')} + "
+                    f"{to_count_sql('num_phone_enquiries')})")
+    return si.selectExpr(
+        *SERVICE_KEY, f"{EXTERNAL} AS external", f"{omni} AS omnichannel",
+        *[f"{to_count_sql(c)} AS {c}" for c in (
+            "num_applications_total", "num_applications_online", "num_applications_in_person",
+            "num_applications_by_mail")],
+        f"{phone} AS num_phone_apps_enquiries", f"{transactions} AS num_transactions_total",
+        f"{transactions} >= {HIGH_VOLUME_THRESHOLD} AS highvolume",
+        f"{Y} AS online_enabled_Y", f"{N} AS online_enabled_N", f"{NA} AS online_enabled_NA",
+        f"({Y} + {NA} = 6 AND {Y} > 0) AS online_e2e", f"{Y} > 0 AS min_one_point_online",
+        *[q(c) for c in keep])
 
 
 _MIX_SUMS = ("num_transactions_total", "num_applications_online",
              "num_phone_apps_enquiries", "num_applications_in_person")
 
+_EXT_TOTALS = ("num_applications_by_mail_ext", "num_applications_online_ext_excl_services",
+               "num_applications_in_person_ext_excl_services",
+               "num_transactions_total_ext_excl_services")
 
-def _per_key_year(features: DataFrame, *flags: str) -> DataFrame:
-    """One row per (fiscal_yr, org_id, service_id) with ``bool_or`` of flags."""
-    return (features.where(not_null("org_id", "service_id"))
-            .groupBy(*SERVICE_KEY)
-            .agg(F.count(F.lit(1)).alias("_rows"), *[F.bool_or(f).alias(f) for f in flags]))
+
+def data_pack_by_year(features: DataFrame,
+                      excluded: Sequence[str] = EXTERNAL_TOTALS_EXCLUDED) -> DataFrame:
+    """Every service measure of the data pack per year, from one aggregate
+    per service key and one per year (two shuffles for all of them).
+
+    Distinct service counts are counts of keys (org_id and service_id both
+    present) carrying a flag; sums run over every row. ``_rows*`` columns
+    count the rows of each population, to tell a year without one.
+    """
+    segments = {"": "true", "_omni": "omnichannel", "_ext": "external"}
+    flags = {
+        "omni": "omnichannel", "ext": "external", "ext_e2e": "external AND online_e2e",
+        "ext_1oip": "external AND min_one_point_online", "ext_hv": "external AND highvolume",
+        "ext_hv_e2e": "external AND highvolume AND online_e2e",
+        "ext_hv_1oip": "external AND highvolume AND min_one_point_online",
+    }
+    per_key_aggs = [A(f"bool_or({cond})", f"k_{name}") for name, cond in flags.items()]
+    for suffix, cond in segments.items():
+        per_key_aggs.append(A(f"count_if({cond})", f"rows{suffix}"))
+        per_key_aggs += [A(_sum(f"CASE WHEN {cond} THEN {c} END"), f"{c}{suffix}")
+                         for c in _MIX_SUMS]
+    per_key_aggs.append(A(_sum("CASE WHEN external THEN num_applications_by_mail END"),
+                          "num_applications_by_mail_ext"))
+    per_key = features.groupBy(*SERVICE_KEY).agg(*per_key_aggs)
+
+    valid = "(org_id IS NOT NULL AND service_id IS NOT NULL)"
+    kept = f"NOT coalesce(service_id IN ({_in(excluded)}), false)"
+    year_aggs = [A(f"count_if({valid})", "total_services")]
+    year_aggs += [A(f"count_if({valid} AND k_{name})", f"_keys_{name}") for name in flags]
+    for suffix in segments:
+        year_aggs.append(A(_sum(f"rows{suffix}"), f"_rows{suffix}"))
+        year_aggs += [A(_sum(f"{c}{suffix}"), f"{c}{suffix}") for c in _MIX_SUMS]
+    year_aggs += [
+        A(_sum("num_applications_by_mail_ext"), "num_applications_by_mail_ext"),
+        A(f"count(DISTINCT CASE WHEN {valid} AND k_ext THEN org_id END)", "total_orgs_ext"),
+        A(_sum(f"CASE WHEN {kept} THEN num_applications_online_ext END"),
+          "num_applications_online_ext_excl_services"),
+        A(_sum(f"CASE WHEN {kept} THEN num_applications_in_person_ext END"),
+          "num_applications_in_person_ext_excl_services"),
+        A(_sum(f"CASE WHEN {kept} THEN num_transactions_total_ext END"),
+          "num_transactions_total_ext_excl_services"),
+    ]
+    return per_key.groupBy("fiscal_yr").agg(*year_aggs)
+
+
+def _mix_columns(in_person_name: str = "in_person_percentage") -> list:
+    return ["total_services", *_MIX_SUMS,
+            f"{safe_ratio_sql('num_applications_online', 'num_transactions_total')} AS online_percentage",
+            f"{safe_ratio_sql('num_phone_apps_enquiries', 'num_transactions_total')} AS phone_percentage",
+            f"{safe_ratio_sql('num_applications_in_person', 'num_transactions_total')} "
+            f"AS {q(in_person_name)}"]
+
+
+def _omni_columns() -> list:
+    return [("_keys_omni", "total_services_omni"),
+            *[(f"{c}_omni", f"{c}_omni") for c in _MIX_SUMS],
+            (safe_ratio_sql("_keys_omni", "total_services"), "omni_service_percentage"),
+            (safe_ratio_sql("num_applications_online_omni", "num_transactions_total_omni"),
+             "omni_online_percentage"),
+            (safe_ratio_sql("num_phone_apps_enquiries_omni", "num_transactions_total_omni"),
+             "omni_phone_percentage"),
+            (safe_ratio_sql("num_applications_in_person_omni", "num_transactions_total_omni"),
+             "omni_in_person_percentage")]
+
+
+def _ext_total_columns() -> list:
+    return [("_keys_ext", "total_services_ext"), *[(f"{c}_ext", f"{c}_ext") for c in _MIX_SUMS],
+            ("total_orgs_ext", "total_orgs_ext"), *[(c, c) for c in _EXT_TOTALS]]
+
+
+def _ext_online_columns() -> list:
+    return [("_keys_ext_e2e", "total_services_ext_online"),
+            ("_keys_ext_1oip", "total_services_ext_1oip"),
+            (safe_ratio_sql("_keys_ext_e2e", "_keys_ext"), "ext_online_service_percentage"),
+            (safe_ratio_sql("_keys_ext_1oip", "_keys_ext"), "ext_1oip_service_percentage")]
+
+
+def _ext_hv_columns() -> list:
+    return [("_keys_ext_hv", "total_services_ext_hv"),
+            ("_keys_ext_hv_e2e", "total_services_ext_hv_online"),
+            ("_keys_ext_hv_1oip", "total_services_ext_hv_1oip"),
+            (safe_ratio_sql("_keys_ext_hv_e2e", "_keys_ext_hv"), "ext_hv_online_service_percentage"),
+            (safe_ratio_sql("_keys_ext_hv_1oip", "_keys_ext_hv"), "ext_hv_1oip_service_percentage")]
+
+
+def _as(pairs, only_if: str | None = None, rename: dict | None = None) -> list:
+    rename = rename or {}
+    out = []
+    for sql, name in pairs:
+        expr = f"CASE WHEN {only_if} THEN {sql} END" if only_if else sql
+        out.append(f"{expr} AS {q(rename.get(name, name))}")
+    return out
 
 
 def channel_mix(features: DataFrame) -> DataFrame:
     """Per year: services, transactions and online, phone and in-person shares."""
-    keys = _per_key_year(features).groupBy("fiscal_yr").agg(
-        F.count(F.lit(1)).alias("total_services"))
-    sums = features.groupBy("fiscal_yr").agg(*[_sum_int(c).alias(c) for c in _MIX_SUMS])
-    out = sums.join(keys, "fiscal_yr", "left")
-    return out.select(
-        "fiscal_yr", F.coalesce("total_services", F.lit(0)).cast("bigint").alias("total_services"),
-        *_MIX_SUMS,
-        safe_ratio("num_applications_online", "num_transactions_total").alias("online_percentage"),
-        safe_ratio("num_phone_apps_enquiries", "num_transactions_total").alias("phone_percentage"),
-        safe_ratio("num_applications_in_person", "num_transactions_total")
-        .alias("in_person_percentage"))
+    return data_pack_by_year(features).selectExpr("fiscal_yr", *_mix_columns())
 
 
 def omnichannel_mix(features: DataFrame) -> DataFrame:
     """Per year with an omnichannel service: the channel-mix measures over
     omnichannel services, their share of services and channel shares."""
-    per_key = _per_key_year(features, "omnichannel").groupBy("fiscal_yr").agg(
-        F.count(F.lit(1)).alias("_all_services"),
-        F.count_if("omnichannel").alias("total_services_omni"))
-    sums = (features.where("omnichannel").groupBy("fiscal_yr")
-            .agg(*[_sum_int(c).alias(f"{c}_omni") for c in _MIX_SUMS]))
-    out = sums.join(per_key, "fiscal_yr", "left")
-    return out.select(
-        "fiscal_yr",
-        F.coalesce("total_services_omni", F.lit(0)).cast("bigint").alias("total_services_omni"),
-        *[f"{c}_omni" for c in _MIX_SUMS],
-        safe_ratio("total_services_omni", "_all_services").alias("omni_service_percentage"),
-        safe_ratio("num_applications_online_omni", "num_transactions_total_omni")
-        .alias("omni_online_percentage"),
-        safe_ratio("num_phone_apps_enquiries_omni", "num_transactions_total_omni")
-        .alias("omni_phone_percentage"),
-        safe_ratio("num_applications_in_person_omni", "num_transactions_total_omni")
-        .alias("omni_in_person_percentage"))
+    y = data_pack_by_year(features).where("_rows_omni > 0")
+    return y.selectExpr("fiscal_yr", *_as(_omni_columns()))
 
 
 def external_totals(features: DataFrame,
                     excluded: Sequence[str] = EXTERNAL_TOTALS_EXCLUDED) -> DataFrame:
     """Per year, external transaction totals, with and without ``excluded``."""
-    ext = features.where("external")
-    kept = ~F.coalesce(F.col("service_id").isin(*excluded), F.lit(False))
-    services = _per_key_year(ext).groupBy("fiscal_yr").agg(
-        F.count(F.lit(1)).alias("total_services_ext"),
-        F.count_distinct("org_id").alias("total_orgs_ext"))
-    sums = ext.groupBy("fiscal_yr").agg(
-        *[_sum_int(c).alias(f"{c}_ext") for c in _MIX_SUMS],
-        _sum_int("num_applications_by_mail").alias("num_applications_by_mail_ext"),
-        _sum_int(F.when(kept, F.col("num_applications_online")))
-        .alias("num_applications_online_ext_excl_services"),
-        _sum_int(F.when(kept, F.col("num_applications_in_person")))
-        .alias("num_applications_in_person_ext_excl_services"),
-        _sum_int(F.when(kept, F.col("num_transactions_total")))
-        .alias("num_transactions_total_ext_excl_services"))
-    out = sums.join(services, "fiscal_yr", "left")
-    return out.select(
-        "fiscal_yr",
-        F.coalesce("total_services_ext", F.lit(0)).cast("bigint").alias("total_services_ext"),
-        "num_transactions_total_ext", "num_applications_online_ext",
-        "num_phone_apps_enquiries_ext", "num_applications_in_person_ext",
-        F.coalesce("total_orgs_ext", F.lit(0)).cast("bigint").alias("total_orgs_ext"),
-        "num_applications_by_mail_ext", "num_applications_online_ext_excl_services",
-        "num_applications_in_person_ext_excl_services", "num_transactions_total_ext_excl_services")
+    y = data_pack_by_year(features, excluded).where("_rows_ext > 0")
+    return y.selectExpr("fiscal_yr", *_as(_ext_total_columns()))
 
 
 def external_programs(si: DataFrame) -> DataFrame:
     """Per year, distinct trimmed program ids of external services."""
-    items = (si.where(_external())
-             .select("fiscal_yr", F.explode(F.split("program_id", ",")).alias("item"))
-             .select("fiscal_yr", F.trim("item").alias("item"))
-             .where(F.col("item") != ""))
-    return items.groupBy("fiscal_yr").agg(F.count_distinct("item").alias("total_programs_ext"))
+    items = (si.where(EXTERNAL)
+             .selectExpr("fiscal_yr", "explode(split(program_id, ',')) AS item")
+             .selectExpr("fiscal_yr", "trim(item) AS item").where("item <> ''"))
+    return items.groupBy("fiscal_yr").agg(A("count(DISTINCT item)", "total_programs_ext"))
 
 
 def external_online(features: DataFrame) -> DataFrame:
     """Per year, external services fully online or with one online point."""
-    per_key = _per_key_year(features.where("external"), "online_e2e", "min_one_point_online")
-    return (per_key.groupBy("fiscal_yr")
-            .agg(F.count(F.lit(1)).alias("_ext"),
-                 F.count_if("online_e2e").alias("total_services_ext_online"),
-                 F.count_if("min_one_point_online").alias("total_services_ext_1oip"))
-            .select("fiscal_yr", "total_services_ext_online", "total_services_ext_1oip",
-                    safe_ratio("total_services_ext_online", "_ext")
-                    .alias("ext_online_service_percentage"),
-                    safe_ratio("total_services_ext_1oip", "_ext")
-                    .alias("ext_1oip_service_percentage")))
+    y = data_pack_by_year(features).where("_keys_ext > 0")
+    return y.selectExpr("fiscal_yr", *_as(_ext_online_columns()))
 
 
 def external_high_volume_online(features: DataFrame) -> DataFrame:
     """Per year, high-volume external services and how many are online."""
-    per_key = _per_key_year(features.where(F.col("external") & F.col("highvolume")),
-                            "online_e2e", "min_one_point_online")
-    return (per_key.groupBy("fiscal_yr")
-            .agg(F.count(F.lit(1)).alias("total_services_ext_hv"),
-                 F.count_if("online_e2e").alias("total_services_ext_hv_online"),
-                 F.count_if("min_one_point_online").alias("total_services_ext_hv_1oip"))
-            .withColumn("ext_hv_online_service_percentage",
-                        safe_ratio("total_services_ext_hv_online", "total_services_ext_hv"))
-            .withColumn("ext_hv_1oip_service_percentage",
-                        safe_ratio("total_services_ext_hv_1oip", "total_services_ext_hv")))
+    y = data_pack_by_year(features).where("_keys_ext_hv > 0")
+    return y.selectExpr("fiscal_yr", *_as(_ext_hv_columns()))
 
 
 def _external_standard_counts(features: DataFrame, ss: DataFrame, high_volume: bool,
                               suffix: str) -> DataFrame:
-    cond = F.col("external") & F.col("highvolume") if high_volume else F.col("external")
-    ext_keys = (features.where(cond & not_null(*SERVICE_KEY)).select(*SERVICE_KEY).distinct())
+    cond = "external AND highvolume" if high_volume else "external"
+    ext_keys = features.where(f"{cond} AND {_not_null(*SERVICE_KEY)}").select(*SERVICE_KEY).distinct()
     std_key = ["fiscal_yr", "org_id", "service_id", "service_standard_id"]
-    per_std = (ss.where(not_null(*std_key)).join(ext_keys, SERVICE_KEY, "left_semi")
+    per_std = (ss.where(_not_null(*std_key)).join(ext_keys, SERVICE_KEY, "left_semi")
                .groupBy(*std_key)
-               .agg(F.bool_or(F.col("target_met").isin("Y", "N")).alias("_result"),
-                    F.bool_or(F.col("target_met") == "Y").alias("_met")))
+               .agg(A("bool_or(target_met IN ('Y', 'N'))", "_result"),
+                    A("bool_or(target_met = 'Y')", "_met")))
     total, met = f"total_standards_{suffix}", f"total_standards_met_{suffix}"
-    pct = f"{suffix}_standard_met_percentage"
     return (per_std.groupBy("fiscal_yr")
-            .agg(F.count_if("_result").alias(total), F.count_if("_met").alias(met))
-            .withColumn(pct, safe_ratio(met, total)))
+            .agg(A("count_if(_result)", total), A("count_if(_met)", met))
+            .selectExpr("fiscal_yr", total, met,
+                        f"{safe_ratio_sql(met, total)} AS {suffix}_standard_met_percentage"))
 
 
 def external_standards(features: DataFrame, ss: DataFrame) -> DataFrame:
@@ -528,30 +551,44 @@ METRIC_PACK_ORDER = (
 
 
 def metric_pack_wide(si: DataFrame, ss: DataFrame) -> DataFrame:
-    """All 43 data-pack metrics as columns, one row per year, left-joined
-    onto the years of the channel mix."""
+    """All 43 data-pack metrics as columns, one row per year with services.
+
+    Service measures come from one fused aggregate; a population missing in
+    a year (no omnichannel or no external service) gives nulls, not zeros.
+    Programs and standards add one small aggregate each.
+    """
     features = service_features(si)
-    parts = [omnichannel_mix(features), external_totals(features), external_programs(si),
-             external_online(features), external_standards(features, ss),
-             external_high_volume_online(features), external_high_volume_standards(features, ss)]
-    out = channel_mix(features)
-    for part in parts:
-        out = out.join(part, "fiscal_yr", "left")
-    return (out.withColumnRenamed("in_person_percentage", "in-person_percentage")
-            .withColumnRenamed("omni_in_person_percentage", "omni_in-person_percentage"))
+    services = data_pack_by_year(features).selectExpr(
+        "fiscal_yr", *_mix_columns("in-person_percentage"),
+        *_as(_omni_columns(), "_rows_omni > 0",
+             {"omni_in_person_percentage": "omni_in-person_percentage"}),
+        *_as(_ext_total_columns(), "_rows_ext > 0"),
+        *_as(_ext_online_columns(), "_keys_ext > 0"),
+        *_as(_ext_hv_columns(), "_keys_ext_hv > 0"))
+    return (services.join(external_programs(si), "fiscal_yr", "left")
+            .join(external_standards(features, ss), "fiscal_yr", "left")
+            .join(external_high_volume_standards(features, ss), "fiscal_yr", "left"))
 
 
 def metric_pack(si: DataFrame, ss: DataFrame) -> DataFrame:
     """``dp_metrics``: one row per metric (in published order), one double
-    column per fiscal year. The year columns come from a pivot, whose
-    distinct-year pass reads one small column."""
+    column per fiscal year.
+
+    The per-year metrics (a handful of rows) are checkpointed to the
+    cluster's checkpoint folder, so finding the year columns and pivoting
+    read them once instead of recomputing the aggregates.
+    """
     wide = metric_pack_wide(si, ss)
-    long = wide.select("fiscal_yr", F.inline(F.array(*[
-        F.struct(F.lit(i + 1).alias("metric_order"), F.lit(name).alias("metric"),
-                 F.col(f"`{name}`").cast("double").alias("value"))
-        for i, name in enumerate(METRIC_PACK_ORDER)])))
-    return (long.groupBy("metric_order", "metric").pivot("fiscal_yr")
-            .agg(F.first("value")).orderBy("metric_order").drop("metric_order"))
+    if wide.sparkSession.sparkContext.getCheckpointDir():
+        wide = wide.checkpoint(eager=True)
+    years = sorted(r.fiscal_yr for r in wide.select("fiscal_yr").collect()
+                   if r.fiscal_yr is not None)
+    metrics = ", ".join(f"struct({i + 1} AS metric_order, '{name}' AS metric, "
+                        f"CAST({q(name)} AS double) AS value)"
+                        for i, name in enumerate(METRIC_PACK_ORDER))
+    long = wide.selectExpr("fiscal_yr", f"inline(array({metrics}))")
+    return (long.groupBy("metric_order", "metric").pivot("fiscal_yr", years)
+            .agg(F.expr("first(value)")).orderBy("metric_order").drop("metric_order"))
 
 
 def top_services(si: DataFrame, k: int = 20,
@@ -565,20 +602,21 @@ def top_services(si: DataFrame, k: int = 20,
     keep = ["fy_org_id_service_id", "service_name_en", "service_name_fr",
             "num_applications_by_phone", "num_applications_by_email",
             "num_applications_by_fax", "num_applications_by_other"]
-    f = service_features(si, keep=keep)
-    f = f.where(F.col("external") & (F.col("num_applications_total") > 0)
-                & ~F.coalesce(F.col("service_id").isin(*excluded), F.lit(False)))
-    w = Window.partitionBy("fiscal_yr").orderBy(F.col("num_applications_total").desc())
-    ranked = f.withColumn("num_applications_rank", F.dense_rank().over(w)) \
-        .where(F.col("num_applications_rank") <= k)
-    return ranked.select(
+    f = service_features(si, keep=keep).where(
+        f"external AND num_applications_total > 0 AND "
+        f"NOT coalesce(service_id IN ({_in(excluded)}), false)")
+    ranked = f.selectExpr(
+        "*", "dense_rank() OVER (PARTITION BY fiscal_yr ORDER BY num_applications_total DESC) "
+        "AS num_applications_rank").where(f"num_applications_rank <= {int(k)}")
+    return ranked.selectExpr(
         "fiscal_yr", "org_id", "service_id", "fy_org_id_service_id", "service_name_en",
-        "service_name_fr", F.col("online_enabled_Y").cast("int"),
-        F.col("online_enabled_N").cast("int"), F.col("online_enabled_NA").cast("int"),
+        "service_name_fr", "CAST(online_enabled_Y AS int) AS online_enabled_Y",
+        "CAST(online_enabled_N AS int) AS online_enabled_N",
+        "CAST(online_enabled_NA AS int) AS online_enabled_NA",
         "num_applications_total", "num_applications_online", "num_applications_in_person",
-        to_count("num_applications_by_phone").alias("num_applications_by_phone"),
+        f"{to_count_sql('num_applications_by_phone')} AS num_applications_by_phone",
         "num_applications_by_mail",
-        to_count("num_applications_by_email").alias("num_applications_by_email"),
-        to_count("num_applications_by_fax").alias("num_applications_by_fax"),
-        to_count("num_applications_by_other").alias("num_applications_by_other"),
-        F.col("num_applications_rank").cast("int"))
+        f"{to_count_sql('num_applications_by_email')} AS num_applications_by_email",
+        f"{to_count_sql('num_applications_by_fax')} AS num_applications_by_fax",
+        f"{to_count_sql('num_applications_by_other')} AS num_applications_by_other",
+        "CAST(num_applications_rank AS int) AS num_applications_rank")

@@ -183,7 +183,7 @@ def mismatched_programs(si_all: DataFrame, programs: DataFrame) -> DataFrame:
     owned = programs.select(F.col("program_id").alias("item"), "org_id")
     items = _program_items(si_all).join(owned, ["item", "org_id"], "left_anti")
     return items.groupBy(*LIST_KEY).agg(
-        F.array_join(F.array_sort(F.collect_list("item")), "<>").alias("mismatched_program_ids"))
+        F.array_join(F.sort_array(F.collect_list("item")), "<>").alias("mismatched_program_ids"))
 
 
 def expired_programs(si_all: DataFrame, programs: DataFrame) -> DataFrame:
@@ -194,7 +194,7 @@ def expired_programs(si_all: DataFrame, programs: DataFrame) -> DataFrame:
              .where(end_year("latest_valid_fy") < end_year("fiscal_yr")))
     label = F.concat(F.col("item"), F.lit(": "), F.col("latest_valid_fy"))
     return items.groupBy(*LIST_KEY).agg(
-        F.array_join(F.array_sort(F.collect_list(label)), "<>")
+        F.array_join(F.sort_array(F.collect_list(label)), "<>")
         .alias("program_id_latest_valid_fy"))
 
 
@@ -249,7 +249,7 @@ def volume_history(si_all: DataFrame, keys: DataFrame) -> DataFrame:
     entry = F.concat(F.lit("("), F.col("fiscal_yr"), F.lit(": "),
                      _volume("num_applications_total").cast("string"), F.lit(")"))
     return rows.groupBy(*SERIES_KEY).agg(
-        F.array_join(F.array_sort(F.collect_list(entry)), ", ").alias("history"))
+        F.array_join(F.sort_array(F.collect_list(entry)), ", ").alias("history"))
 
 
 def _variation_rows(si_all: DataFrame, which: str) -> DataFrame:

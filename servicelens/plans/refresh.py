@@ -27,6 +27,9 @@ PUBLISH_ORDERS = {
     "ss_qa_report": ("org_id", "severity_en", "service_id", "service_standard_id"),
 }
 
+# Tables written first; every other table is built from their written copies.
+CORE_TABLES = ("si_all", "ss_all", "si", "ss")
+
 # Tables of a full run, in publishing order.
 FULL_RUN_TABLES = (
     "si_all", "ss_all", "si", "ss", "dept", "ifoi", "org_var", "sid_list", "program_list",
@@ -58,7 +61,7 @@ def core_tables(inputs: Inputs, folder: str) -> dict:
 
 
 def table_plans(inputs: Inputs, core: dict, as_of: _dt.date, years: Sequence[str],
-                names: Sequence[str]) -> dict:
+                names: Sequence[str], folder: str) -> dict:
     """Lazy plans of the requested tables over the written core tables."""
     si_all, ss_all, si, ss = core["si_all"], core["ss_all"], core["si"], core["ss"]
     programs = dimensions.program_directory(inputs["program_inventory"], inputs["org_aliases"])
@@ -90,24 +93,39 @@ def table_plans(inputs: Inputs, core: dict, as_of: _dt.date, years: Sequence[str
         if name in builders:
             out[name] = builders[name]()
     if "si_qa_report" in names or "ss_qa_report" in names:
-        si_qa = out.get("si_qa") if "si_qa" in out else builders["si_qa"]()
-        ss_qa = out.get("ss_qa") if "ss_qa" in out else builders["ss_qa"]()
+        # The reports read the flag tables, so those are written once first.
+        si_qa = save_table(out["si_qa"] if "si_qa" in out else builders["si_qa"](), "si_qa", folder)
+        ss_qa = save_table(out["ss_qa"] if "ss_qa" in out else builders["ss_qa"](), "ss_qa", folder)
+        out.update(si_qa=si_qa, ss_qa=ss_qa)
         out["si_qa_report"] = quality.service_issue_report(si_qa, years)
         out["ss_qa_report"] = quality.standard_issue_report(ss_qa, years)
     return {name: out[name] for name in names}
 
 
+# Tables other tables are built from; they are also kept as Parquet.
+FEEDING_TABLES = ("si_qa", "ss_qa")
+
+
 def write_and_publish(spark: SparkSession, tables: dict, folder: str, publish_root: str,
-                      run_time: _dt.datetime, snapshot: str | None = None) -> DataFrame:
-    """Write each table as Parquet, publish it as text, and write the
-    manifest last. Returns the manifest (table_name, rows)."""
+                      run_time: _dt.datetime, snapshot: str | None = None,
+                      parallel_jobs: int = 4) -> DataFrame:
+    """Publish every table (replacing the previous run's files), and write
+    the manifest last. Returns the manifest (table_name, rows).
+
+    Tables are independent, so up to ``parallel_jobs`` are published at once
+    from driver threads; Spark schedules their jobs side by side. Row counts
+    are observed while publishing, not counted by another pass.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     footer = footer_text(run_time, snapshot)
-    counts = []
-    for name, df in tables.items():
-        written = df if name in ("si_all", "ss_all", "si", "ss") else save_table(df, name, folder)
-        publish_table(written, publish_path(publish_root, name, snapshot), footer,
-                      PUBLISH_ORDERS.get(name, ()))
-        counts.append((name, written.count()))
+
+    def publish(name: str) -> tuple:
+        rows = publish_table(tables[name], publish_path(publish_root, name, snapshot), footer,
+                             PUBLISH_ORDERS.get(name, ()))
+        return name, rows
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = list(pool.map(publish, list(tables)))
     manifest = spark.createDataFrame(counts, "table_name string, rows bigint") \
         .withColumn("published_at", F.lit(footer))
     return save_table(manifest, "_manifest", folder).select("table_name", "rows")
@@ -118,7 +136,7 @@ def full_refresh(inputs: Inputs, folder: str, publish_root: str, as_of: _dt.date
     """Harmonise, scope, build every dimension, indicator and quality table,
     write and publish them all; returns the manifest."""
     core = core_tables(inputs, folder)
-    tables = table_plans(inputs, core, as_of, years, FULL_RUN_TABLES)
+    tables = table_plans(inputs, core, as_of, years, FULL_RUN_TABLES, folder)
     return write_and_publish(inputs.spark, tables, folder, publish_root, run_time)
 
 
@@ -129,11 +147,12 @@ def snapshot_replay(inputs: Inputs, snapshot_date: str, folder: str, publish_roo
     dimensions and finance), published under that date."""
     day = F.lit(snapshot_date).cast("date")
     frozen = inputs.with_overrides(
+        f"snapshot {snapshot_date}",
         services=inputs["services_snapshot"].where(F.col("snapshot_date") == day)
         .drop("snapshot_date"),
         standards=inputs["standards_snapshot"].where(F.col("snapshot_date") == day)
         .drop("snapshot_date"))
     folder = f"{folder.rstrip('/')}/snapshots/{snapshot_date}"
     core = core_tables(frozen, folder)
-    tables = table_plans(frozen, core, run_time.date(), (), SNAPSHOT_TABLES)
+    tables = table_plans(frozen, core, run_time.date(), (), SNAPSHOT_TABLES, folder)
     return write_and_publish(inputs.spark, tables, folder, publish_root, run_time, snapshot_date)

@@ -134,9 +134,11 @@ class Inputs:
     snapshot replay swaps in the frozen service and standard reports.
     """
 
-    def __init__(self, spark: SparkSession, root: str, overrides: dict | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict | None = None,
+                 label: str = "live"):
         self.spark = spark
         self.root = root
+        self.label = label
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -144,7 +146,8 @@ class Inputs:
             self._frames[name] = read_input(self.spark, self.root, name)
         return self._frames[name]
 
-    def with_overrides(self, **frames: DataFrame) -> "Inputs":
+    def with_overrides(self, label: str, **frames: DataFrame) -> "Inputs":
+        """A copy named ``label`` with ``frames`` in place of those inputs."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Inputs(self.spark, self.root, merged)
+        return Inputs(self.spark, self.root, merged, label)
