@@ -14,9 +14,9 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.fiscal import clean_fiscal_year, end_year
-from ..functions.values import canonical_list, match_key, percent_to_fraction, to_double
-from ..operators.relational import not_null
+from ..functions.fiscal import clean_fiscal_year_sql, end_year_sql
+from ..functions.values import (canonical_list_sql, match_key_sql, percent_to_fraction_sql, q,
+                                to_double_sql)
 
 # Header aliases applied after lower-casing and trimming.
 HEADER_ALIASES = {
@@ -57,19 +57,18 @@ PERFORMANCE_TOLERANCE = 0.0001
 
 def fiscal_year_labels(program_finance: DataFrame) -> DataFrame:
     """Each distinct finance year label, cleaned, with its end year."""
-    raw = program_finance.select(F.col("fy_ef").alias("raw")).where(F.col("raw").isNotNull()).distinct()
-    cleaned = clean_fiscal_year("raw")
-    return raw.select("raw", cleaned.alias("fiscal_yr"), end_year(cleaned).alias("end_year"))
+    raw = program_finance.selectExpr("fy_ef AS raw").where("raw IS NOT NULL").distinct()
+    return raw.selectExpr("raw", f"{clean_fiscal_year_sql('raw')} AS fiscal_yr") \
+        .selectExpr("raw", "fiscal_yr", f"{end_year_sql('fiscal_yr')} AS end_year")
 
 
 def percent_values(standards_legacy: DataFrame) -> DataFrame:
     """Each distinct legacy target and performance text as a fraction."""
-    pairs = F.array(F.struct(F.lit("service_std_target").alias("column_name"),
-                             F.col("service_std_target").alias("raw")),
-                    F.struct(F.lit("performance").alias("column_name"),
-                             F.col("performance").alias("raw")))
-    rows = standards_legacy.select(F.inline(pairs)).where(F.col("raw").isNotNull()).distinct()
-    return rows.select("column_name", "raw", percent_to_fraction("raw").alias("value"))
+    rows = standards_legacy.selectExpr(
+        "inline(array(struct('service_std_target' AS column_name, service_std_target AS raw), "
+        "struct('performance' AS column_name, performance AS raw)))"
+    ).where("raw IS NOT NULL").distinct()
+    return rows.selectExpr("column_name", "raw", f"{percent_to_fraction_sql('raw')} AS value")
 
 
 def canonical_code_lists(services: DataFrame, services_legacy: DataFrame) -> DataFrame:
@@ -77,23 +76,27 @@ def canonical_code_lists(services: DataFrame, services_legacy: DataFrame) -> Dat
     cols = ("service_type", "service_scope", "client_target_groups", "client_feedback_channel")
 
     def cells(df: DataFrame, source_names: dict) -> DataFrame:
-        return df.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(source_names.get(c, c)).alias("raw"))
-            for c in cols])))
+        pairs = ", ".join(f"struct('{c}' AS column_name, {source_names.get(c, c)} AS raw)"
+                          for c in cols)
+        return df.selectExpr(f"inline(array({pairs}))")
     rows = cells(services, {}).unionByName(
         cells(services_legacy, {"client_feedback_channel": "client_feedback"}))
-    rows = rows.where(F.col("raw").isNotNull()).distinct()
-    return rows.select("column_name", "raw", canonical_list("raw").alias("canonical"))
+    rows = rows.where("raw IS NOT NULL").distinct()
+    return rows.selectExpr("column_name", "raw", f"{canonical_list_sql('raw')} AS canonical")
 
 
-def standardize_header_expr(c: Column) -> Column:
+def standardize_header_sql(x: str) -> str:
     """Lower-case, trim, map aliases, turn runs of space, '-', '.' into '_',
     strip leading and trailing '_' (CamelCase is not split)."""
-    low = F.trim(F.lower(c))
-    mapped = low
-    for raw, name in HEADER_ALIASES.items():
-        mapped = F.when(low == raw, F.lit(name)).otherwise(mapped)
-    return F.regexp_replace(F.regexp_replace(mapped, r"[ \-.]+", "_"), r"^_+|_+$", "")
+    low = f"trim(lower({x}))"
+    cases = " ".join(f"WHEN '{raw}' THEN '{name}'" for raw, name in HEADER_ALIASES.items())
+    mapped = f"(CASE {low} {cases} ELSE {low} END)"
+    return f"regexp_replace(regexp_replace({mapped}, '[ .-]+', '_'), '^_+|_+$', '')"
+
+
+def standardize_header_expr(c) -> Column:
+    """Column form of :func:`standardize_header_sql` over a column name."""
+    return F.expr(standardize_header_sql(q(c)))
 
 
 def header_standardization(spark: SparkSession, tables: dict) -> DataFrame:
@@ -102,82 +105,73 @@ def header_standardization(spark: SparkSession, tables: dict) -> DataFrame:
     only their schemas are read."""
     rows = [(name, col) for name, df in tables.items() for col in df.columns]
     headers = spark.createDataFrame(rows, "table_name string, raw string")
-    std = headers.withColumn("standardized", standardize_header_expr(F.col("raw")))
-    w = Window.partitionBy("table_name", "standardized")
-    return std.withColumn("collision", F.count(F.lit(1)).over(w) > 1)
+    return headers.selectExpr("table_name", "raw", f"{standardize_header_sql('raw')} AS standardized") \
+        .selectExpr("*", "count(1) OVER (PARTITION BY table_name, standardized) > 1 AS collision")
 
 
 def target_met_consistency(ss_all: DataFrame) -> DataFrame:
     """Standards whose performance or met flag disagrees with the
     publisher's rule applied to their volumes and target."""
-    met, total = to_double("volume_meeting_target"), to_double("total_volume")
-    expected_perf = F.when(total != 0, met / total)
-    target = F.col("target")
-    expected_met = (F.when(target.isNull() | (target == 0) | expected_perf.isNull(), F.lit("NA"))
-                    .when(expected_perf >= target, F.lit("Y")).otherwise(F.lit("N")))
-    rows = ss_all.select("fiscal_yr", "org_id", "service_id", "service_standard_id",
-                         "performance", expected_perf.alias("expected_performance"),
-                         "target_met", expected_met.alias("expected_target_met"))
-    perf, exp = F.col("performance"), F.col("expected_performance")
-    perf_differs = F.coalesce(F.abs(perf - exp) > PERFORMANCE_TOLERANCE,
-                              perf.isNull() != exp.isNull())
-    met_differs = ~F.col("target_met").eqNullSafe(F.col("expected_target_met")) | \
-        F.col("target_met").isNull()
-    return rows.where(perf_differs | met_differs)
+    met, total = to_double_sql("volume_meeting_target"), to_double_sql("total_volume")
+    rows = ss_all.selectExpr(
+        "fiscal_yr", "org_id", "service_id", "service_standard_id", "performance",
+        f"CASE WHEN {total} <> 0 THEN {met} / {total} END AS expected_performance",
+        "target_met", "target")
+    rows = rows.selectExpr(
+        "fiscal_yr", "org_id", "service_id", "service_standard_id", "performance",
+        "expected_performance", "target_met",
+        "CASE WHEN target IS NULL OR target = 0 OR expected_performance IS NULL THEN 'NA' "
+        "WHEN expected_performance >= target THEN 'Y' ELSE 'N' END AS expected_target_met")
+    differs = (f"coalesce(abs(performance - expected_performance) > {PERFORMANCE_TOLERANCE}, "
+               "(performance IS NULL) <> (expected_performance IS NULL)) "
+               "OR NOT (target_met <=> expected_target_met) OR target_met IS NULL")
+    return rows.where(differs)
 
 
 # ------------------------------------------------- organisation resolution
 
 def _report_names(inputs) -> DataFrame:
     """(source, org_name) of every report row, by the name used to resolve it."""
-    return (inputs["services"].select(F.lit("services").alias("source"),
-                                      F.col("owner_org").alias("org_name"))
-            .unionByName(inputs["services_legacy"].select(
-                F.lit("services_legacy").alias("source"),
-                F.col("department_name_en").alias("org_name")))
-            .unionByName(inputs["standards"].select(
-                F.lit("standards").alias("source"), F.col("owner_org").alias("org_name")))
-            .unionByName(inputs["standards_legacy"].select(
-                F.lit("standards_legacy").alias("source"),
-                F.col("department_name_en").alias("org_name"))))
+    parts = [("services", "owner_org"), ("services_legacy", "department_name_en"),
+             ("standards", "owner_org"), ("standards_legacy", "department_name_en")]
+    out = None
+    for table, col in parts:
+        part = inputs[table].selectExpr(f"'{table}' AS source", f"{col} AS org_name")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def unresolved_org_names(inputs) -> DataFrame:
     """Per report table, names matching no variant exactly, with rows lost."""
-    variants = inputs["org_aliases"].select(F.col("org_name_variant").alias("org_name")).distinct()
-    counts = _report_names(inputs).groupBy("source", "org_name").agg(
-        F.count(F.lit(1)).alias("rows_lost"))
+    variants = inputs["org_aliases"].selectExpr("org_name_variant AS org_name").distinct()
+    counts = _report_names(inputs).groupBy("source", "org_name").agg(F.expr("count(1) AS rows_lost"))
     return counts.join(variants, "org_name", "left_anti").select("source", "org_name", "rows_lost")
 
 
 def ambiguous_org_variants(org_aliases: DataFrame) -> DataFrame:
     """Variants listed with two or more distinct org ids."""
-    return (org_aliases.where(not_null("org_name_variant", "org_id"))
+    return (org_aliases.where("org_name_variant IS NOT NULL AND org_id IS NOT NULL")
             .groupBy("org_name_variant")
-            .agg(F.sort_array(F.collect_set("org_id")).alias("_ids"))
-            .where(F.size("_ids") >= 2)
-            .select("org_name_variant",
-                    F.array_join(F.col("_ids").cast("array<string>"), ",")
-                    .alias("org_ids")))
+            .agg(F.expr("sort_array(collect_set(org_id)) AS _ids"))
+            .where("size(_ids) >= 2")
+            .selectExpr("org_name_variant", "array_join(CAST(_ids AS array<string>), ',') AS org_ids"))
 
 
 def org_match_candidates(inputs) -> DataFrame:
     """Unresolved report and inventory names that match a variant once both
     are reduced to upper-case ASCII letters and digits."""
     names = _report_names(inputs).select("org_name").unionByName(
-        inputs["program_inventory"].select(F.col("entity_dept_name").alias("org_name")))
-    aliases = inputs["org_aliases"].where(not_null("org_name_variant", "org_id"))
-    counts = (names.where(F.col("org_name").isNotNull()).groupBy("org_name")
-              .agg(F.count(F.lit(1)).alias("rows"))
-              .join(aliases.select(F.col("org_name_variant").alias("org_name")).distinct(),
+        inputs["program_inventory"].selectExpr("entity_dept_name AS org_name"))
+    aliases = inputs["org_aliases"].where("org_name_variant IS NOT NULL AND org_id IS NOT NULL")
+    counts = (names.where("org_name IS NOT NULL").groupBy("org_name")
+              .agg(F.expr("count(1) AS rows"))
+              .join(aliases.selectExpr("org_name_variant AS org_name").distinct(),
                     "org_name", "left_anti")
-              .withColumn("match_key", match_key("org_name")))
-    keys = (aliases.groupBy(match_key("org_name_variant").alias("match_key"))
-            .agg(F.sort_array(F.collect_set("org_id")).alias("_ids")))
-    return counts.join(keys, "match_key", "inner").select(
-        "org_name", "match_key",
-        F.array_join(F.col("_ids").cast("array<string>"), ",").alias("org_ids"),
-        "rows")
+              .selectExpr("org_name", "rows", f"{match_key_sql('org_name')} AS match_key"))
+    keys = (aliases.selectExpr(f"{match_key_sql('org_name_variant')} AS match_key", "org_id")
+            .groupBy("match_key").agg(F.expr("sort_array(collect_set(org_id)) AS _ids")))
+    return counts.join(keys, "match_key", "inner").selectExpr(
+        "org_name", "match_key", "array_join(CAST(_ids AS array<string>), ',') AS org_ids", "rows")
 
 
 # ----------------------------------------------------- merge reconciliation
@@ -187,31 +181,28 @@ def merge_row_reconciliation(inputs, si_tagged: DataFrame, ss_tagged: DataFrame)
     sources = ("services", "services_legacy", "standards", "standards_legacy")
     read = None
     for name in sources:
-        part = inputs[name].select(F.lit(name).alias("source"))
+        part = inputs[name].selectExpr(f"'{name}' AS source")
         read = part if read is None else read.unionByName(part)
-    read = read.groupBy("source").agg(F.count(F.lit(1)).alias("source_rows"))
-    merged = (si_tagged.select(F.col("_source").alias("source"))
-              .unionByName(ss_tagged.select(F.col("_source").alias("source")))
-              .groupBy("source").agg(F.count(F.lit(1)).alias("merged_rows")))
-    out = read.join(merged, "source", "left")
-    merged_rows = F.coalesce(F.col("merged_rows"), F.lit(0)).cast("bigint")
-    return out.select("source", "source_rows", merged_rows.alias("merged_rows"),
-                      ((merged_rows == F.col("source_rows")) & (F.col("source_rows") > 1))
-                      .alias("passed"))
+    read = read.groupBy("source").agg(F.expr("count(1) AS source_rows"))
+    merged = (si_tagged.selectExpr("_source AS source")
+              .unionByName(ss_tagged.selectExpr("_source AS source"))
+              .groupBy("source").agg(F.expr("count(1) AS merged_rows")))
+    return read.join(merged, "source", "left").selectExpr(
+        "source", "source_rows", "CAST(coalesce(merged_rows, 0) AS bigint) AS merged_rows",
+        "(coalesce(merged_rows, 0) = source_rows AND source_rows > 1) AS passed")
 
 
 def repeated_service_keys(si_all: DataFrame, ss_all: DataFrame) -> DataFrame:
     """Service and standard keys occurring twice or more, and whether those
     rows are identical in every column."""
     def repeated(df: DataFrame, key: str, source: str) -> DataFrame:
-        counts = (df.where(F.col(key).isNotNull()).groupBy(key)
-                  .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2))
+        counts = (df.where(f"{key} IS NOT NULL").groupBy(key)
+                  .agg(F.expr("count(1) AS rows")).where("rows >= 2"))
         rows = df.join(counts.select(key), key, "left_semi")
-        distinct = rows.groupBy(key).agg(
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("_versions"))
-        return counts.join(distinct, key).select(
-            F.lit(source).alias("source"), F.col(key).alias("key"), "rows",
-            (F.col("_versions") == 1).alias("identical"))
+        whole = ", ".join(q(c) for c in df.columns)
+        distinct = rows.groupBy(key).agg(F.expr(f"count(DISTINCT struct({whole})) AS _versions"))
+        return counts.join(distinct, key).selectExpr(
+            f"'{source}' AS source", f"{key} AS key", "rows", "(_versions = 1) AS identical")
     return repeated(si_all, "fy_org_id_service_id", "si").unionByName(
         repeated(ss_all, "fy_org_id_service_id_std_id", "ss"))
 
@@ -219,18 +210,18 @@ def repeated_service_keys(si_all: DataFrame, ss_all: DataFrame) -> DataFrame:
 def approx_service_counts(si: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct services per (fiscal_yr, org_id) from a mergeable
     HLL sketch; small counts are exact (the sketch stores them as a list)."""
-    return (si.where(not_null("fiscal_yr", "org_id"))
+    return (si.where("fiscal_yr IS NOT NULL AND org_id IS NOT NULL")
             .groupBy("fiscal_yr", "org_id")
-            .agg(F.hll_sketch_agg("service_id", lg_k).alias("_sketch"),
-                 F.count(F.lit(1)).alias("rows"))
-            .select("fiscal_yr", "org_id",
-                    F.round(F.hll_sketch_estimate("_sketch")).cast("bigint").alias("approx_services"),
-                    "rows"))
+            .agg(F.expr(f"hll_sketch_agg(service_id, {int(lg_k)}) AS _sketch"),
+                 F.expr("count(1) AS rows"))
+            .selectExpr("fiscal_yr", "org_id",
+                        "CAST(round(hll_sketch_estimate(_sketch)) AS bigint) AS approx_services",
+                        "rows"))
 
 
 # ------------------------------------------------------ type profile, contracts
 
-_INT_PATTERN = r"^\s*[-+]?\d+\s*$"
+_INT_PATTERN = "^ *[-+]?[0-9]+ *$"
 
 
 def type_profile(tables: dict) -> DataFrame:
@@ -239,21 +230,18 @@ def type_profile(tables: dict) -> DataFrame:
     out = None
     for file_name, df in tables.items():
         aggs = []
-        for c in df.columns:
-            v = F.col(f"`{c}`").cast("string")
-            aggs += [F.bool_and(v.isNull() | v.rlike(_INT_PATTERN)).alias(f"{c}|int"),
-                     F.bool_and(v.isNull() | v.try_cast("double").isNotNull()).alias(f"{c}|float"),
-                     F.bool_and(v.isNull() | v.isin("True", "False")).alias(f"{c}|bool"),
-                     F.count(v).alias(f"{c}|n")]
-        one = df.agg(*aggs)
-        rows = one.select(F.inline(F.array(*[
-            F.struct(F.lit(file_name).alias("file_name"), F.lit(c).alias("fields"),
-                     F.when(F.col(f"`{c}|n`") == 0, F.lit("string"))
-                     .when(F.col(f"`{c}|int`"), F.lit("int"))
-                     .when(F.col(f"`{c}|float`"), F.lit("float"))
-                     .when(F.col(f"`{c}|bool`"), F.lit("bool"))
-                     .otherwise(F.lit("string")).alias("datatype"))
-            for c in df.columns])))
+        for i, c in enumerate(df.columns):
+            v = f"CAST({q(c)} AS string)"
+            aggs += [f"bool_and({v} IS NULL OR {v} RLIKE '{_INT_PATTERN}') AS i{i}",
+                     f"bool_and({v} IS NULL OR try_cast({v} AS double) IS NOT NULL) AS f{i}",
+                     f"bool_and({v} IS NULL OR {v} IN ('True', 'False')) AS b{i}",
+                     f"count({v}) AS n{i}"]
+        one = df.agg(*[F.expr(a) for a in aggs])
+        structs = ", ".join(
+            f"struct('{file_name}' AS file_name, '{c}' AS fields, CASE WHEN n{i} = 0 THEN 'string' "
+            f"WHEN i{i} THEN 'int' WHEN f{i} THEN 'float' WHEN b{i} THEN 'bool' "
+            f"ELSE 'string' END AS datatype)" for i, c in enumerate(df.columns))
+        rows = one.selectExpr(f"inline(array({structs}))")
         out = rows if out is None else out.unionByName(rows)
     return out
 

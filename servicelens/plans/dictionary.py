@@ -48,4 +48,4 @@ def dictionary_choices(docs: DataFrame) -> DataFrame:
 
 def standardized_field_ids(fields: DataFrame) -> DataFrame:
     """Field ids in the standard snake-case form the jobs use."""
-    return fields.withColumn("id", standardize_header_expr(F.col("id")))
+    return fields.withColumn("id", standardize_header_expr("id"))

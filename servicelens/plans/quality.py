@@ -17,9 +17,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.fiscal import end_year, year_end_date, year_start_date
-from ..functions.values import contains_any, to_count
-from ..operators.relational import not_null
+from ..functions.fiscal import end_year_sql, year_end_date_sql, year_start_date_sql
+from ..functions.values import q, to_count_sql
 
 SERVICE_ROW = ["fiscal_yr", "org_id", "service_id"]
 LIST_KEY = ["fiscal_yr", "service_id", "org_id"]
@@ -116,35 +115,41 @@ _RULE_FIELDS = ("severity_en", "severity_fr", "description_en", "action_en",
                 "description_fr", "action_fr")
 
 
-def _lookup(field: str, issue: Column) -> Column:
+def _lookup_sql(field: str) -> str:
     i = _RULE_FIELDS.index(field)
     pairs = []
     for name, values in RULES.items():
-        pairs += [F.lit(name), F.lit(values[i])]
-    return F.element_at(F.create_map(*pairs), issue)
+        text = values[i].replace("'", "\\'")
+        pairs.append(f"'{name}', '{text}'")
+    return f"element_at(map({', '.join(pairs)}), issue)"
 
 
 # --------------------------------------------------------- row-level tests
 
-def _volume(c: str) -> Column:
-    return to_count(c)
+def _volume(c: str) -> str:
+    return to_count_sql(c)
 
 
-def feedback_contradiction() -> Column:
-    ch, point = F.col("client_feedback_channel"), F.col("os_issue_resolution_feedback")
-    has_onl = ch.contains("ONL")
-    test = ((has_onl & (point.isNull() | (point == "N")))
-            | (ch.isNotNull() & ~has_onl & (point == "Y")))
-    return F.coalesce(test, F.lit(False))
+def _not_null(*cols: str) -> str:
+    return " AND ".join(f"{q(c)} IS NOT NULL" for c in cols)
 
 
-def business_number_applicable() -> Column:
-    return F.coalesce(F.col("client_target_groups").contains("ECONOM")
-                      & (F.col("cra_bn_identifier_usage") == "NA"), F.lit(False))
+def A(sql: str, alias: str) -> Column:
+    """Aliased column from SQL text."""
+    return F.expr(f"{sql} AS {q(alias)}")
 
 
-def open_period(as_of: _dt.date) -> Column:
-    return F.coalesce(year_start_date("fiscal_yr") >= F.lit(as_of), F.lit(False))
+FEEDBACK_CONTRADICTION = (
+    "coalesce((contains(client_feedback_channel, 'ONL') AND (os_issue_resolution_feedback IS NULL"
+    " OR os_issue_resolution_feedback = 'N')) OR (client_feedback_channel IS NOT NULL AND NOT "
+    "contains(client_feedback_channel, 'ONL') AND os_issue_resolution_feedback = 'Y'), false)")
+
+BUSINESS_NUMBER_APPLICABLE = (
+    "coalesce(contains(client_target_groups, 'ECONOM') AND cra_bn_identifier_usage = 'NA', false)")
+
+
+def open_period_sql(as_of: _dt.date) -> str:
+    return f"coalesce({year_start_date_sql('fiscal_yr')} >= DATE'{as_of.isoformat()}', false)"
 
 
 # --------------------------------------------------------- key-level tables
@@ -155,47 +160,46 @@ def registry_status(si_all: DataFrame, registry: DataFrame) -> DataFrame:
     year ended)."""
     ids = registry.select("service_id").distinct().withColumn("_registered", F.lit(True))
     own = (registry.groupBy("service_id", "org_id")
-           .agg(F.min("date_transferred").alias("_first_transfer"))
+           .agg(A("min(date_transferred)", "_first_transfer"))
            .withColumn("_own", F.lit(True)))
     keys = si_all.select(*SERVICE_ROW).distinct()
     out = keys.join(ids, "service_id", "left").join(own, ["service_id", "org_id"], "left")
-    registered = F.coalesce(F.col("_registered"), F.lit(False))
-    reused = registered & (F.col("_own").isNull() | F.coalesce(
-        F.col("_first_transfer") <= year_end_date("fiscal_yr"), F.lit(False)))
-    return out.select(*SERVICE_ROW, (~registered).alias("qa_unregistered_sid"),
-                      reused.alias("qa_reused_id"))
+    registered = "coalesce(_registered, false)"
+    reused = (f"({registered} AND (_own IS NULL OR coalesce(_first_transfer <= "
+              f"{year_end_date_sql('fiscal_yr')}, false)))")
+    return out.selectExpr(*SERVICE_ROW, f"NOT {registered} AS qa_unregistered_sid",
+                          f"{reused} AS qa_reused_id")
 
 
 def standard_volume_by_service(ss_all: DataFrame) -> DataFrame:
     """Standards' total volume per (fiscal_yr, service_id), any organisation."""
     return (ss_all.groupBy("fiscal_yr", "service_id")
-            .agg(F.sum(_volume("total_volume")).cast("bigint").alias("total_volume_ss")))
+            .agg(A(f"CAST(sum({_volume('total_volume')}) AS bigint)", "total_volume_ss")))
 
 
 def _program_items(si_all: DataFrame) -> DataFrame:
-    return (si_all.where(not_null(*LIST_KEY))
-            .select(*LIST_KEY, F.explode(F.split("program_id", ",")).alias("item")))
+    return (si_all.where(_not_null(*LIST_KEY))
+            .selectExpr(*LIST_KEY, "explode(split(program_id, ',')) AS item"))
 
 
 def mismatched_programs(si_all: DataFrame, programs: DataFrame) -> DataFrame:
     """Per (fiscal_yr, service_id, org_id), program ids the org does not own,
     sorted and joined by ``<>`` (repeats kept)."""
-    owned = programs.select(F.col("program_id").alias("item"), "org_id")
+    owned = programs.selectExpr("program_id AS item", "org_id")
     items = _program_items(si_all).join(owned, ["item", "org_id"], "left_anti")
     return items.groupBy(*LIST_KEY).agg(
-        F.array_join(F.sort_array(F.collect_list("item")), "<>").alias("mismatched_program_ids"))
+        A("array_join(sort_array(collect_list(item)), '<>')", "mismatched_program_ids"))
 
 
 def expired_programs(si_all: DataFrame, programs: DataFrame) -> DataFrame:
     """Per (fiscal_yr, service_id, org_id), cited programs whose latest valid
     year ended before the reported year, as ``id: FY`` joined by ``<>``."""
-    owned = programs.select(F.col("program_id").alias("item"), "org_id", "latest_valid_fy")
+    owned = programs.selectExpr("program_id AS item", "org_id", "latest_valid_fy")
     items = (_program_items(si_all).join(owned, ["item", "org_id"], "inner")
-             .where(end_year("latest_valid_fy") < end_year("fiscal_yr")))
-    label = F.concat(F.col("item"), F.lit(": "), F.col("latest_valid_fy"))
-    return items.groupBy(*LIST_KEY).agg(
-        F.array_join(F.sort_array(F.collect_list(label)), "<>")
-        .alias("program_id_latest_valid_fy"))
+             .where(f"{end_year_sql('latest_valid_fy')} < {end_year_sql('fiscal_yr')}"))
+    return items.groupBy(*LIST_KEY).agg(A(
+        "array_join(sort_array(collect_list(concat(item, ': ', latest_valid_fy))), '<>')",
+        "program_id_latest_valid_fy"))
 
 
 def volume_series_tests(si_all: DataFrame, k: int = EXTREME_DEVIATIONS,
@@ -208,57 +212,57 @@ def volume_series_tests(si_all: DataFrame, k: int = EXTREME_DEVIATIONS,
     ``|x - mean| > k * s`` is tested without division or square roots as
     ``(n x - S)^2 (n - 1) > k^2 n (n Q - S^2)``, exact in integers, so a
     value exactly k deviations away is not extreme and zero deviation
-    needs no special case. Everything is a grouped aggregate (map-side
+    needs no special case (doubles decide only where the exact products
+    overflow 38 digits). Everything is a grouped aggregate (map-side
     combined) joined back on the service, never a window over a hot key.
     """
-    rows = si_all.where(not_null(*SERIES_KEY)).select(
-        *SERIES_KEY, "fiscal_yr", _volume("num_applications_total").alias("_v"))
-    latest = rows.groupBy(*SERIES_KEY).agg(F.max("fiscal_yr").alias("_latest"))
-    kept = rows.join(latest, SERIES_KEY).where(F.col("_v") > 0)
-    earlier = F.col("fiscal_yr") < F.col("_latest")
-    v = F.col("_v").cast("decimal(38,0)")
+    rows = si_all.where(_not_null(*SERIES_KEY)).selectExpr(
+        *SERIES_KEY, "fiscal_yr", f"{_volume('num_applications_total')} AS _v")
+    latest = rows.groupBy(*SERIES_KEY).agg(A("max(fiscal_yr)", "_latest"))
+    kept = rows.join(latest, SERIES_KEY).where("_v > 0")
+    earlier = "fiscal_yr < _latest"
+    v = "CAST(_v AS decimal(38,0))"
     stats = (kept.groupBy(*SERIES_KEY, "_latest")
-             .agg(F.count_distinct("fiscal_yr").alias("_years"),
-                  F.count_if(earlier).cast("decimal(38,0)").alias("_n"),
-                  F.sum(F.when(earlier, v)).alias("_s"),
-                  F.sum(F.when(earlier, v * v)).alias("_q"))
-             .where(F.col("_years") >= min_years))
-    cand = kept.where(F.col("fiscal_yr") == F.col("_latest")).join(stats, [*SERIES_KEY, "_latest"])
-    n, s, q, x = F.col("_n"), F.col("_s"), F.col("_q"), F.col("_v").cast("decimal(38,0)")
-    spread = F.try_subtract(F.try_multiply(n, q), F.try_multiply(s, s))
-    offset = F.try_subtract(F.try_multiply(n, x), s)
-    lhs = F.try_multiply(F.try_multiply(offset, offset), n - 1)
-    rhs = F.try_multiply(F.try_multiply(F.lit(k * k).cast("decimal(38,0)"), n), spread)
-    # Doubles decide only where the exact products overflow 38 digits.
-    nd, sd, qd, xd = (c.cast("double") for c in (n, s, q, x))
-    lhs_d = (nd * xd - sd) * (nd * xd - sd) * (nd - 1)
-    rhs_d = F.lit(float(k * k)) * nd * (nd * qd - sd * sd)
-    extreme = F.coalesce(lhs > rhs, lhs_d > rhs_d)
-    flat = F.coalesce((spread == 0) & (offset == 0),
-                      ((nd * qd - sd * sd) == 0) & ((nd * xd - sd) == 0))
-    return (cand.select(*SERIES_KEY, F.col("_latest").alias("fiscal_yr"),
-                        extreme.alias("_extreme"), flat.alias("_flat"))
+             .agg(A("count(DISTINCT fiscal_yr)", "_years"),
+                  A(f"CAST(count_if({earlier}) AS decimal(38,0))", "_n"),
+                  A(f"sum(CASE WHEN {earlier} THEN {v} END)", "_s"),
+                  A(f"sum(CASE WHEN {earlier} THEN {v} * {v} END)", "_q"))
+             .where(f"_years >= {int(min_years)}"))
+    cand = kept.where("fiscal_yr = _latest").join(stats, [*SERIES_KEY, "_latest"])
+    x = "CAST(_v AS decimal(38,0))"
+    spread = "try_subtract(try_multiply(_n, _q), try_multiply(_s, _s))"
+    offset = f"try_subtract(try_multiply(_n, {x}), _s)"
+    lhs = f"try_multiply(try_multiply({offset}, {offset}), _n - 1)"
+    rhs = f"try_multiply(try_multiply(CAST({k * k} AS decimal(38,0)), _n), {spread})"
+    nd, sd, qd, xd = "CAST(_n AS double)", "CAST(_s AS double)", "CAST(_q AS double)", "CAST(_v AS double)"
+    lhs_d = f"(({nd} * {xd} - {sd}) * ({nd} * {xd} - {sd}) * ({nd} - 1))"
+    rhs_d = f"({float(k * k)}D * {nd} * ({nd} * {qd} - {sd} * {sd}))"
+    extreme = f"coalesce({lhs} > {rhs}, {lhs_d} > {rhs_d})"
+    flat = (f"coalesce({spread} = 0 AND {offset} = 0, "
+            f"({nd} * {qd} - {sd} * {sd}) = 0 AND ({nd} * {xd} - {sd}) = 0)")
+    return (cand.selectExpr(*SERIES_KEY, "_latest AS fiscal_yr", f"{extreme} AS _extreme",
+                            f"{flat} AS _flat")
             .groupBy(*SERIES_KEY, "fiscal_yr")
-            .agg(F.bool_or("_extreme").alias("_extreme"), F.bool_or("_flat").alias("_flat")))
+            .agg(A("bool_or(_extreme)", "_extreme"), A("bool_or(_flat)", "_flat")))
 
 
 def volume_history(si_all: DataFrame, keys: DataFrame) -> DataFrame:
     """``(FY: volume)`` list over every row of each service in ``keys``,
     sorted as text and joined by ``, ``."""
     rows = si_all.join(keys.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
-    entry = F.concat(F.lit("("), F.col("fiscal_yr"), F.lit(": "),
-                     _volume("num_applications_total").cast("string"), F.lit(")"))
+    entry = (f"concat('(', fiscal_yr, ': ', CAST({_volume('num_applications_total')} AS string), ')')")
     return rows.groupBy(*SERIES_KEY).agg(
-        F.array_join(F.sort_array(F.collect_list(entry)), ", ").alias("history"))
+        A(f"array_join(sort_array(collect_list({entry})), ', ')", "history"))
 
 
 def _variation_rows(si_all: DataFrame, which: str) -> DataFrame:
-    tests = volume_series_tests(si_all).where(F.col(which))
-    rows = (si_all.where(_volume("num_applications_total") > 0)
+    tests = volume_series_tests(si_all).where(which)
+    rows = (si_all.where(f"{_volume('num_applications_total')} > 0")
             .join(tests.select(*SERIES_KEY, "fiscal_yr"), [*SERIES_KEY, "fiscal_yr"], "left_semi"))
     out = rows.join(volume_history(si_all, tests), SERIES_KEY, "left")
-    return out.select("fiscal_yr", "org_id", "service_id",
-                      _volume("num_applications_total").alias("num_applications_total"), "history")
+    return out.selectExpr("fiscal_yr", "org_id", "service_id",
+                          f"{_volume('num_applications_total')} AS num_applications_total",
+                          "history")
 
 
 # ------------------------------------------------------------ rule queries
@@ -274,48 +278,46 @@ def reused_service_ids(si_all: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def open_period_rows(si_all: DataFrame, ss_all: DataFrame, as_of: _dt.date) -> DataFrame:
-    si = si_all.where(open_period(as_of)).select(
-        *SERVICE_ROW, F.lit("si").alias("source"),
-        F.lit(None).cast("string").alias("service_standard_id"),
-        year_start_date("fiscal_yr").alias("fiscal_yr_end_date"))
-    ss = ss_all.where(open_period(as_of)).select(
-        *SERVICE_ROW, F.lit("ss").alias("source"), "service_standard_id",
-        year_start_date("fiscal_yr").alias("fiscal_yr_end_date"))
+    start = f"{year_start_date_sql('fiscal_yr')} AS fiscal_yr_end_date"
+    si = si_all.where(open_period_sql(as_of)).selectExpr(
+        *SERVICE_ROW, "'si' AS source", "CAST(NULL AS string) AS service_standard_id", start)
+    ss = ss_all.where(open_period_sql(as_of)).selectExpr(
+        *SERVICE_ROW, "'ss' AS source", "service_standard_id", start)
     return si.unionByName(ss)
 
 
 def feedback_contradictions(si_all: DataFrame) -> DataFrame:
-    return si_all.where(feedback_contradiction()).select(
+    return si_all.where(FEEDBACK_CONTRADICTION).select(
         *SERVICE_ROW, "client_feedback_channel", "os_issue_resolution_feedback")
 
 
 def standard_volume_without_applications(si_all: DataFrame, ss_all: DataFrame) -> DataFrame:
-    out = (si_all.where(_volume("num_applications_total") == 0)
+    apps = _volume("num_applications_total")
+    out = (si_all.where(f"{apps} = 0")
            .join(standard_volume_by_service(ss_all), ["fiscal_yr", "service_id"], "inner")
-           .where(F.col("total_volume_ss") > 0))
-    return out.select(*SERVICE_ROW, _volume("num_applications_total").alias("num_applications_total"),
-                      "total_volume_ss")
+           .where("total_volume_ss > 0"))
+    return out.selectExpr(*SERVICE_ROW, f"{apps} AS num_applications_total", "total_volume_ss")
 
 
 def services_without_applications(si_all: DataFrame) -> DataFrame:
-    return (si_all.where(_volume("num_applications_total") == 0)
-            .select(*SERVICE_ROW, F.col("num_applications_total").alias("raw_value")))
+    return (si_all.where(f"{_volume('num_applications_total')} = 0")
+            .selectExpr(*SERVICE_ROW, "num_applications_total AS raw_value"))
 
 
 def standards_without_volume(ss_all: DataFrame) -> DataFrame:
-    return (ss_all.where(_volume("total_volume") == 0)
-            .select(*SERVICE_ROW, "service_standard_id", F.col("total_volume").alias("raw_value")))
+    return (ss_all.where(f"{_volume('total_volume')} = 0")
+            .selectExpr(*SERVICE_ROW, "service_standard_id", "total_volume AS raw_value"))
 
 
 def business_number_rows(si_all: DataFrame) -> DataFrame:
-    return si_all.where(business_number_applicable()).select(*SERVICE_ROW, "client_target_groups")
+    return si_all.where(BUSINESS_NUMBER_APPLICABLE).select(*SERVICE_ROW, "client_target_groups")
 
 
 def performance_over_total(ss_all: DataFrame) -> DataFrame:
-    return (ss_all.where(_volume("volume_meeting_target") > _volume("total_volume"))
-            .select(*SERVICE_ROW, "service_standard_id",
-                    _volume("volume_meeting_target").alias("volume_meeting_target"),
-                    _volume("total_volume").alias("total_volume")))
+    met, total = _volume("volume_meeting_target"), _volume("total_volume")
+    return (ss_all.where(f"{met} > {total}")
+            .selectExpr(*SERVICE_ROW, "service_standard_id", f"{met} AS volume_meeting_target",
+                        f"{total} AS total_volume"))
 
 
 def program_wrong_owner(si_all: DataFrame, programs: DataFrame) -> DataFrame:
@@ -356,7 +358,7 @@ def service_quality_flags(si_all: DataFrame, ss_all: DataFrame, registry: DataFr
     published table always has), plus the evidence used by the reports.
     """
     tests = volume_series_tests(si_all)
-    variation = tests.where(F.col("_extreme") | F.col("_flat"))
+    variation = tests.where("_extreme OR _flat")
     out = (si_all
            .join(registry_status(si_all, registry), SERVICE_ROW, "left")
            .join(standard_volume_by_service(ss_all), ["fiscal_yr", "service_id"], "left")
@@ -365,61 +367,55 @@ def service_quality_flags(si_all: DataFrame, ss_all: DataFrame, registry: DataFr
            .join(tests, [*SERIES_KEY, "fiscal_yr"], "left")
            .join(volume_history(si_all, variation), SERIES_KEY, "left"))
     apps = _volume("num_applications_total")
-    positive = apps > 0
-    extreme = F.coalesce(F.col("_extreme") & positive, F.lit(False))
-    flat = F.coalesce(F.col("_flat") & positive, F.lit(False))
+    extreme = f"coalesce(_extreme AND {apps} > 0, false)"
+    flat = f"coalesce(_flat AND {apps} > 0, false)"
     flags = {
-        "qa_unregistered_sid": F.coalesce("qa_unregistered_sid", F.lit(False)),
-        "qa_reused_id": F.coalesce("qa_reused_id", F.lit(False)),
-        "qa_si_fiscal_yr_out_of_scope": open_period(as_of),
-        "qa_client_feedback_contradiction": feedback_contradiction(),
-        "qa_ss_vol_without_si_vol": (apps == 0) & F.coalesce(F.col("total_volume_ss") > 0, F.lit(False)),
-        "qa_no_si_app_volume": apps == 0,
-        "qa_use_of_cra_bn_applicable": business_number_applicable(),
-        "qa_program_id_wrong_org": F.col("mismatched_program_ids").isNotNull(),
-        "qa_program_id_old": F.col("program_id_latest_valid_fy").isNotNull(),
+        "qa_unregistered_sid": "coalesce(qa_unregistered_sid, false)",
+        "qa_reused_id": "coalesce(qa_reused_id, false)",
+        "qa_si_fiscal_yr_out_of_scope": open_period_sql(as_of),
+        "qa_client_feedback_contradiction": FEEDBACK_CONTRADICTION,
+        "qa_ss_vol_without_si_vol": f"({apps} = 0 AND coalesce(total_volume_ss > 0, false))",
+        "qa_no_si_app_volume": f"({apps} = 0)",
+        "qa_use_of_cra_bn_applicable": BUSINESS_NUMBER_APPLICABLE,
+        "qa_program_id_wrong_org": "(mismatched_program_ids IS NOT NULL)",
+        "qa_program_id_old": "(program_id_latest_valid_fy IS NOT NULL)",
         "qa_extreme_volume_variation": extreme,
         "qa_no_volume_variation": flat,
     }
-    evidence = [
-        "mismatched_program_ids", "program_id_latest_valid_fy",
-        F.when(extreme | flat, F.col("history")).alias("fy_num_applications_total"),
-    ]
+    flag_exprs = [f"{sql} AS {name}" for name, sql in flags.items()]
+    tail = [f"{year_start_date_sql('fiscal_yr')} AS fiscal_yr_end_date",
+            "mismatched_program_ids", "program_id_latest_valid_fy",
+            f"CASE WHEN {extreme} OR {flat} THEN history END AS fy_num_applications_total"]
     if not full:
-        return out.select(*SERVICE_ROW, "fy_org_id_service_id",
-                          *[expr.alias(name) for name, expr in flags.items()],
-                          year_start_date("fiscal_yr").alias("fiscal_yr_end_date"), *evidence)
-    base = [(_volume(c).alias(c) if c in SI_VOLUME_COLUMNS else F.col(c))
-            for c in si_all.columns]
-    return out.select(*base, *[expr.alias(name) for name, expr in flags.items()],
-                      year_start_date("fiscal_yr").alias("fiscal_yr_end_date"), *evidence,
-                      F.coalesce(F.col("total_volume_ss"), F.lit(0)).cast("bigint")
-                      .alias("total_volume_ss"))
+        return out.selectExpr(*SERVICE_ROW, "fy_org_id_service_id", *flag_exprs, *tail)
+    base = [(f"{_volume(c)} AS {c}" if c in SI_VOLUME_COLUMNS else q(c)) for c in si_all.columns]
+    return out.selectExpr(*base, *flag_exprs, *tail,
+                          "CAST(coalesce(total_volume_ss, 0) AS bigint) AS total_volume_ss")
 
 
 def standard_quality_flags(ss_all: DataFrame, as_of: _dt.date, full: bool = False) -> DataFrame:
     """``ss_qa``: every harmonised standard row with the three standard rules."""
-    flags = [open_period(as_of).alias("qa_ss_fiscal_yr_out_of_scope"),
-             (_volume("volume_meeting_target") > _volume("total_volume"))
-             .alias("qa_performance_over_100"),
-             (_volume("total_volume") == 0).alias("qa_no_ss_volume"),
-             year_start_date("fiscal_yr").alias("fiscal_yr_end_date")]
+    flags = [f"{open_period_sql(as_of)} AS qa_ss_fiscal_yr_out_of_scope",
+             f"({_volume('volume_meeting_target')} > {_volume('total_volume')}) "
+             "AS qa_performance_over_100",
+             f"({_volume('total_volume')} = 0) AS qa_no_ss_volume",
+             f"{year_start_date_sql('fiscal_yr')} AS fiscal_yr_end_date"]
     if not full:
-        return ss_all.select(*SERVICE_ROW, "service_standard_id", "fy_org_id_service_id_std_id",
-                             *flags)
-    base = [(_volume(c).alias(c) if c in ("volume_meeting_target", "total_volume") else F.col(c))
+        return ss_all.selectExpr(*SERVICE_ROW, "service_standard_id",
+                                 "fy_org_id_service_id_std_id", *flags)
+    base = [(f"{_volume(c)} AS {c}" if c in ("volume_meeting_target", "total_volume") else q(c))
             for c in ss_all.columns]
-    return ss_all.select(*base, *flags)
+    return ss_all.selectExpr(*base, *flags)
 
 
 # ---------------------------------------------------------------- reports
 
 def _issues(flagged: DataFrame, flags: Sequence[str], years: Sequence[str], keep) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(f).alias("issue"), F.col(f).alias("_on")) for f in flags])
-    rows = flagged.where(F.col("fiscal_yr").isin(*years)).select(*keep, F.inline(pairs))
-    rows = rows.where("_on").drop("_on")
-    issue = F.col("issue")
-    return rows.select(*keep, "issue", *[_lookup(f, issue).alias(f) for f in (
+    pairs = ", ".join(f"struct('{f}' AS issue, {f} AS _on)" for f in flags)
+    in_years = ", ".join(f"'{y}'" for y in years) or "NULL"
+    rows = (flagged.where(f"fiscal_yr IN ({in_years})")
+            .selectExpr(*keep, f"inline(array({pairs}))").where("_on").drop("_on"))
+    return rows.selectExpr(*keep, "issue", *[f"{_lookup_sql(f)} AS {f}" for f in (
         "severity_en", "severity_fr", "description_en", "description_fr", "action_en", "action_fr")])
 
 
@@ -431,20 +427,19 @@ def service_issue_report(si_qa_full: DataFrame, years: Sequence[str]) -> DataFra
             "program_id_latest_valid_fy", "fy_num_applications_total",
             "num_applications_total", "total_volume_ss"]
     rows = _issues(si_qa_full, SERVICE_FLAGS, years, keep)
-    issue = F.col("issue")
-    context = (F.when(issue == "qa_unregistered_sid", F.col("service_id"))
-               .when(issue == "qa_si_fiscal_yr_out_of_scope", F.col("fiscal_yr"))
-               .when(issue == "qa_ss_vol_without_si_vol", F.concat(
-                   F.lit("service applications: "), F.col("num_applications_total").cast("string"),
-                   F.lit(", standard volumes: "), F.col("total_volume_ss").cast("string")))
-               .when(issue == "qa_program_id_wrong_org", F.col("mismatched_program_ids"))
-               .when(issue == "qa_program_id_old", F.col("program_id_latest_valid_fy"))
-               .when(issue.isin("qa_extreme_volume_variation", "qa_no_volume_variation"),
-                     F.col("fy_num_applications_total")))
-    return rows.select(
+    context = ("CASE issue WHEN 'qa_unregistered_sid' THEN service_id "
+               "WHEN 'qa_si_fiscal_yr_out_of_scope' THEN fiscal_yr "
+               "WHEN 'qa_ss_vol_without_si_vol' THEN concat('service applications: ', "
+               "CAST(num_applications_total AS string), ', standard volumes: ', "
+               "CAST(total_volume_ss AS string)) "
+               "WHEN 'qa_program_id_wrong_org' THEN mismatched_program_ids "
+               "WHEN 'qa_program_id_old' THEN program_id_latest_valid_fy "
+               "WHEN 'qa_extreme_volume_variation' THEN fy_num_applications_total "
+               "WHEN 'qa_no_volume_variation' THEN fy_num_applications_total END")
+    return rows.selectExpr(
         "fiscal_yr", "org_id", "service_id", "department_en", "department_fr",
         "service_name_en", "service_name_fr", "issue", "severity_en", "severity_fr",
-        "description_en", "description_fr", "action_en", "action_fr", context.alias("context"))
+        "description_en", "description_fr", "action_en", "action_fr", f"{context} AS context")
 
 
 def standard_issue_report(ss_qa_full: DataFrame, years: Sequence[str]) -> DataFrame:
@@ -452,12 +447,12 @@ def standard_issue_report(ss_qa_full: DataFrame, years: Sequence[str]) -> DataFr
     keep = ["fiscal_yr", "org_id", "service_id", "department_en", "department_fr",
             "service_standard_id", "volume_meeting_target", "total_volume", "performance"]
     rows = _issues(ss_qa_full, STANDARD_FLAGS, years, keep)
-    return rows.select(
+    return rows.selectExpr(
         "fiscal_yr", "org_id", "service_id", "department_en", "department_fr",
         "service_standard_id", "issue", "severity_en", "severity_fr", "description_en",
         "description_fr", "action_en", "action_fr",
-        F.col("volume_meeting_target").cast("bigint"), F.col("total_volume").cast("bigint"),
-        "performance")
+        "CAST(volume_meeting_target AS bigint) AS volume_meeting_target",
+        "CAST(total_volume AS bigint) AS total_volume", "performance")
 
 
 # -------------------------------------------------------------- web links
@@ -470,15 +465,18 @@ URI_COLUMNS = ("service_uri_en", "service_uri_fr", "standards_targets_uri_en",
 URI_ALLOWED_PUNCTUATION = "-._~:/?#@!$&'()*+,;=%"
 
 
-def malformed_uri(c) -> Column:
+def malformed_uri_sql(x: str) -> str:
     """Blank, a doubled scheme, no http(s) scheme, or a disallowed character."""
-    t = F.trim(c)
-    allowed = "A-Za-z0-9" + "".join("\\" + ch for ch in URI_ALLOWED_PUNCTUATION)
-    return ((t == "")
-            | (F.regexp_count(t, F.lit("http://")) >= 2)
-            | (F.regexp_count(t, F.lit("https://")) >= 2)
-            | ~(t.startswith("http://") | t.startswith("https://"))
-            | t.rlike(f"[^{allowed}]"))
+    t = f"trim({x})"
+    allowed = "A-Za-z0-9" + "".join("\\\\" + ch for ch in URI_ALLOWED_PUNCTUATION).replace("'", "\\'")
+    return (f"({t} = '' OR regexp_count({t}, 'http://') >= 2 OR regexp_count({t}, 'https://') >= 2"
+            f" OR NOT (startswith({t}, 'http://') OR startswith({t}, 'https://'))"
+            f" OR {t} RLIKE '[^{allowed}]')")
+
+
+def malformed_uri(c) -> Column:
+    """Column form of :func:`malformed_uri_sql` over a column name."""
+    return F.expr(malformed_uri_sql(q(c)))
 
 
 def uri_audit(si_all: DataFrame, ss_all: DataFrame) -> DataFrame:
@@ -488,11 +486,9 @@ def uri_audit(si_all: DataFrame, ss_all: DataFrame) -> DataFrame:
     map-side aggregate; a null counts as a blank address.
     """
     def cells(df: DataFrame, cols) -> DataFrame:
-        pairs = F.array(*[F.struct(F.lit(c).alias("column"),
-                                   F.coalesce(F.col(c), F.lit("")).alias("uri")) for c in cols])
-        return df.select(F.inline(pairs))
+        pairs = ", ".join(f"struct('{c}' AS column, coalesce({c}, '') AS uri)" for c in cols)
+        return df.selectExpr(f"inline(array({pairs}))")
     allc = cells(si_all, URI_COLUMNS[:2]).unionByName(cells(ss_all, URI_COLUMNS[2:]))
-    return (allc.where(malformed_uri(F.col("uri")))
+    return (allc.where(malformed_uri_sql("uri"))
             .groupBy("uri")
-            .agg(*[F.bool_or(F.col("column") == c).alias(f"qa_{c}_is_problem")
-                   for c in URI_COLUMNS]))
+            .agg(*[A(f"bool_or(column = '{c}')", f"qa_{c}_is_problem") for c in URI_COLUMNS]))

@@ -12,12 +12,13 @@ from servicelens.functions.fiscal import (clean_fiscal_year, end_year,
 from servicelens.functions.values import (canonical_list, is_reported, match_key,
                                           percent_to_fraction, squash_whitespace, to_count)
 from servicelens.plans.checks import standardize_header_expr
-from servicelens.plans.quality import malformed_uri
+from servicelens.plans.quality import malformed_uri_sql
 
 
 def one_column(spark, values, expr, dtype="string"):
+    """Apply ``expr`` (which takes a column name) to one column of values."""
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
-    return [r[0] for r in df.select(expr(F.col("v"))).collect()]
+    return [r[0] for r in df.select(expr("v")).collect()]
 
 
 def test_percent_always_divides_by_100(spark):
@@ -65,5 +66,5 @@ def test_match_key_and_whitespace(spark):
 def test_malformed_uris(spark):
     values = ["https://a.example", "www.a.example", "https://a.example/b c",
               "http://http://a.example", "http://a.example/https://b", "", None, "https://é.example"]
-    assert one_column(spark, values, lambda c: malformed_uri(F.coalesce(c, F.lit("")))) == [
+    assert one_column(spark, values, lambda c: F.expr(malformed_uri_sql(f"coalesce({c}, '')"))) == [
         False, True, True, True, False, True, True, True]
