@@ -48,13 +48,18 @@ SNAPSHOT_TABLES = (
 
 def core_tables(inputs: Inputs, folder: str) -> dict:
     """Write ``si_all``, ``ss_all``, ``si`` and ``ss`` under ``folder`` and
-    return the written copies."""
-    si_all = save_table(harmonize.merge_services(
+    return the written copies (the two harmonised tables are written side
+    by side, then the in-scope tables from them)."""
+    from concurrent.futures import ThreadPoolExecutor
+    si_all_plan = harmonize.merge_services(
         inputs["services"], inputs["services_legacy"], inputs["service_programs"],
-        inputs["org_aliases"], inputs["org_profiles"]), "si_all", folder)
-    ss_all = save_table(harmonize.merge_standards(
+        inputs["org_aliases"], inputs["org_profiles"])
+    ss_all_plan = harmonize.merge_standards(
         inputs["standards"], inputs["standards_legacy"], inputs["org_aliases"],
-        inputs["org_profiles"]), "ss_all", folder)
+        inputs["org_profiles"])
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        si_all, ss_all = pool.map(lambda item: save_table(item[1], item[0], folder),
+                                  [("si_all", si_all_plan), ("ss_all", ss_all_plan)])
     si = save_table(harmonize.scope_services(si_all), "si", folder)
     ss = save_table(harmonize.scope_standards(ss_all, si), "ss", folder)
     return {"si_all": si_all, "ss_all": ss_all, "si": si, "ss": ss}
@@ -93,12 +98,12 @@ def table_plans(inputs: Inputs, core: dict, as_of: _dt.date, years: Sequence[str
         if name in builders:
             out[name] = builders[name]()
     if "si_qa_report" in names or "ss_qa_report" in names:
-        # The reports read the flag tables, so those are written once first.
-        si_qa = save_table(out["si_qa"] if "si_qa" in out else builders["si_qa"](), "si_qa", folder)
-        ss_qa = save_table(out["ss_qa"] if "ss_qa" in out else builders["ss_qa"](), "ss_qa", folder)
-        out.update(si_qa=si_qa, ss_qa=ss_qa)
-        out["si_qa_report"] = quality.service_issue_report(si_qa, years)
-        out["ss_qa_report"] = quality.standard_issue_report(ss_qa, years)
+        # The reports read the flag tables once those are written (see
+        # ``write_and_publish``), so they are built from the written copies.
+        for flags in ("si_qa", "ss_qa"):
+            out.setdefault(flags, builders[flags]())
+        out["si_qa_report"] = lambda written: quality.service_issue_report(written["si_qa"], years)
+        out["ss_qa_report"] = lambda written: quality.standard_issue_report(written["ss_qa"], years)
     return {name: out[name] for name in names}
 
 
@@ -108,25 +113,34 @@ FEEDING_TABLES = ("si_qa", "ss_qa")
 
 def write_and_publish(spark: SparkSession, tables: dict, folder: str, publish_root: str,
                       run_time: _dt.datetime, snapshot: str | None = None,
-                      parallel_jobs: int = 4) -> DataFrame:
+                      parallel_jobs: int = 8) -> DataFrame:
     """Publish every table (replacing the previous run's files), and write
     the manifest last. Returns the manifest (table_name, rows).
 
     Tables are independent, so up to ``parallel_jobs`` are published at once
-    from driver threads; Spark schedules their jobs side by side. Row counts
-    are observed while publishing, not counted by another pass.
+    from driver threads; Spark schedules their jobs side by side. A table
+    given as a function is built, in a second round, from the written copies
+    of the tables it reads (the issue reports read the flag tables). Row
+    counts are observed while publishing, not counted by another pass.
     """
     from concurrent.futures import ThreadPoolExecutor
     footer = footer_text(run_time, snapshot)
+    written: dict = {}
 
-    def publish(name: str) -> tuple:
-        rows = publish_table(tables[name], publish_path(publish_root, name, snapshot), footer,
+    def publish(name: str, df: DataFrame) -> tuple:
+        if name in FEEDING_TABLES:
+            df = written[name] = save_table(df, name, folder)
+        rows = publish_table(df, publish_path(publish_root, name, snapshot), footer,
                              PUBLISH_ORDERS.get(name, ()))
         return name, rows
 
+    first = {n: df for n, df in tables.items() if not callable(df)}
+    later = {n: build for n, build in tables.items() if callable(build)}
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        counts = list(pool.map(publish, list(tables)))
-    manifest = spark.createDataFrame(counts, "table_name string, rows bigint") \
+        counts = dict(pool.map(lambda item: publish(*item), list(first.items())))
+        counts.update(pool.map(lambda item: publish(item[0], item[1](written)), list(later.items())))
+    manifest = spark.createDataFrame([(n, counts[n]) for n in tables],
+                                     "table_name string, rows bigint") \
         .withColumn("published_at", F.lit(footer))
     return save_table(manifest, "_manifest", folder).select("table_name", "rows")
 
