@@ -55,13 +55,17 @@ def in_scope(inputs: Inputs, written: bool = False) -> tuple[DataFrame, DataFram
 
 
 def work_table(inputs: Inputs, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` under the shared work folder of this input set (replacing
-    the previous copy) and return the written table.
-
-    Reading the written copy cuts the plan's lineage: a job that reads the
-    table several times scans stored columns instead of recomputing it, and
-    a lost executor recomputes from the stored files only.
+    """Materialise ``df`` once for a job that reads it several times.
+
+    With a checkpoint folder configured (``spark.checkpoint.dir``, a shared
+    folder on a cluster) this is a reliable ``checkpoint``: Spark writes the
+    rows there under a folder of its own, so concurrent jobs never share
+    files, and the plan's lineage is cut, so a lost executor recomputes from
+    the stored rows only. Without one, the table is written under the
+    shared folder, keyed by the input set.
     """
+    if inputs.spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
     import hashlib
     tag = hashlib.sha1(f"{inputs.root}|{inputs.label}".encode()).hexdigest()[:12]
     folder = f"{shared_folder(inputs.spark)}/servicelens/work/{tag}"
@@ -588,7 +592,7 @@ def _run_time() -> _dt.datetime:
 def full_refresh(spark: SparkSession, root: str, as_of: _dt.date | None = None,
                  years=DEFAULT_REPORT_YEARS, run_time: _dt.datetime | None = None) -> DataFrame:
     """The scheduled run: every table written, published and counted."""
-    base = f"{shared_folder(spark)}/servicelens"
+    base = f"{shared_folder(spark)}/servicelens/refresh"
     return refresh.full_refresh(Inputs(spark, root), f"{base}/tables", f"{base}/published",
                                 as_of or _dt.date.today(), years, run_time or _run_time())
 
@@ -598,25 +602,27 @@ def snapshot_replay(spark: SparkSession, root: str, snapshot_date: str | None =
     """Every table rebuilt from a dated snapshot and published under its date."""
     inputs = Inputs(spark, root)
     snapshot_date = snapshot_date or latest_snapshot_date(inputs)
-    base = f"{shared_folder(spark)}/servicelens"
+    base = f"{shared_folder(spark)}/servicelens/refresh"
     return refresh.snapshot_replay(inputs, snapshot_date, f"{base}/tables",
                                    f"{base}/published", run_time or _run_time())
 
 
 def publish_tables(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,
-                   snapshot: str | None = None) -> DataFrame:
+                   snapshot: str | None = None, folder: str | None = None) -> DataFrame:
     """Publish the in-scope service and standard tables and the department
-    list as stamped semicolon-separated files."""
+    list as stamped semicolon-separated files (under ``folder``, by default
+    the shared folder's ``published``)."""
     inputs = Inputs(spark, root)
     si, ss = in_scope(inputs)
     tables = {"si": si, "ss": ss, "dept": dimensions.department_names(inputs["org_profiles"])}
-    return _publish(spark, tables, f"{shared_folder(spark)}/servicelens/published",
-                    run_time or _run_time(), snapshot)
+    folder = folder or f"{shared_folder(spark)}/servicelens/published"
+    return _publish(spark, tables, folder, run_time or _run_time(), snapshot)
 
 
 def published_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Publish the in-scope services, read the file back, drop its footer and
     recover its timestamp and snapshot date."""
-    publish_tables(spark, root)
     from .sources.published import publish_path
-    return read_published(spark, publish_path(f"{shared_folder(spark)}/servicelens/published", "si"))
+    folder = f"{shared_folder(spark)}/servicelens/round_trip"
+    publish_tables(spark, root, folder=folder)
+    return read_published(spark, publish_path(folder, "si"))
