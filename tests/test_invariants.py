@@ -83,3 +83,20 @@ def test_merge_conserves_resolved_rows(spark, sf0001):
     recon = {r.source: r for r in jobs.merge_row_reconciliation(spark, sf0001).collect()}
     si_all = jobs.harmonised_services(jobs.Inputs(spark, sf0001))
     assert recon["services"].merged_rows + recon["services_legacy"].merged_rows == si_all.count()
+
+
+def test_approximate_service_counts_are_close(spark, data_root):
+    from pyspark.sql import functions as F
+    root = str(data_root / "sf0.1")
+    approx = jobs.approx_service_counts(spark, root)
+    si, _ = jobs.in_scope(jobs.Inputs(spark, root))
+    exact = (si.where("fiscal_yr IS NOT NULL AND org_id IS NOT NULL").groupBy("fiscal_yr", "org_id")
+             .agg(F.expr("count(DISTINCT service_id) AS exact"), F.expr("count(1) AS n")))
+    rows = approx.join(exact, ["fiscal_yr", "org_id"], "full").collect()
+    assert rows
+    for r in rows:
+        assert r.rows == r.n
+        if r.exact <= 100:
+            assert r.approx_services == r.exact
+        else:
+            assert abs(r.approx_services - r.exact) <= 0.05 * r.exact
