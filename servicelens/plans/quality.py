@@ -340,10 +340,12 @@ def flat_volume_series(si_all: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- flag tables
 
+# Volume columns published zero-filled in ``si_qa``.
 SI_VOLUME_COLUMNS = (
     "num_phone_enquiries", "num_website_visits", "num_applications_by_phone",
-    "num_applications_online", "num_applications_by_mail", "num_applications_by_email",
-    "num_applications_by_fax", "num_applications_by_other", "num_applications_total",
+    "num_applications_online", "num_applications_in_person", "num_applications_by_mail",
+    "num_applications_by_email", "num_applications_by_fax", "num_applications_by_other",
+    "num_applications_total",
 )
 
 
@@ -354,8 +356,7 @@ def service_quality_flags(si_all: DataFrame, ss_all: DataFrame, registry: DataFr
     Key-level results are joined on their keys (each one row per key), so
     repeated rows stay repeated and no row is multiplied. With ``full`` the
     result carries every harmonised column, volumes zero-filled as the
-    published table does (in-person applications keep their text, as the
-    published table always has), plus the evidence used by the reports.
+    published table has them, plus the evidence used by the reports.
     """
     tests = volume_series_tests(si_all)
     variation = tests.where("_extreme OR _flat")
