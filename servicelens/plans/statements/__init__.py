@@ -15,8 +15,20 @@ _PREFIX = _HERE.parent / "harmonized_tables.sql"
 
 
 def statement(name: str) -> str:
-    """Complete SQL statement of job ``name``."""
+    """Complete SQL statement of job ``name``.
+
+    A ``/*job*/`` marker inside a statement stands for the complete
+    statement of that job, so a statement can build on others.
+    """
+    import re
     body = (_HERE / f"{name}.sql").read_text()
+    if body.startswith("-- "):
+        body = body.split("\n", 1)[1]
+    markers = set(re.findall(r"/\*([a-z_]+)\*/", body))
+    if markers:
+        for marker in markers:
+            body = body.replace(f"/*{marker}*/", statement(marker))
+        return body
     return _PREFIX.read_text() + body
 
 
