@@ -100,3 +100,16 @@ def test_approximate_service_counts_are_close(spark, data_root):
             assert r.approx_services == r.exact
         else:
             assert abs(r.approx_services - r.exact) <= 0.05 * r.exact
+
+
+def test_contract_check_modes(spark):
+    from servicelens.plans import checks
+    profile = spark.createDataFrame(
+        [("si.csv", "a", "int"), ("si.csv", "b", "string"), ("si.csv", "c", "float"),
+         ("other.csv", "z", "int")], "file_name string, fields string, datatype string")
+    contract = checks.contract_rows(spark, {"si.csv": (("a", "int"), ("b", "int"), "d")})
+    subset = sorted(tuple(r) for r in checks.contract_check(profile, contract, "subset").collect())
+    assert subset == [("si.csv", "b", "retyped", "int", "string"),
+                      ("si.csv", "d", "missing", None, None)]
+    exact = sorted(tuple(r) for r in checks.contract_check(profile, contract, "exact").collect())
+    assert exact == sorted(subset + [("si.csv", "c", "extra", None, "float")])
