@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import decontamination, mixing, near_duplicates, quality, sharding
+from . import (decontamination, fuzzy_lines, mixing, near_duplicates, quality, sharding, tokens,
+               toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,11 +18,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document, and whether it exceeds a context of 4096."""
+    return tokens.token_counts(table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the target mix takes of each document."""
     return mixing.mixture(table(spark, folder, "documents")).drop("source")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, learned from the labelled ones."""
+    return toxicity.toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the quality rules for each document."""
     return quality.quality_report(table(spark, folder, "documents"))
@@ -32,6 +43,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), size=4)
 
 
+def similar_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that nearly repeat an earlier line."""
+    return fuzzy_lines.repeated_lines(table(spark, folder, "documents"))
+
+
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot along the Hilbert curve."""
     return sharding.along_curve(table(spark, folder, "documents"), shards=16).selectExpr(

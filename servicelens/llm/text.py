@@ -23,6 +23,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(0x80, 0x100)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -84,11 +86,17 @@ def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
     return mix((prefix[end] - prefix[start]) * powers(len(prefix), _INVERSE)[start] + (end - start).astype(np.uint64))
 
 
-def words(part: Slice, lower: bool = False) -> Spans:
-    """The words of a slice in text order; ``lower`` folds the letters A to Z."""
+def lowered(part: Slice) -> Slice:
+    """The same slice with the letters A to Z in lower case."""
+    return Slice(part.first, part.last, _LOWER[part.data], part.bounds)
+
+
+def words(part: Slice, lower: bool = False, kind: np.ndarray = _IS_WORD) -> Spans:
+    """The words of a slice in text order; ``lower`` folds the letters A to Z.
+    ``kind`` marks the bytes that words consist of, by default all but white space."""
     data = _LOWER[part.data] if lower else part.data
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = kind[data]
     here, edge = inside[1:-1], np.zeros(len(data) + 1, dtype=bool)
     edge[part.bounds] = True
     start = np.flatnonzero(here & (~inside[:-2] | edge[:-1]))
