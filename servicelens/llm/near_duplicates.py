@@ -1,10 +1,11 @@
 """Near-duplicate documents by MinHash bands and odd sketches.
 
-Each document's set of word shingles is sampled by MinHash. Bands of the
-samples propose links; odd sketches (the samples folded into parity bitmaps,
-whose XOR counts the samples that differ) discard proposals that cannot be
-similar enough; the rest are confirmed on the full shingle sets. Documents
-with equal sets are one node throughout.
+Each document's set of word shingles is sampled by MinHash. Bands of samples
+propose links. A second, larger MinHash sample (the smallest hash in each of
+many ranges) is folded into a parity bitmap, the odd sketch: the XOR of two
+sketches counts the samples that differ, which is precise for similar sets.
+Proposals whose sketches differ too much are discarded, the rest are confirmed
+on the full shingle sets. Documents with equal sets are one node throughout.
 """
 
 from __future__ import annotations
@@ -24,17 +25,19 @@ from .text import mix, shingle_sets, slices
 # three of a million cases.
 BANDS = 24
 ROWS = 4
-SKETCH_BITS = 256
-# Share by which the sketch's estimate may fall short of the threshold before
-# a proposal is discarded; about five standard deviations of the estimate.
-SKETCH_SLACK = 0.35
+# Ranges of the hashes that give one sample each to the odd sketch, and its size.
+RANGES = 512
+SKETCH_BITS = 1024
+# Standard deviations of the sketch's estimate by which a proposal may miss
+# the threshold before it is discarded.
+SURE = 4.0
 # Hashes handled at once for one document, which bounds memory for long texts.
 _STEP = 4096
 # Members of a bucket that are compared with one another in one task.
 BLOCK = 256
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-_SIGNED = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch binary"
+_SIGNED = "doc_id long, n_shingles long, set_key binary, bands array<long>, n_samples int, sketch binary"
 
 
 def _samples(hashes: np.ndarray) -> np.ndarray:
@@ -46,18 +49,27 @@ def _samples(hashes: np.ndarray) -> np.ndarray:
     return best
 
 
-def odd_sketches(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmaps of rows of MinHash samples, as packed bytes."""
-    numbered = mix(samples + np.arange(samples.shape[1], dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-    cell = numbered.astype(np.int64) + SKETCH_BITS * np.arange(len(samples))[:, None]
-    parity = np.bincount(cell.ravel(), minlength=SKETCH_BITS * len(samples)) & 1
-    return np.packbits(parity.astype(np.uint8).reshape(len(samples), SKETCH_BITS), axis=1)
+def odd_sketches(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Parity bitmaps, as packed bytes, of sorted sets of hashes, and how many
+    samples each holds."""
+    n = len(bounds) - 1
+    doc = np.repeat(np.arange(n), np.diff(bounds))
+    span = doc * RANGES + (hashes // np.uint64((1 << 64) // RANGES)).astype(np.int64)
+    lowest = np.diff(span, prepend=-1) != 0
+    cell = doc[lowest] * SKETCH_BITS + (mix(hashes[lowest]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    parity = np.bincount(cell, minlength=SKETCH_BITS * n) & 1
+    return (np.packbits(parity.astype(np.uint8).reshape(n, SKETCH_BITS), axis=1),
+            np.bincount(doc[lowest], minlength=n))
 
 
-def most_different_bits(threshold: float) -> int:
-    """XOR bits that sketches may have at most for a proposal to go on."""
-    differ = 2 * len(_SEEDS) * (1 - max(0.0, threshold - SKETCH_SLACK))
-    return int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differ))
+def close(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, samples: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether pairs of sketches can belong to sets of at least ``threshold``
+    similarity. ``sizes`` and ``samples`` are sums over the two sets."""
+    filled = RANGES * (1 - np.exp(-sizes / (1 + threshold) / RANGES))
+    differ = samples - 2 * threshold * filled
+    expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** np.maximum(differ, 0))
+    spread = np.sqrt(4 * filled * threshold * (1 - threshold) + 2 * np.maximum(differ, 0) ** 2 / SKETCH_BITS)
+    return np.bitwise_count(x ^ y).sum(axis=-1) <= expected + SURE * spread + 1
 
 
 def signatures(docs: DataFrame, size: int) -> DataFrame:
@@ -76,23 +88,37 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 key = np.zeros((n, BANDS), dtype=np.uint64)
                 for k in range(ROWS):
                     key = mix(key + samples[:, k::ROWS] + np.arange(BANDS, dtype=np.uint64))
+                sketches, held = odd_sketches(hashes, bounds)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.first, n),
                     pa.array(np.diff(bounds).astype(np.int64)),
                     pa.array([x.tobytes() for x in digest], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * n + 1, BANDS), pa.int32()),
                                              pa.array(key.ravel().view(np.int64))),
-                    pa.array([x.tobytes() for x in odd_sketches(samples)], pa.binary())],
-                    names=["doc_id", "n_shingles", "set_key", "bands", "sketch"])
+                    pa.array(held.astype(np.int32)),
+                    pa.array([x.tobytes() for x in sketches], pa.binary())],
+                    names=["doc_id", "n_shingles", "set_key", "bands", "n_samples", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(signed, _SIGNED)
 
 
-def _close_bits(threshold: float) -> str:
-    """SQL: whether the sketches ``sa`` and ``sb`` are close enough."""
-    words = [f"bit_count(CAST(conv(hex(substr(sa, {k}, 4)), 16, 10) AS bigint) ^ "
-             f"CAST(conv(hex(substr(sb, {k}, 4)), 16, 10) AS bigint))" for k in range(1, SKETCH_BITS // 8, 4)]
-    return f"{' + '.join(words)} <= {most_different_bits(threshold)}"
+def _bits(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), SKETCH_BITS // 8)
+
+
+def _with_close_sketches(pairs: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``a``, ``b``) that their sketches leave possible."""
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, samples = (batch.column(c).to_numpy() for c in (2, 3))
+            keep = close(_bits(batch.column(4)), _bits(batch.column(5)), sizes, samples, threshold)
+            yield batch.select([0, 1]).filter(pa.array(keep))
+
+    facts = "id AS {0}, n_shingles AS n{0}, n_samples AS m{0}, sketch AS s{0}"
+    return (pairs.join(nodes.selectExpr(*facts.format("a").split(", ")), "a")
+            .join(nodes.selectExpr(*facts.format("b").split(", ")), "b")
+            .selectExpr("a", "b", "na + nb AS n", "ma + mb AS m", "sa", "sb")
+            .mapInArrow(chosen, "a long, b long"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -136,28 +162,27 @@ def _within_buckets(members: DataFrame, threshold: float) -> DataFrame:
     sizes = (members.groupBy("bucket")
              .agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo <> hi").selectExpr("bucket", f"CAST(ceil(n / {BLOCK}) AS int) AS blocks"))
+    facts = ("bucket", "id", "component", "n_shingles", "n_samples", "sketch", "mine")
     dealt = (members.join(sizes, "bucket")
              .selectExpr("*", "CAST(pmod(xxhash64(id), blocks) AS int) AS mine")
-             .selectExpr("bucket", "id", "component", "sketch", "mine",
-                         "explode(sequence(0, blocks - 1)) AS other")
-             .selectExpr("bucket", "id", "component", "sketch", "mine",
-                         "least(mine, other) AS i", "greatest(mine, other) AS j"))
-    most = most_different_bits(threshold)
+             .selectExpr(*facts, "explode(sequence(0, blocks - 1)) AS other")
+             .selectExpr(*facts, "least(mine, other) AS i", "greatest(mine, other) AS j"))
 
-    def close(group: pa.Table) -> pa.Table:
+    def compared(group: pa.Table) -> pa.Table:
         i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
-        ids, comp, mine = (group.column(c).to_numpy() for c in ("id", "component", "mine"))
-        bits = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+        ids, comp, mine, size, held = (
+            group.column(c).to_numpy() for c in ("id", "component", "mine", "n_shingles", "n_samples"))
+        bits = _bits(group.column("sketch"))
         left, right = np.flatnonzero(mine == i), np.flatnonzero(mine == j)
         found = [np.empty((2, 0), dtype=np.int64)]
         for k in left:
-            near = right[np.bitwise_count(bits[right] ^ bits[k]).sum(axis=1) <= most]
-            near = near[comp[near] > comp[k]] if i == j else near[comp[near] != comp[k]]
+            near = right[comp[right] > comp[k]] if i == j else right[comp[right] != comp[k]]
+            near = near[close(bits[near], bits[k], size[near] + size[k], held[near] + held[k], threshold)]
             found.append(np.stack([np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b})
 
-    return dealt.groupBy("bucket", "i", "j").applyInArrow(close, "a long, b long").distinct()
+    return dealt.groupBy("bucket", "i", "j").applyInArrow(compared, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -177,24 +202,20 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     threshold = percent / 100
     signed = written(signatures(docs, size))
     nodes = written(signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
-                    .agg(F.min(F.struct("doc_id", "bands", "sketch")).alias("x"))
-                    .selectExpr("set_key", "x.doc_id AS id", "x.bands AS bands", "x.sketch AS sketch"))
+                    .agg(F.min(F.struct("doc_id", "bands", "n_shingles", "n_samples", "sketch")).alias("x"))
+                    .selectExpr("set_key", "x.doc_id AS id", "x.* except (doc_id)"))
     banded = nodes.selectExpr("id", "explode(bands) AS bucket")
     shared = banded.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = written(banded.join(shared, "bucket").select("bucket", "id", "a"))
-    sketches = nodes.select("id", "sketch")
-    stars = (members.where("id <> a").selectExpr("a", "id AS b").distinct()
-             .join(sketches.selectExpr("id AS a", "sketch AS sa"), "a")
-             .join(sketches.selectExpr("id AS b", "sketch AS sb"), "b")
-             .where(_close_bits(threshold)).select("a", "b"))
-    links = written(confirmed(written(stars), docs, size, percent))
+    sketches = nodes.select("id", "n_shingles", "n_samples", "sketch")
+    stars = written(members.where("id <> a").selectExpr("a", "id AS b").distinct())
+    links = written(confirmed(written(_with_close_sketches(stars, sketches, threshold)), docs, size, percent))
     joined = components(links)
     placed = (members.select("bucket", "id").join(joined, "id", "left")
               .selectExpr("bucket", "id", "coalesce(component, id) AS component"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
     open_buckets = written(placed.join(apart, "bucket", "left_semi").join(sketches, "id"))
-    more = written(_within_buckets(open_buckets, threshold).join(
-        stars_seen(members), ["a", "b"], "left_anti"))
+    more = written(_within_buckets(open_buckets, threshold).join(stars, ["a", "b"], "left_anti"))
     if not more.isEmpty():
         joined = components(links.union(confirmed(more, docs, size, percent)))
     found = nodes.join(joined, "id", "left").selectExpr("set_key", "coalesce(component, id) AS component")
@@ -204,11 +225,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             .selectExpr("*", "doc_id <=> component_id AS kept"))
 
 
-def stars_seen(members: DataFrame) -> DataFrame:
-    """Pairs that were already compared with their bucket's smallest member."""
-    return members.where("id <> a").selectExpr("a", "id AS b").distinct()
-
-
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without all but one document of each group of
     similar ones. Rows with equal ids are one document and stay or go
