@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import (decontamination, fuzzy_lines, mixing, near_duplicates, quality, sharding, tokens,
-               toxicity)
+from . import (decontamination, fuzzy_lines, mixing, near_duplicates, quality, repeats, sharding,
+               tokens, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,6 +48,12 @@ def similar_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return fuzzy_lines.repeated_lines(table(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of earlier documents."""
+    return repeats.without_repeats(table(spark, folder, "documents")).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "sha2(kept, 256) AS kept_sha256")
+
+
 def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot along the Hilbert curve."""
     return sharding.along_curve(table(spark, folder, "documents"), shards=16).selectExpr(
