@@ -42,9 +42,13 @@ def to_whole_sql(x: str) -> str:
     """Whole part of a numeric text as bigint; null when it does not parse.
 
     Parsing goes through decimal so that ``'123.0'`` reads as 123 while
-    ``'NaN'`` or ``'12d'`` (which a double cast would accept) stay null.
+    ``'NaN'`` or ``'12d'`` (which a double cast would accept) stay null. A
+    number beyond the range of bigint reads as the nearest bigint, so that a
+    mistyped huge volume shows up as huge instead of as missing.
     """
-    return f"try_cast({number_sql(x)} AS bigint)"
+    number = f"least(greatest({number_sql(x)}, -9223372036854775808BD), 9223372036854775807BD)"
+    return (f"(CASE WHEN {number_sql(x)} IS NOT NULL THEN CAST({number} AS bigint) "
+            f"WHEN {x} RLIKE '^ *[+]?[0-9]{{33,}}([.][0-9]*)? *$' THEN 9223372036854775807L END)")
 
 
 def to_count_sql(x: str) -> str:

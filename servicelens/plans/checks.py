@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.fiscal import clean_fiscal_year_sql, end_year_sql
-from ..functions.values import (canonical_list_sql, match_key_sql, percent_to_fraction_sql, q,
+from ..functions.values import (canonical_list_sql, is_number_sql, match_key_sql, percent_to_fraction_sql, q,
                                 to_double_sql)
 
 # Header aliases applied after lower-casing and trimming.
@@ -99,19 +99,20 @@ def standardize_header_expr(c) -> Column:
     return F.expr(standardize_header_sql(q(c)))
 
 
-def header_standardization(spark: SparkSession, tables: dict) -> DataFrame:
+def header_standardization(spark: SparkSession, headers: dict) -> DataFrame:
     """One row per table and raw header with its standard name and whether
-    two headers of the table collide. ``tables`` maps names to DataFrames;
-    only their schemas are read."""
-    rows = [(name, col) for name, df in tables.items() for col in df.columns]
-    headers = spark.createDataFrame(rows, "table_name string, raw string")
-    return headers.selectExpr("table_name", "raw", f"{standardize_header_sql('raw')} AS standardized") \
+    two headers of the table collide. ``headers`` maps table names to the
+    headers as the files spell them."""
+    rows = [(name, col) for name, columns in headers.items() for col in columns]
+    found = spark.createDataFrame(rows, "table_name string, raw string")
+    return found.selectExpr("table_name", "raw", f"{standardize_header_sql('raw')} AS standardized") \
         .selectExpr("*", "count(1) OVER (PARTITION BY table_name, standardized) > 1 AS collision")
 
 
 def target_met_consistency(ss_all: DataFrame) -> DataFrame:
     """Standards whose performance or met flag disagrees with the
-    publisher's rule applied to their volumes and target."""
+    publisher's rule applied to their volumes and target. Performances are
+    compared where both are known; a missing one shows in the met flag."""
     met, total = to_double_sql("volume_meeting_target"), to_double_sql("total_volume")
     rows = ss_all.selectExpr(
         "fiscal_yr", "org_id", "service_id", "service_standard_id", "performance",
@@ -122,8 +123,7 @@ def target_met_consistency(ss_all: DataFrame) -> DataFrame:
         "expected_performance", "target_met",
         "CASE WHEN target IS NULL OR target = 0 OR expected_performance IS NULL THEN 'NA' "
         "WHEN expected_performance >= target THEN 'Y' ELSE 'N' END AS expected_target_met")
-    differs = (f"coalesce(abs(performance - expected_performance) > {PERFORMANCE_TOLERANCE}, "
-               "(performance IS NULL) <> (expected_performance IS NULL)) "
+    differs = (f"coalesce(abs(performance - expected_performance) > {PERFORMANCE_TOLERANCE}, false) "
                "OR NOT (target_met <=> expected_target_met) OR target_met IS NULL")
     return rows.where(differs)
 
@@ -178,12 +178,12 @@ def org_match_candidates(inputs) -> DataFrame:
 
 def merge_row_reconciliation(inputs, si_tagged: DataFrame, ss_tagged: DataFrame) -> DataFrame:
     """Per source table, rows read against rows it contributed to the merge."""
-    sources = ("services", "services_legacy", "standards", "standards_legacy")
     read = None
-    for name in sources:
-        part = inputs[name].selectExpr(f"'{name}' AS source")
+    for name in ("services", "services_legacy", "standards", "standards_legacy"):
+        # Without grouping, an empty source still gives its row.
+        part = inputs[name].agg(F.expr("count(1) AS source_rows")).selectExpr(
+            f"'{name}' AS source", "source_rows")
         read = part if read is None else read.unionByName(part)
-    read = read.groupBy("source").agg(F.expr("count(1) AS source_rows"))
     merged = (si_tagged.selectExpr("_source AS source")
               .unionByName(ss_tagged.selectExpr("_source AS source"))
               .groupBy("source").agg(F.expr("count(1) AS merged_rows")))
@@ -196,13 +196,11 @@ def repeated_service_keys(si_all: DataFrame, ss_all: DataFrame) -> DataFrame:
     """Service and standard keys occurring twice or more, and whether those
     rows are identical in every column."""
     def repeated(df: DataFrame, key: str, source: str) -> DataFrame:
-        counts = (df.where(f"{key} IS NOT NULL").groupBy(key)
-                  .agg(F.expr("count(1) AS rows")).where("rows >= 2"))
-        rows = df.join(counts.select(key), key, "left_semi")
-        whole = ", ".join(q(c) for c in df.columns)
-        distinct = rows.groupBy(key).agg(F.expr(f"count(DISTINCT struct({whole})) AS _versions"))
-        return counts.join(distinct, key).selectExpr(
-            f"'{source}' AS source", f"{key} AS key", "rows", "(_versions = 1) AS identical")
+        whole = "struct(" + ", ".join(q(c) for c in df.columns) + ")"
+        return (df.where(f"{key} IS NOT NULL").groupBy(key)
+                .agg(F.expr("count(1) AS rows"), F.expr(f"min({whole}) <=> max({whole}) AS identical"))
+                .where("rows >= 2")
+                .selectExpr(f"'{source}' AS source", f"{key} AS key", "rows", "identical"))
     return repeated(si_all, "fy_org_id_service_id", "si").unionByName(
         repeated(ss_all, "fy_org_id_service_id_std_id", "ss"))
 
@@ -233,7 +231,7 @@ def type_profile(tables: dict) -> DataFrame:
         for i, c in enumerate(df.columns):
             v = f"CAST({q(c)} AS string)"
             aggs += [f"bool_and({v} IS NULL OR {v} RLIKE '{_INT_PATTERN}') AS i{i}",
-                     f"bool_and({v} IS NULL OR try_cast({v} AS double) IS NOT NULL) AS f{i}",
+                     f"bool_and({v} IS NULL OR {is_number_sql(v)}) AS f{i}",
                      f"bool_and({v} IS NULL OR {v} IN ('True', 'False')) AS b{i}",
                      f"count({v}) AS n{i}"]
         one = df.agg(*[F.expr(a) for a in aggs])

@@ -89,16 +89,12 @@ def inventory_rows(program_inventory: DataFrame, org_aliases: DataFrame) -> Data
 
 def program_directory(program_inventory: DataFrame, org_aliases: DataFrame) -> DataFrame:
     """``program_list``: per (org_id, program_id) the latest valid fiscal
-    year and the English and French names on that year's rows."""
+    year and the English and French names on that year's rows, the smallest
+    where they differ. Repeated inventory rows are reduced before the shuffle."""
     rows = inventory_rows(program_inventory, org_aliases)
-    keys = ["fiscal_yr", "org_id", "program_id"]
-    en = rows.where(F.col("lang") == "en").select(*keys, F.col("program_name").alias("program_en"))
-    fr = rows.where(F.col("lang") == "fr").select(*keys, F.col("program_name").alias("program_fr"))
-    both = en.join(fr, keys, "full")
-    w = Window.partitionBy("org_id", "program_id").orderBy(
-        F.col("fiscal_yr").desc(), F.col("program_en").asc_nulls_last(),
-        F.col("program_fr").asc_nulls_last())
-    return (both.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
-            .select("org_id", "program_id", F.col("fiscal_yr").alias("latest_valid_fy"),
-                    "program_en", "program_fr"))
+    years = rows.where("lang IS NOT NULL").groupBy("org_id", "program_id", "fiscal_yr").agg(
+        F.expr("min(CASE WHEN lang = 'en' THEN program_name END) AS program_en"),
+        F.expr("min(CASE WHEN lang = 'fr' THEN program_name END) AS program_fr"))
+    latest = "max_by(struct(fiscal_yr, program_en, program_fr), coalesce(fiscal_yr, '')) AS _last"
+    return years.groupBy("org_id", "program_id").agg(F.expr(latest)).selectExpr(
+        "org_id", "program_id", "_last.fiscal_yr AS latest_valid_fy", "_last.program_en", "_last.program_fr")

@@ -202,67 +202,82 @@ def expired_programs(si_all: DataFrame, programs: DataFrame) -> DataFrame:
         "program_id_latest_valid_fy"))
 
 
-def volume_series_tests(si_all: DataFrame, k: int = EXTREME_DEVIATIONS,
-                        min_years: int = MIN_SERIES_YEARS) -> DataFrame:
-    """Per (org_id, service_id) with enough history: the latest year and
-    whether its volume is extreme or flat against the earlier years.
-
-    The latest year is fixed over all rows first; then rows with a volume
-    <= 0 drop. With count n, sum S and sum of squares Q of the earlier rows,
-    ``|x - mean| > k * s`` is tested without division or square roots as
-    ``(n x - S)^2 (n - 1) > k^2 n (n Q - S^2)``, exact in integers, so a
-    value exactly k deviations away is not extreme and zero deviation
-    needs no special case (doubles decide only where the exact products
-    overflow 38 digits). Everything is a grouped aggregate (map-side
-    combined) joined back on the service, never a window over a hot key.
+def _variation_sql(x: str) -> str:
+    """'extreme', 'flat' or null for the volume ``x`` against the ``_n``
+    earlier ones, whose differences from ``_base`` have the sum ``_sum`` and
+    the sum of squares ``_squares``.
+
+    ``|x - mean| > k * s`` is the same as ``a^2 (n - 1) > k^2 n v`` with
+    ``a = |n x - sum|`` and ``v = n squares - sum^2``. Both sides are divided
+    by a and by k^2 n and compared as whole quotients, then by remainders, so
+    no product outgrows 38 digits and the test is exact. Only v itself can be
+    too large. Twenty deviations then exceed any distance between volumes (up
+    to 22 earlier rows), so nothing is extreme.
+    """
+    big = "CAST({} AS decimal(38,0))".format
+    a = big(f"abs(_n * ({big(x)} - _base) - _sum)")
+    v = "_spread"
+    left, unit = big(f"{a} * (_n - 1)"), big(f"{EXTREME_DEVIATIONS ** 2} * _n")
+    whole = lambda p, r: f"try_divide({big(f'{p} - {p} % {r}')}, {r})"
+    over = (f"CASE WHEN {whole(left, unit)} = {whole(v, a)} THEN "
+            f"({left} % {unit}) * {a} > ({v} % {a}) * {unit} ELSE {whole(left, unit)} > {whole(v, a)} END")
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN {a} = 0 THEN CASE WHEN {v} = 0 THEN 'flat' END "
+            f"WHEN {v} = 0 OR {over} THEN 'extreme' END")
+
+
+def volume_variation(si_all: DataFrame, min_years: int = MIN_SERIES_YEARS) -> DataFrame:
+    """Latest-year volumes that are extreme or flat against earlier years.
+
+    One row per latest row tested positive: the service's key, ``fiscal_yr``,
+    ``volume``, ``variation`` ('extreme' or 'flat') and ``history``, the
+    ``(FY: volume)`` list over every row of the service, sorted as text. The
+    latest year is fixed over all rows first; then rows with a volume <= 0
+    drop, and services with fewer than ``min_years`` years left are ignored.
+
+    The reports are read twice. The first pass finds each year's smallest and
+    largest volume, which rules out nearly all services: k deviations are at
+    least k / sqrt(2 (n - 1)) times the range of the n earlier volumes. The
+    second pass gathers sums and history of the services that are left.
     """
     rows = si_all.where(_not_null(*SERIES_KEY)).selectExpr(
         *SERIES_KEY, "fiscal_yr", f"{_volume('num_applications_total')} AS _v")
-    latest = rows.groupBy(*SERIES_KEY).agg(A("max(fiscal_yr)", "_latest"))
-    kept = rows.join(latest, SERIES_KEY).where("_v > 0")
-    earlier = "fiscal_yr < _latest"
-    v = "CAST(_v AS decimal(38,0))"
-    stats = (kept.groupBy(*SERIES_KEY, "_latest")
-             .agg(A("count(DISTINCT fiscal_yr)", "_years"),
-                  A(f"CAST(count_if({earlier}) AS decimal(38,0))", "_n"),
-                  A(f"sum(CASE WHEN {earlier} THEN {v} END)", "_s"),
-                  A(f"sum(CASE WHEN {earlier} THEN {v} * {v} END)", "_q"))
-             .where(f"_years >= {int(min_years)}"))
-    cand = kept.where("fiscal_yr = _latest").join(stats, [*SERIES_KEY, "_latest"])
-    x = "CAST(_v AS decimal(38,0))"
-    spread = "try_subtract(try_multiply(_n, _q), try_multiply(_s, _s))"
-    offset = f"try_subtract(try_multiply(_n, {x}), _s)"
-    lhs = f"try_multiply(try_multiply({offset}, {offset}), _n - 1)"
-    rhs = f"try_multiply(try_multiply(CAST({k * k} AS decimal(38,0)), _n), {spread})"
-    nd, sd, qd, xd = "CAST(_n AS double)", "CAST(_s AS double)", "CAST(_q AS double)", "CAST(_v AS double)"
-    lhs_d = f"(({nd} * {xd} - {sd}) * ({nd} * {xd} - {sd}) * ({nd} - 1))"
-    rhs_d = f"({float(k * k)}D * {nd} * ({nd} * {qd} - {sd} * {sd}))"
-    extreme = f"coalesce({lhs} > {rhs}, {lhs_d} > {rhs_d})"
-    flat = (f"coalesce({spread} = 0 AND {offset} = 0, "
-            f"({nd} * {qd} - {sd} * {sd}) = 0 AND ({nd} * {xd} - {sd}) = 0)")
-    return (cand.selectExpr(*SERIES_KEY, "_latest AS fiscal_yr", f"{extreme} AS _extreme",
-                            f"{flat} AS _flat")
-            .groupBy(*SERIES_KEY, "fiscal_yr")
-            .agg(A("bool_or(_extreme)", "_extreme"), A("bool_or(_flat)", "_flat")))
-
-
-def volume_history(si_all: DataFrame, keys: DataFrame) -> DataFrame:
-    """``(FY: volume)`` list over every row of each service in ``keys``,
-    sorted as text and joined by ``, ``."""
-    rows = si_all.join(keys.select(*SERIES_KEY).distinct(), SERIES_KEY, "left_semi")
-    entry = (f"concat('(', fiscal_yr, ': ', CAST({_volume('num_applications_total')} AS string), ')')")
-    return rows.groupBy(*SERIES_KEY).agg(
-        A(f"array_join(sort_array(collect_list({entry})), ', ')", "history"))
+    years = rows.groupBy(*SERIES_KEY, "fiscal_yr").agg(
+        A("count_if(_v > 0)", "n"), A("min(CASE WHEN _v > 0 THEN _v END)", "lo"), A("max(_v)", "hi"))
+    # A service has few years, so these lists are short.
+    series = (years.groupBy(*SERIES_KEY)
+              .agg(A("max(fiscal_yr)", "_latest"), A("collect_list(struct(fiscal_yr, n, lo, hi))", "_all"))
+              .selectExpr(*SERIES_KEY, "_latest", "filter(_all, y -> y.n > 0) AS _years")
+              .where(f"size(_years) >= {int(min_years)}")
+              .selectExpr(*SERIES_KEY, "_latest", "filter(_years, y -> y.fiscal_yr < _latest) AS _past",
+                          "get(filter(_years, y -> y.fiscal_yr = _latest), 0) AS _now")
+              .where("_now IS NOT NULL")
+              .selectExpr(*SERIES_KEY, "_latest", "_now", "array_min(transform(_past, y -> y.lo)) AS _base",
+                          "array_max(transform(_past, y -> y.hi)) AS _top",
+                          "aggregate(_past, 0L, (a, y) -> a + y.n) AS _rows"))
+    distance = ("greatest(abs(double(_now.lo) - _base), abs(double(_now.hi) - _base), "
+                "abs(double(_now.lo) - _top), abs(double(_now.hi) - _top))")
+    chosen = series.where(
+        f"_base = _top OR {distance} * sqrt(2.0D * _rows) > {0.99 * EXTREME_DEVIATIONS}D * (double(_top) - _base)"
+    ).selectExpr(*SERIES_KEY, "_latest", "CAST(_base AS decimal(38,0)) AS _base")
+    entry = "concat('(', fiscal_yr, ': ', CAST(_v AS string), ')')"
+    earlier, step = "fiscal_yr < _latest AND _v > 0", "CAST(_v - _base AS decimal(19,0))"
+    found = (rows.join(chosen, SERIES_KEY).groupBy(*SERIES_KEY, "_latest", "_base")
+             .agg(A(f"CAST(count_if({earlier}) AS decimal(19,0))", "_n"),
+                  A(f"CAST(sum(CASE WHEN {earlier} THEN {step} END) AS decimal(38,0))", "_sum"),
+                  A(f"try_sum(CASE WHEN {earlier} THEN CAST({step} * {step} AS decimal(38,0)) END)", "_squares"),
+                  A(f"array_join(sort_array(collect_list({entry})), ', ')", "history"),
+                  A("collect_list(CASE WHEN fiscal_yr = _latest AND _v > 0 THEN _v END)", "_volumes"))
+             .withColumn("_spread", F.expr("CAST(try_subtract(try_multiply(_n, _squares), "
+                                           "try_multiply(_sum, _sum)) AS decimal(38,0))"))
+             .selectExpr("*", "explode(_volumes) AS volume"))
+    return (found.selectExpr(*SERIES_KEY, "_latest AS fiscal_yr", "volume",
+                             f"{_variation_sql('volume')} AS variation", "history")
+            .where("variation IS NOT NULL"))
 
 
 def _variation_rows(si_all: DataFrame, which: str) -> DataFrame:
-    tests = volume_series_tests(si_all).where(which)
-    rows = (si_all.where(f"{_volume('num_applications_total')} > 0")
-            .join(tests.select(*SERIES_KEY, "fiscal_yr"), [*SERIES_KEY, "fiscal_yr"], "left_semi"))
-    out = rows.join(volume_history(si_all, tests), SERIES_KEY, "left")
-    return out.selectExpr("fiscal_yr", "org_id", "service_id",
-                          f"{_volume('num_applications_total')} AS num_applications_total",
-                          "history")
+    return volume_variation(si_all).where(F.col("variation") == which).selectExpr(
+        "fiscal_yr", "org_id", "service_id", "volume AS num_applications_total", "history")
 
 
 # ------------------------------------------------------------ rule queries
@@ -331,11 +346,11 @@ def program_expired(si_all: DataFrame, programs: DataFrame) -> DataFrame:
 
 
 def extreme_volume_variation(si_all: DataFrame) -> DataFrame:
-    return _variation_rows(si_all, "_extreme")
+    return _variation_rows(si_all, "extreme")
 
 
 def flat_volume_series(si_all: DataFrame) -> DataFrame:
-    return _variation_rows(si_all, "_flat")
+    return _variation_rows(si_all, "flat")
 
 
 # ----------------------------------------------------------- flag tables
@@ -358,18 +373,15 @@ def service_quality_flags(si_all: DataFrame, ss_all: DataFrame, registry: DataFr
     result carries every harmonised column, volumes zero-filled as the
     published table has them, plus the evidence used by the reports.
     """
-    tests = volume_series_tests(si_all)
-    variation = tests.where("_extreme OR _flat")
-    out = (si_all
+    apps = _volume("num_applications_total")
+    variation = volume_variation(si_all).distinct().withColumnRenamed("volume", "_volume")
+    out = (si_all.withColumn("_volume", F.expr(apps))
            .join(registry_status(si_all, registry), SERVICE_ROW, "left")
            .join(standard_volume_by_service(ss_all), ["fiscal_yr", "service_id"], "left")
            .join(mismatched_programs(si_all, programs), LIST_KEY, "left")
            .join(expired_programs(si_all, programs), LIST_KEY, "left")
-           .join(tests, [*SERIES_KEY, "fiscal_yr"], "left")
-           .join(volume_history(si_all, variation), SERIES_KEY, "left"))
-    apps = _volume("num_applications_total")
-    extreme = f"coalesce(_extreme AND {apps} > 0, false)"
-    flat = f"coalesce(_flat AND {apps} > 0, false)"
+           .join(variation, [*SERIES_KEY, "fiscal_yr", "_volume"], "left"))
+    extreme, flat = "coalesce(variation = 'extreme', false)", "coalesce(variation = 'flat', false)"
     flags = {
         "qa_unregistered_sid": "coalesce(qa_unregistered_sid, false)",
         "qa_reused_id": "coalesce(qa_reused_id, false)",
@@ -386,7 +398,7 @@ def service_quality_flags(si_all: DataFrame, ss_all: DataFrame, registry: DataFr
     flag_exprs = [f"{sql} AS {name}" for name, sql in flags.items()]
     tail = [f"{year_start_date_sql('fiscal_yr')} AS fiscal_yr_end_date",
             "mismatched_program_ids", "program_id_latest_valid_fy",
-            f"CASE WHEN {extreme} OR {flat} THEN history END AS fy_num_applications_total"]
+            "history AS fy_num_applications_total"]
     if not full:
         return out.selectExpr(*SERVICE_ROW, "fy_org_id_service_id", *flag_exprs, *tail)
     base = [(f"{_volume(c)} AS {c}" if c in SI_VOLUME_COLUMNS else q(c)) for c in si_all.columns]

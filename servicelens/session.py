@@ -41,14 +41,18 @@ def build_session(app_name: str = "servicelens", master: str | None = None,
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to every executor, where jobs write tables.
 
-    It is ``servicelens.output.dir`` when set, else the cluster's
-    checkpoint folder (``spark.checkpoint.dir``), else the SQL warehouse
-    folder. The value always comes from the session.
+    It is ``spark.servicelens.output.dir`` when set, else the cluster's
+    checkpoint folder (``spark.checkpoint.dir``). A session that runs on this
+    machine alone may leave both unset and uses the SQL warehouse folder; on a
+    cluster that is an error, since executors cannot see such a folder.
     """
-    value = spark.conf.get("servicelens.output.dir", None)
-    if value:
-        return value.rstrip("/")
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    for key in ("spark.servicelens.output.dir", "spark.checkpoint.dir"):
+        value = spark.conf.get(key, None)
+        if value:
+            return value.rstrip("/")
+    value = spark.sparkContext.getCheckpointDir()
     if value:
         return value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or "local-cluster" in spark.sparkContext.master:
+        raise ValueError("set spark.servicelens.output.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -18,11 +18,14 @@ from ..plans import harmonize
 from ..sources.inputs import schema_of
 
 
-def stream_services(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def stream_services(spark: SparkSession, source: str, bytes_per_batch: str | None = None) -> DataFrame:
     """Current-layout service reports under ``source`` (a folder or glob) as
-    a stream with the declared schema."""
-    return (spark.readStream.schema(schema_of("services"))
-            .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    a stream with the declared schema. A batch holds all files that wait, or
+    about ``bytes_per_batch`` (such as ``'100g'``) of them."""
+    reader = spark.readStream.schema(schema_of("services"))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(source)
 
 
 def start_service_merge(services_stream: DataFrame, org_aliases: DataFrame,

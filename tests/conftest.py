@@ -47,7 +47,7 @@ def spark(scratch) -> SparkSession:
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("servicelens.output.dir", f"{scratch}/shared")
+               .config("spark.servicelens.output.dir", f"{scratch}/shared")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -107,6 +107,34 @@ def test_extreme_and_flat_volumes(spark):
     assert hist == "(2018-2019: 100), (2019-2020: 100), (2020-2021: 100), (2021-2022: 100)"
 
 
+def test_each_latest_row_is_tested_on_its_own(spark):
+    rows = [("2018-2019", "100"), ("2019-2020", "100"), ("2020-2021", "100"),
+            ("2021-2022", "100"), ("2021-2022", "101"), ("2021-2022", "101"), ("2021-2022", "0")]
+    si = si_rows(spark, [{"fiscal_yr": y, "org_id": 1, "service_id": "7", "num_applications_total": v}
+                         for y, v in rows])
+    extreme = quality.extreme_volume_variation(si).collect()
+    flat = quality.flat_volume_series(si).collect()
+    assert [r.num_applications_total for r in extreme] == [101, 101]
+    assert [r.num_applications_total for r in flat] == [100]
+    assert flat[0].history.count("(2021-2022: ") == 4
+
+
+def test_volumes_near_the_largest_number_are_tested_exactly(spark):
+    for big in (4 * 10 ** 18, 9 * 10 ** 18):
+        same = [str(big)] * 3
+        one_more, equal = _series(spark, [*same, str(big + 1)]), _series(spark, [*same, str(big)])
+        assert quality.extreme_volume_variation(one_more).count() == 1
+        assert quality.flat_volume_series(one_more).count() == 0
+        assert quality.flat_volume_series(equal).count() == 1
+    assert quality.extreme_volume_variation(_series(spark, ["1", "2", "3", str(9 * 10 ** 18)])).count() == 1
+
+
+def test_a_volume_beyond_bigint_is_not_missing(spark):
+    si = si_rows(spark, [{"fiscal_yr": "2023-2024", "org_id": 1, "service_id": str(i),
+                          "num_applications_total": v} for i, v in enumerate(["1e1", "1" + "0" * 19, "9" * 40, "x"])])
+    assert {r.raw_value for r in quality.services_without_applications(si).collect()} <= {"1e1", "x"}
+
+
 def test_program_lists_per_service_key(spark):
     si = si_rows(spark, [{"fiscal_yr": "2023-2024", "org_id": 1, "service_id": "5",
                           "program_id": "B,A, C"},
