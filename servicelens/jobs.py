@@ -10,11 +10,13 @@ write, show or join further.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .plans import checks, diff, dimensions, finance, harmonize, indicators, quality, refresh
+from .plans import (checks, dictionary, diff, dimensions, finance, harmonize, indicators, quality,
+                    refresh, trends)
 from .session import shared_folder
 from .sources.inputs import Inputs
 from .sources.published import publish_tables as _publish, read_published
@@ -57,18 +59,11 @@ def in_scope(inputs: Inputs, written: bool = False) -> tuple[DataFrame, DataFram
 def work_table(inputs: Inputs, name: str, df: DataFrame) -> DataFrame:
     """Materialise ``df`` once for a job that reads it several times.
 
-    With a checkpoint folder configured (``spark.checkpoint.dir``, a shared
-    folder on a cluster) this is a reliable ``checkpoint``: Spark writes the
-    rows there under a folder of its own, so concurrent jobs never share
-    files, and the plan's lineage is cut, so a lost executor recomputes from
-    the stored rows only. Without one, the table is written under the
-    shared folder, keyed by the input set.
+    It is written as Parquet to a folder of its own in the shared folder, so
+    concurrent jobs never share files, later reads take only the columns they
+    need, and a lost executor recomputes from the stored rows only.
     """
-    if inputs.spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    import hashlib
-    tag = hashlib.sha1(f"{inputs.root}|{inputs.label}".encode()).hexdigest()[:12]
-    folder = f"{shared_folder(inputs.spark)}/servicelens/work/{tag}"
+    folder = f"{shared_folder(inputs.spark)}/servicelens/work/{uuid.uuid4().hex}"
     return save_table(df, name, folder)
 
 
@@ -319,11 +314,30 @@ def service_resources(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ quality
 
-def _qa_inputs(inputs: Inputs):
+def _programs(inputs: Inputs) -> DataFrame:
+    return dimensions.program_directory(inputs["program_inventory"], inputs["org_aliases"])
+
+
+def _published(df: DataFrame, name: str, order: tuple = ()) -> DataFrame:
+    """Write table ``name`` and publish it as a stamped file in ``order``."""
+    written = save_table(df, name)
+    folder = f"{shared_folder(df.sparkSession)}/servicelens/published"
+    _publish(df.sparkSession, {name: written}, folder, _run_time(), orders={name: order})
+    return written
+
+
+def _service_flags(inputs: Inputs, as_of: _dt.date | None) -> DataFrame:
+    """Every harmonised service row with its flags, published as ``si_qa``."""
     si_all = work_table(inputs, "si_all", harmonised_services(inputs))
-    ss_all = harmonised_standards(inputs)
-    programs = dimensions.program_directory(inputs["program_inventory"], inputs["org_aliases"])
-    return si_all, ss_all, programs
+    flags = quality.service_quality_flags(si_all, harmonised_standards(inputs), inputs["service_registry"],
+                                          _programs(inputs), as_of or _dt.date.today(), full=True)
+    return _published(flags, "si_qa")
+
+
+def _standard_flags(inputs: Inputs, as_of: _dt.date | None) -> DataFrame:
+    """Every harmonised standard row with its flags, published as ``ss_qa``."""
+    return _published(quality.standard_quality_flags(
+        harmonised_standards(inputs), as_of or _dt.date.today(), full=True), "ss_qa")
 
 
 def unregistered_service_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -379,14 +393,14 @@ def performance_over_total(spark: SparkSession, root: str) -> DataFrame:
 
 def program_wrong_owner(spark: SparkSession, root: str) -> DataFrame:
     """Service rows citing programs their organisation does not own (error)."""
-    si_all, _, programs = _qa_inputs(Inputs(spark, root))
-    return quality.program_wrong_owner(si_all, programs)
+    inputs = Inputs(spark, root)
+    return quality.program_wrong_owner(harmonised_services(inputs), _programs(inputs))
 
 
 def program_expired(spark: SparkSession, root: str) -> DataFrame:
     """Service rows citing retired programs of their organisation (warning)."""
-    si_all, _, programs = _qa_inputs(Inputs(spark, root))
-    return quality.program_expired(si_all, programs)
+    inputs = Inputs(spark, root)
+    return quality.program_expired(harmonised_services(inputs), _programs(inputs))
 
 
 def extreme_volume_variation(spark: SparkSession, root: str) -> DataFrame:
@@ -401,36 +415,36 @@ def flat_volume_series(spark: SparkSession, root: str) -> DataFrame:
 
 def service_quality_flags(spark: SparkSession, root: str,
                           as_of: _dt.date | None = None) -> DataFrame:
-    """Every service quality rule on every harmonised service row (``si_qa``)."""
-    inputs = Inputs(spark, root)
-    si_all, ss_all, programs = _qa_inputs(inputs)
-    return quality.service_quality_flags(si_all, ss_all, inputs["service_registry"], programs,
-                                         as_of or _dt.date.today())
+    """Every service quality rule on every harmonised service row; the whole
+    rows are published as ``si_qa``."""
+    return _service_flags(Inputs(spark, root), as_of).select(
+        *quality.SERVICE_ROW, "fy_org_id_service_id", *quality.SERVICE_FLAGS, "fiscal_yr_end_date",
+        "mismatched_program_ids", "program_id_latest_valid_fy", "fy_num_applications_total")
 
 
 def standard_quality_flags(spark: SparkSession, root: str,
                            as_of: _dt.date | None = None) -> DataFrame:
-    """The three standard rules on every harmonised standard row (``ss_qa``)."""
-    return quality.standard_quality_flags(harmonised_standards(Inputs(spark, root)),
-                                          as_of or _dt.date.today())
+    """The three standard rules on every harmonised standard row; the whole
+    rows are published as ``ss_qa``."""
+    return _standard_flags(Inputs(spark, root), as_of).select(
+        *quality.SERVICE_ROW, "service_standard_id", "fy_org_id_service_id_std_id",
+        *quality.STANDARD_FLAGS, "fiscal_yr_end_date")
 
 
 def service_issue_report(spark: SparkSession, root: str, as_of: _dt.date | None = None,
                          years=DEFAULT_REPORT_YEARS) -> DataFrame:
-    """Prioritised service issues of the report years (``si_qa_report``)."""
-    inputs = Inputs(spark, root)
-    si_all, ss_all, programs = _qa_inputs(inputs)
-    flags = quality.service_quality_flags(si_all, ss_all, inputs["service_registry"], programs,
-                                          as_of or _dt.date.today(), full=True)
-    return quality.service_issue_report(flags, years)
+    """Service issues of the report years, published in order of organisation
+    and severity (``si_qa_report``)."""
+    report = quality.service_issue_report(_service_flags(Inputs(spark, root), as_of), years)
+    return _published(report, "si_qa_report", refresh.PUBLISH_ORDERS["si_qa_report"])
 
 
 def standard_issue_report(spark: SparkSession, root: str, as_of: _dt.date | None = None,
                           years=DEFAULT_REPORT_YEARS) -> DataFrame:
-    """Prioritised standard issues of the report years (``ss_qa_report``)."""
-    flags = quality.standard_quality_flags(harmonised_standards(Inputs(spark, root)),
-                                           as_of or _dt.date.today(), full=True)
-    return quality.standard_issue_report(flags, years)
+    """Standard issues of the report years, published in order of organisation
+    and severity (``ss_qa_report``)."""
+    report = quality.standard_issue_report(_standard_flags(Inputs(spark, root), as_of), years)
+    return _published(report, "ss_qa_report", refresh.PUBLISH_ORDERS["ss_qa_report"])
 
 
 def uri_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -439,6 +453,56 @@ def uri_audit(spark: SparkSession, root: str) -> DataFrame:
     return quality.uri_audit(harmonised_services(inputs), harmonised_standards(inputs))
 
 
+def uri_status_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Published web addresses that are malformed or did not answer."""
+    inputs = Inputs(spark, root)
+    return trends.uri_status_audit(harmonised_services(inputs), harmonised_standards(inputs), inputs["uri_statuses"])
+
+
+# ------------------------------------------------------------------- trends
+
+def quality_scorecard(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Failed rows per organisation, year and quality rule, and their trend."""
+    inputs = Inputs(spark, root)
+    return trends.quality_scorecard(_service_flags(inputs, as_of), _standard_flags(inputs, as_of))
+
+
+def service_turnover(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
+    """New, continued, returned, moved and dropped services per organisation."""
+    return trends.service_turnover(harmonised_services(Inputs(spark, root)), as_of or _dt.date.today())
+
+
+def program_unit_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Program spending and staff against the applications received."""
+    inputs = Inputs(spark, root)
+    si, _ = in_scope(inputs)
+    return trends.program_unit_costs(si, finance.plan_actual_timeline(inputs["program_finance"], si))
+
+
+def funding_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Program figures frozen with a snapshot that changed since."""
+    inputs = Inputs(spark, root)
+    return trends.funding_revisions(inputs["program_finance"], inputs["program_finance_snapshot"])
+
+
+# --------------------------------------------------------- data dictionary
+
+def data_dictionary_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the published data dictionary (``dd_field_names``)."""
+    return dictionary.fields(Inputs(spark, root)["data_dictionary"])
+
+
+def data_dictionary_choices(spark: SparkSession, root: str) -> DataFrame:
+    """Allowed codes of each coded field (``dd_choices``, ``dd_program``)."""
+    return dictionary.choices(Inputs(spark, root)["data_dictionary"])
+
+
+def code_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Codes that reports use or the data dictionary allows."""
+    inputs = Inputs(spark, root)
+    return dictionary.code_usage(harmonised_services(inputs), harmonised_standards(inputs), inputs["data_dictionary"])
+
+
 # ------------------------------------------------------------------- checks
 
 def fiscal_year_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -461,7 +525,7 @@ def header_standardization(spark: SparkSession, root: str) -> DataFrame:
     """Standard snake-case names of the finance and organisation headers."""
     inputs = Inputs(spark, root)
     return checks.header_standardization(spark, {
-        "program_finance": inputs["program_finance"], "org_profiles": inputs["org_profiles"]})
+        name: inputs.headers(name) for name in ("program_finance", "org_profiles")})
 
 
 def target_met_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -535,26 +599,29 @@ def snapshot_inputs(inputs: Inputs, snapshot_date: str) -> Inputs:
                                  services=services, standards=standards)
 
 
+def _comparison(inputs: Inputs, snapshot_date: str | None, table: int, key: str, name: str) -> DataFrame:
+    snapshot_date = snapshot_date or latest_snapshot_date(inputs)
+    base, comp = in_scope(snapshot_inputs(inputs, snapshot_date))[table], in_scope(inputs)[table]
+    found = diff.compare_versions(base, comp, key, snapshot_date, "live")
+    written = save_table(found, name)
+    folder = f"{shared_folder(inputs.spark)}/servicelens/published"
+    ordered = written.orderBy(diff.section_order(), F.col("key").asc_nulls_last(), "field")
+    _publish(inputs.spark, {name: ordered}, folder, _run_time(), snapshot_date)
+    return written
+
+
 def snapshot_service_diff(spark: SparkSession, root: str,
                           snapshot_date: str | None = None) -> DataFrame:
     """Changed cells, records and columns of a snapshot's in-scope services
-    against live ones."""
-    inputs = Inputs(spark, root)
-    snapshot_date = snapshot_date or latest_snapshot_date(inputs)
-    base, _ = in_scope(snapshot_inputs(inputs, snapshot_date), written=True)
-    comp, _ = in_scope(inputs, written=True)
-    return diff.diff_tables(base, comp, "fy_org_id_service_id", snapshot_date, "live")
+    against live ones, published as ``si_comparison``."""
+    return _comparison(Inputs(spark, root), snapshot_date, 0, "fy_org_id_service_id", "si_comparison")
 
 
 def snapshot_standard_diff(spark: SparkSession, root: str,
                            snapshot_date: str | None = None) -> DataFrame:
     """Changed cells, records and columns of a snapshot's in-scope standards
-    against live ones."""
-    inputs = Inputs(spark, root)
-    snapshot_date = snapshot_date or latest_snapshot_date(inputs)
-    _, base = in_scope(snapshot_inputs(inputs, snapshot_date), written=True)
-    _, comp = in_scope(inputs, written=True)
-    return diff.diff_tables(base, comp, "fy_org_id_service_id_std_id", snapshot_date, "live")
+    against live ones, published as ``ss_comparison``."""
+    return _comparison(Inputs(spark, root), snapshot_date, 1, "fy_org_id_service_id_std_id", "ss_comparison")
 
 
 # ---------------------------------------------------------------- streaming
@@ -568,9 +635,8 @@ def incremental_service_merge(spark: SparkSession, root: str,
     """
     import hashlib
     inputs = Inputs(spark, root)
-    table = table or table_path(spark, "si_all_incremental")
     tag = hashlib.sha1(root.encode()).hexdigest()[:12]
-    table = f"{table}/source={tag}"
+    table = table or table_path(spark, "si_all", f"{shared_folder(spark)}/servicelens/stream/{tag}")
     incremental.write_legacy_part(inputs["services_legacy"], inputs["service_programs"],
                                   inputs["org_aliases"], inputs["org_profiles"], table)
     source = f"{root.rstrip('/')}/services.parque[t]"

@@ -1,51 +1,61 @@
-"""Flatten the bilingual data dictionary: one row per resource and field
-(``dd_field_names``), and each coded field's allowed codes with labels
-(``dd_choices``, with program codes apart in ``dd_program``).
-
-Nested arrays are exploded with ``inline`` so each field and each code
-becomes its own row in the task that read the document.
-"""
+"""The published data dictionary: its fields, its codes, and the codes that
+reports really use."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from ..sources.documents import LABEL_DDL
-from .checks import standardize_header_expr
-
-LABELLED = ("label", "description", "obligation", "validation")
-
-
-def _fields(docs: DataFrame) -> DataFrame:
-    resources = docs.select(F.inline("resources"))
-    return resources.select("resource_name", F.inline("fields"))
-
-
-def dictionary_fields(docs: DataFrame) -> DataFrame:
-    """One row per resource and field with every attribute but the choices;
-    bilingual attributes become ``_en`` / ``_fr`` columns."""
-    fields = _fields(docs)
-    cols = [F.col("resource_name"), F.col("id"), F.col("datastore_type"),
-            F.col("character_limit")]
-    for name in LABELLED:
-        cols += [F.col(f"{name}.en").alias(f"{name}_en"), F.col(f"{name}.fr").alias(f"{name}_fr")]
-    return fields.select(*cols)
-
-
-def dictionary_choices(docs: DataFrame) -> DataFrame:
-    """``(resource_name, id, code, en, fr, table_name)`` for every labelled
-    choice; ``table_name`` is ``dd_program`` for program ids and
-    ``dd_choices`` otherwise. Choices without a language label are dropped."""
-    choices = (_fields(docs).select("resource_name", "id", F.explode("choices").alias("code", "raw"))
-               .withColumn("label", F.from_json("raw", LABEL_DDL)))
-    out = choices.where(F.col("label.en").isNotNull() | F.col("label.fr").isNotNull())
-    return out.select("resource_name", "id", "code", F.col("label.en").alias("en"),
-                      F.col("label.fr").alias("fr"),
-                      F.when(F.col("id") == "program_id", F.lit("dd_program"))
-                      .otherwise(F.lit("dd_choices")).alias("table_name"))
-
-
-def standardized_field_ids(fields: DataFrame) -> DataFrame:
-    """Field ids in the standard snake-case form the jobs use."""
-    return fields.withColumn("id", standardize_header_expr("id"))
+from pyspark.sql.types import StringType
+
+from ..functions.values import q
+
+
+def fields(dictionary: DataFrame) -> DataFrame:
+    """``dd_field_names``: one row per resource and field with its labels."""
+    return dictionary.selectExpr("resource_name", "id", "label_en", "label_fr", "required = 'true' AS required",
+                                 "choices IS NOT NULL AS coded")
+
+
+def choices(dictionary: DataFrame) -> DataFrame:
+    """``dd_choices`` and ``dd_program``: the allowed codes of each coded field
+    with their labels; program codes, far more than all others, go apart."""
+    return dictionary.selectExpr(
+        "CASE WHEN id = 'program_id' THEN 'dd_program' ELSE 'dd_choices' END AS table_name",
+        "resource_name", "id", "inline(choices)")
+
+
+def code_usage(si_all: DataFrame, ss_all: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Codes that reports use or the dictionary allows, with report rows.
+
+    The dictionary is small and fixed in size; only its list of coded fields
+    is read before the reports are. Codes are compared trimmed and in upper
+    case; a row that lists a code twice counts once.
+    """
+    clean = r"upper(regexp_replace({}, '(?U)^\\s+|\\s+$', ''))".format
+    coded = [(r.resource_name, r.id) for r in dictionary.where(
+        "choices IS NOT NULL AND resource_name IN ('service', 'standard')").select("resource_name", "id").collect()]
+    allowed = (dictionary.where("choices IS NOT NULL").selectExpr("resource_name", "id AS field", "inline(choices)")
+               .selectExpr("resource_name", "field", f"{clean('code')} AS code", "en", "fr").where("code <> ''")
+               .groupBy("resource_name", "field", "code")
+               .agg(F.expr("min(en) AS label_en"), F.expr("min(fr) AS label_fr")))
+    used = None
+    known = []
+    for resource, table in (("service", si_all), ("standard", ss_all)):
+        text = {f.name for f in table.schema.fields if isinstance(f.dataType, StringType)}
+        columns = [c for r, c in coded if r == resource and c in text]
+        known += [(resource, c) for c in columns]
+        if columns:
+            cells = ", ".join(f"struct('{c}' AS field, {q(c)} AS codes)" for c in columns)
+            part = (table.selectExpr(f"inline(array({cells}))").where("codes IS NOT NULL")
+                    .selectExpr(f"'{resource}' AS resource_name", "field",
+                                f"explode(array_distinct(transform(split(codes, ','), x -> {clean('x')}))) AS code")
+                    .where("code <> ''").groupBy("resource_name", "field", "code")
+                    .agg(F.expr("count(1) AS report_rows")))
+            used = part if used is None else used.unionByName(part)
+    fields_ = dictionary.sparkSession.createDataFrame(known, "resource_name string, field string")
+    allowed = allowed.join(fields_, ["resource_name", "field"], "left_semi").withColumn("_listed", F.lit(True))
+    keys = ["resource_name", "field", "code"]
+    if used is None:
+        used = allowed.where("false").selectExpr(*keys, "0L AS report_rows")
+    return used.join(allowed, keys, "full").selectExpr(
+        *keys, "coalesce(report_rows, 0L) AS report_rows", "coalesce(_listed, false) AS listed", "label_en", "label_fr")

@@ -492,16 +492,16 @@ def malformed_uri(c) -> Column:
     return F.expr(malformed_uri_sql(q(c)))
 
 
-def uri_audit(si_all: DataFrame, ss_all: DataFrame) -> DataFrame:
-    """Distinct malformed web addresses and which kinds of column hold them.
-
-    Values are unpivoted, tested once per row and reduced by address with a
-    map-side aggregate; a null counts as a blank address.
-    """
+def published_uris(si_all: DataFrame, ss_all: DataFrame) -> DataFrame:
+    """Distinct web addresses (a null counts as blank) and which kinds of
+    column hold them, reduced before the shuffle."""
     def cells(df: DataFrame, cols) -> DataFrame:
         pairs = ", ".join(f"struct('{c}' AS column, coalesce({c}, '') AS uri)" for c in cols)
         return df.selectExpr(f"inline(array({pairs}))")
-    allc = cells(si_all, URI_COLUMNS[:2]).unionByName(cells(ss_all, URI_COLUMNS[2:]))
-    return (allc.where(malformed_uri_sql("uri"))
-            .groupBy("uri")
+    return (cells(si_all, URI_COLUMNS[:2]).unionByName(cells(ss_all, URI_COLUMNS[2:])).groupBy("uri")
             .agg(*[A(f"bool_or(column = '{c}')", f"qa_{c}_is_problem") for c in URI_COLUMNS]))
+
+
+def uri_audit(si_all: DataFrame, ss_all: DataFrame) -> DataFrame:
+    """Distinct malformed web addresses and which kinds of column hold them."""
+    return published_uris(si_all, ss_all).where(malformed_uri_sql("uri"))

@@ -94,7 +94,11 @@ INPUT_SCHEMAS: dict[str, str] = {
     "program_finance": "`fy_ef` string, `organization_id` bigint, " + _text(
         "program_id", "planned_spending_1", "planned_spending_2", "planned_spending_3",
         "actual_spending", "planned_ftes_1", "planned_ftes_2", "planned_ftes_3", "actual_ftes"),
+    "uri_statuses": "`uri` string, `status_code` bigint",
+    "data_dictionary": _text("resource_name", "id", "label_en", "label_fr", "required")
+    + ", `choices` array<struct<code: string, en: string, fr: string>>",
 }
+INPUT_SCHEMAS["program_finance_snapshot"] = "`snapshot_date` date, " + INPUT_SCHEMAS["program_finance"]
 
 
 def schema_of(name: str) -> StructType:
@@ -146,6 +150,10 @@ class Inputs:
             self._frames[name] = read_input(self.spark, self.root, name)
         return self._frames[name]
 
+    def headers(self, name: str) -> list:
+        """Column names of input ``name`` as its files spell them."""
+        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet").columns
+
     def with_overrides(self, label: str, **frames: DataFrame) -> "Inputs":
         """A copy named ``label`` with ``frames`` in place of those inputs."""
         merged = dict(self._frames)
