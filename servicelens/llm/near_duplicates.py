@@ -26,8 +26,8 @@ from .text import mix, shingle_sets, slices
 BANDS = 24
 ROWS = 4
 # Ranges of the hashes that give one sample each to the odd sketch, and its size.
-RANGES = 512
-SKETCH_BITS = 1024
+RANGES = 2048
+SKETCH_BITS = 2048
 # Standard deviations of the sketch's estimate by which a proposal may miss
 # the threshold before it is discarded.
 SURE = 4.0
@@ -65,10 +65,13 @@ def odd_sketches(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
 def close(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, samples: np.ndarray, threshold: float) -> np.ndarray:
     """Whether pairs of sketches can belong to sets of at least ``threshold``
     similarity. ``sizes`` and ``samples`` are sums over the two sets."""
-    filled = RANGES * (1 - np.exp(-sizes / (1 + threshold) / RANGES))
+    union = sizes / (1 + threshold)
+    filled = RANGES * (1 - np.exp(-union / RANGES))
     differ = samples - 2 * threshold * filled
+    # The more of the union is sampled, the less the estimate varies.
+    unseen = 1 - filled / np.maximum(union, 1)
     expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** np.maximum(differ, 0))
-    spread = np.sqrt(4 * filled * threshold * (1 - threshold) + 2 * np.maximum(differ, 0) ** 2 / SKETCH_BITS)
+    spread = np.sqrt(4 * filled * threshold * (1 - threshold) * unseen + 2 * np.maximum(differ, 0) ** 2 / SKETCH_BITS)
     return np.bitwise_count(x ^ y).sum(axis=-1) <= expected + SURE * spread + 1
 
 
