@@ -21,16 +21,17 @@ from .components import components
 from .storage import written
 
 SHINGLE = 5
-# Six bands of two values: lines at similarity 0.8 share a band in 99.8 % of
+# Eight bands of three values: lines at similarity 0.8 share a band in 99.7 % of
 # cases.
-BANDS = 6
-ROWS = 2
+BANDS = 8
+ROWS = 3
 _LONG, _SHORT = 64, 80
 _FEW_WORDS, _MANY_WORDS = 8, 10
 
-# Shingles of every character position, and of word beginnings only.
-_ALL = (f"transform(sequence(1, greatest(1, length(line) - {SHINGLE - 1})), "
-        f"i -> xxhash64(substr(line, i, {SHINGLE})))")
+# Shingles of every character position, and hashes of those that begin words.
+_RUNS = (f"CASE WHEN length({{0}}) < {SHINGLE} THEN array({{0}}) ELSE "
+         f"regexp_extract_all({{0}}, '(?s)(?=(.{{{{{SHINGLE}}}}}))', 1) END").format
+_ALL = f"transform({_RUNS('line')}, s -> xxhash64(s))"
 _STARTS = "transform(regexp_extract_all(line, '(?<![^ ])[^ ].{0,7}', 0), s -> xxhash64(s))"
 
 
@@ -62,11 +63,11 @@ def _signatures(lines: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The pairs of line keys whose shingle sets are similar enough."""
-    wanted = written(pairs.selectExpr("a AS key").union(pairs.selectExpr("b")).distinct())
-    sets = written(lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
-                   .selectExpr("key", f"array_distinct({_ALL}) AS items"))
-    return (pairs.join(sets.selectExpr("key AS a", "items AS xs"), "a")
-            .join(sets.selectExpr("key AS b", "items AS ys"), "b")
+    wanted = pairs.selectExpr("a AS key").union(pairs.selectExpr("b")).distinct()
+    texts = written(lines.select("key", "line").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")))
+    return (pairs.join(texts.selectExpr("key AS a", "line AS x"), "a")
+            .join(texts.selectExpr("key AS b", "line AS y"), "b")
+            .selectExpr("a", "b", f"array_distinct({_RUNS('x')}) AS xs", f"array_distinct({_RUNS('y')}) AS ys")
             .selectExpr("a", "b", "size(xs) + size(ys) AS total", "size(array_intersect(xs, ys)) AS shared")
             .where(f"100 * shared >= {percent} * (total - shared)").select("a", "b"))
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import Slice, mix, prefix_hashes, slices, span_hashes
+from .text import Slice, mix, prefix_hashes, run_hashes, slices, span_hashes
 
 WINDOW = 50
 # Length of the short runs; a window holds WINDOW - RUN + 1 of them.
@@ -49,8 +49,7 @@ def stretches(part: Slice, prefix: np.ndarray) -> Stretches:
     n = len(part.data) - WINDOW + 1
     if n <= 0:
         return Stretches(*(np.empty(0, dtype=np.int64) for _ in range(3)), np.empty(0, dtype=np.uint64))
-    at = np.arange(len(part.data) - RUN + 1)
-    low = span_hashes(prefix, at, at + RUN)
+    low = run_hashes(prefix, RUN)
     width, wanted = 1, WINDOW - RUN + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -65,13 +64,19 @@ def stretches(part: Slice, prefix: np.ndarray) -> Stretches:
     return Stretches(start, last + WINDOW, doc[start], mix(low[start]))
 
 
+def _short(key: np.ndarray) -> np.ndarray:
+    """Half of each hash. Inside one task, which the other half chooses, it is
+    nearly as telling, and a false match only sends some text in vain."""
+    return (key >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _lists(values: np.ndarray, cuts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values, kind))
 
 
 def _shared_keys(docs: DataFrame, tasks: int) -> DataFrame:
     """``doc_id`` and ``keys``: hashes of its stretches that other documents have."""
-    kind = "task int, settled boolean, docs array<long>, keys array<long>"
+    kind = "task int, settled boolean, docs array<long>, keys array<int>"
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,15 +103,15 @@ def _shared_keys(docs: DataFrame, tasks: int) -> DataFrame:
                     cuts = np.append(cuts, len(rows))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(names, pa.int32()), pa.array(np.full(len(names), settled)),
-                         _lists(doc[rows], cuts, pa.int64()), _lists(key[rows].view(np.int64), cuts, pa.int64())],
+                         _lists(doc[rows], cuts, pa.int64()), _lists(_short(key[rows]), cuts, pa.int32())],
                         names=["task", "settled", "docs", "keys"])
 
     def answered(group: pa.Table) -> pa.Table:
-        out_doc, out_key = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        out_doc, out_key = [], []
         for settled in (True, False):
             rows = group.filter(pa.array(group.column("settled").to_numpy() == settled))
-            doc, key = (np.concatenate([np.empty(0, np.int64), *(
-                c.flatten().to_numpy() for c in rows.column(n).chunks)]) for n in ("docs", "keys"))
+            doc, key = (np.concatenate([np.empty(0, kind), *(c.flatten().to_numpy() for c in rows.column(n).chunks)])
+                        for n, kind in (("docs", np.int64), ("keys", np.int32)))
             if not settled:
                 order = np.argsort(key, kind="stable")
                 doc, key = doc[order], key[order]
@@ -120,9 +125,9 @@ def _shared_keys(docs: DataFrame, tasks: int) -> DataFrame:
         order = np.argsort(doc, kind="stable")
         names, cuts = np.unique(doc[order], return_index=True)
         return pa.table({"doc_id": pa.array(names, pa.int64()),
-                         "keys": _lists(key[order], np.append(cuts, len(doc)), pa.int64())})
+                         "keys": _lists(key[order], np.append(cuts, len(doc)), pa.int32())})
 
-    return (docs.mapInArrow(asked, kind).groupBy("task").applyInArrow(answered, "doc_id long, keys array<long>")
+    return (docs.mapInArrow(asked, kind).groupBy("task").applyInArrow(answered, "doc_id long, keys array<int>")
             .groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys")))
 
 
@@ -138,8 +143,8 @@ def _repeated_spans(docs: DataFrame, tasks: int) -> DataFrame:
                 found = stretches(part, prefix)
                 asked = batch.column(2).slice(part.first, part.last - part.first)
                 of = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
-                wanted = asked.flatten().to_numpy().view(np.uint64) ^ mix(of.astype(np.uint64))
-                found = found.take(np.isin(found.key ^ mix(found.doc.astype(np.uint64)), wanted))
+                wanted = asked.flatten().to_numpy().view(np.uint32) ^ mix(of.astype(np.uint64))
+                found = found.take(np.isin(_short(found.key).view(np.uint32) ^ mix(found.doc.astype(np.uint64)), wanted))
                 # Equal stretches of a slice: only the one of the smallest id
                 # has to be compared with other slices.
                 content = span_hashes(prefix, found.start, found.end)
@@ -179,7 +184,7 @@ def _repeated_spans(docs: DataFrame, tasks: int) -> DataFrame:
         own = np.repeat(np.arange(len(doc)), count)
         inside = np.arange(len(own)) - np.repeat(np.cumsum(count) - count, count)
         at = (np.cumsum(length) - length)[own] + inside
-        window = span_hashes(prefix, at, at + WINDOW)
+        window = run_hashes(prefix, WINDOW)[at] if len(at) else np.empty(0, dtype=np.uint64)
         order = np.lexsort((doc[own], window))
         lead = np.ones(len(order), dtype=bool)
         lead[1:] = window[order][1:] != window[order][:-1]
@@ -239,5 +244,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                  pa.array(runs, pa.int64()), pa.array(kept_, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "starts", "ends")
+    # Both joins take the same texts by id, so these are shuffled once.
+    rest = docs.where("doc_id IS NULL OR text IS NULL").selectExpr(
+        "doc_id", "text", "CAST(NULL AS array<int>) AS starts", "CAST(NULL AS array<int>) AS ends")
+    return (named.join(spans, "doc_id", "left").select("doc_id", "text", "starts", "ends").union(rest)
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))

@@ -63,16 +63,28 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[Slice]:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values so that every output bit depends on all."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
+
+
+_POWERS: dict[int, np.ndarray] = {}
 
 
 def powers(n: int, base: int = _BASE) -> np.ndarray:
-    """base**0 to base**(n-1), modulo 2**64."""
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """base**0 to base**(n-1), modulo 2**64. Kept for the next call unless
+    they are far more than a slice needs."""
+    known = _POWERS.get(base)
+    if known is None or len(known) < n:
+        known = np.full(max(n, SLICE_BYTES + 1), base, dtype=np.uint64)
+        known[0] = 1
+        np.multiply.accumulate(known, out=known)
+        if n <= 4 * SLICE_BYTES:
+            _POWERS[base] = known
+    return known[:n]
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
@@ -91,6 +103,14 @@ def lowered(part: Slice) -> Slice:
     return Slice(part.first, part.last, _LOWER[part.data], part.bounds)
 
 
+def run_hashes(prefix: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all spans of ``size`` bytes, as ``span_hashes`` gives them."""
+    found = prefix[size:] - prefix[:-size]
+    found *= powers(len(found), _INVERSE)
+    found += np.uint64(size)
+    return mix(found)
+
+
 def words(part: Slice, lower: bool = False, kind: np.ndarray = _IS_WORD) -> Spans:
     """The words of a slice in text order; ``lower`` folds the letters A to Z.
     ``kind`` marks the bytes that words consist of, by default all but white space."""
