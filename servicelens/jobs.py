@@ -590,18 +590,9 @@ def latest_snapshot_date(inputs: Inputs) -> str:
     return row.d.isoformat() if row.d else None
 
 
-def snapshot_inputs(inputs: Inputs, snapshot_date: str) -> Inputs:
-    """``inputs`` with the current-layout reports frozen on ``snapshot_date``."""
-    day = F.lit(snapshot_date).cast("date")
-    services = inputs["services_snapshot"].where(F.col("snapshot_date") == day).drop("snapshot_date")
-    standards = inputs["standards_snapshot"].where(F.col("snapshot_date") == day).drop("snapshot_date")
-    return inputs.with_overrides(label=f"snapshot {snapshot_date}",
-                                 services=services, standards=standards)
-
-
 def _comparison(inputs: Inputs, snapshot_date: str | None, table: int, key: str, name: str) -> DataFrame:
     snapshot_date = snapshot_date or latest_snapshot_date(inputs)
-    base, comp = in_scope(snapshot_inputs(inputs, snapshot_date))[table], in_scope(inputs)[table]
+    base, comp = in_scope(refresh.frozen_inputs(inputs, snapshot_date))[table], in_scope(inputs)[table]
     found = diff.compare_versions(base, comp, key, snapshot_date, "live")
     written = save_table(found, name)
     folder = f"{shared_folder(inputs.spark)}/servicelens/published"
@@ -658,8 +649,7 @@ def _run_time() -> _dt.datetime:
 def full_refresh(spark: SparkSession, root: str, as_of: _dt.date | None = None,
                  years=DEFAULT_REPORT_YEARS, run_time: _dt.datetime | None = None) -> DataFrame:
     """The scheduled run: every table written, published and counted."""
-    base = f"{shared_folder(spark)}/servicelens/refresh"
-    return refresh.full_refresh(Inputs(spark, root), f"{base}/tables", f"{base}/published",
+    return refresh.full_refresh(Inputs(spark, root), f"{shared_folder(spark)}/servicelens/refresh",
                                 as_of or _dt.date.today(), years, run_time or _run_time())
 
 
@@ -668,9 +658,8 @@ def snapshot_replay(spark: SparkSession, root: str, snapshot_date: str | None =
     """Every table rebuilt from a dated snapshot and published under its date."""
     inputs = Inputs(spark, root)
     snapshot_date = snapshot_date or latest_snapshot_date(inputs)
-    base = f"{shared_folder(spark)}/servicelens/refresh"
-    return refresh.snapshot_replay(inputs, snapshot_date, f"{base}/tables",
-                                   f"{base}/published", run_time or _run_time())
+    return refresh.snapshot_replay(inputs, snapshot_date, f"{shared_folder(spark)}/servicelens/refresh",
+                                   run_time or _run_time())
 
 
 def publish_tables(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,

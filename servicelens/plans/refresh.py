@@ -2,15 +2,16 @@
 
 The harmonised and in-scope tables are written once and every other table
 is built from the written copies, so each is computed a single time and a
-lost executor recomputes only from stored files. Each table is then
-written as Parquet (replacing the previous run's copy) and published as a
-semicolon-separated file stamped with the run time; the manifest of
-tables and row counts is written last, so a table listed in it is complete.
+lost executor recomputes only from stored files. Each run writes to a folder
+of its own and publishes its tables there as semicolon-separated files stamped
+with the run time. The manifest that names the run is written last, so the
+latest manifest always lists complete tables, also after a run that stopped.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from ..sources.inputs import Inputs
 from ..sources.published import publish_table, publish_path, footer_text
 from ..sources.tables import save_table
-from . import dimensions, finance, harmonize, indicators, quality
+from . import diff, dimensions, finance, harmonize, indicators, quality
 
 # Order in which the issue reports are published.
 PUBLISH_ORDERS = {
@@ -139,34 +140,58 @@ def write_and_publish(spark: SparkSession, tables: dict, folder: str, publish_ro
     with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
         counts = dict(pool.map(lambda item: publish(*item), list(first.items())))
         counts.update(pool.map(lambda item: publish(item[0], item[1](written)), list(later.items())))
-    manifest = spark.createDataFrame([(n, counts[n]) for n in tables],
-                                     "table_name string, rows bigint") \
+    manifest = spark.createDataFrame([(n, counts[n], publish_path(publish_root, n, snapshot)) for n in tables],
+                                     "table_name string, rows bigint, path string") \
         .withColumn("published_at", F.lit(footer))
     return save_table(manifest, "_manifest", folder).select("table_name", "rows")
 
 
-def full_refresh(inputs: Inputs, folder: str, publish_root: str, as_of: _dt.date,
+def new_run(base: str) -> str:
+    """A folder for one run; names sort by start time."""
+    started = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/runs/{started}-{uuid.uuid4().hex[:6]}"
+
+
+def latest_manifest(spark: SparkSession, base: str) -> DataFrame | None:
+    """The manifest of the last complete run below ``base``, or None."""
+    pattern = f"{base.rstrip('/')}/runs/*/tables/_manifest/_SUCCESS"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop)
+    if not found:
+        return None
+    return spark.read.parquet(str(max(str(f.getPath().getParent()) for f in found)))
+
+
+def full_refresh(inputs: Inputs, base: str, as_of: _dt.date,
                  years: Sequence[str], run_time: _dt.datetime) -> DataFrame:
     """Harmonise, scope, build every dimension, indicator and quality table,
-    write and publish them all; returns the manifest."""
-    core = core_tables(inputs, folder)
-    tables = table_plans(inputs, core, as_of, years, FULL_RUN_TABLES, folder)
-    return write_and_publish(inputs.spark, tables, folder, publish_root, run_time)
-
-
-def snapshot_replay(inputs: Inputs, snapshot_date: str, folder: str, publish_root: str,
-                    run_time: _dt.datetime) -> DataFrame:
-    """Rebuild the harmonised tables, directory, timeline, resources and
-    every indicator from the reports frozen on ``snapshot_date`` (with live
-    dimensions and finance), published under that date."""
-    day = F.lit(snapshot_date).cast("date")
-    frozen = inputs.with_overrides(
-        f"snapshot {snapshot_date}",
-        services=inputs["services_snapshot"].where(F.col("snapshot_date") == day)
-        .drop("snapshot_date"),
-        standards=inputs["standards_snapshot"].where(F.col("snapshot_date") == day)
-        .drop("snapshot_date"))
-    folder = f"{folder.rstrip('/')}/snapshots/{snapshot_date}"
-    core = core_tables(frozen, folder)
-    tables = table_plans(frozen, core, run_time.date(), (), SNAPSHOT_TABLES, folder)
-    return write_and_publish(inputs.spark, tables, folder, publish_root, run_time, snapshot_date)
+    write and publish them all below ``base``; returns the manifest."""
+    run = new_run(base)
+    core = core_tables(inputs, f"{run}/tables")
+    tables = table_plans(inputs, core, as_of, years, FULL_RUN_TABLES, f"{run}/tables")
+    return write_and_publish(inputs.spark, tables, f"{run}/tables", f"{run}/published", run_time)
+
+
+def frozen_inputs(inputs: Inputs, snapshot_date: str) -> Inputs:
+    """``inputs`` with the reports and program finance frozen on that date."""
+    def rows(name: str) -> DataFrame:
+        return inputs[name].where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date")).drop("snapshot_date")
+    return inputs.with_overrides(
+        f"snapshot {snapshot_date}", services=rows("services_snapshot"), standards=rows("standards_snapshot"),
+        program_finance=rows("program_finance_snapshot"))
+
+
+def snapshot_replay(inputs: Inputs, snapshot_date: str, base: str, run_time: _dt.datetime) -> DataFrame:
+    """Rebuild the harmonised tables, directory, timeline, resources and every
+    indicator from what was frozen on ``snapshot_date`` (with live dimensions),
+    compare services and standards with the live ones, and publish all of it
+    under that date."""
+    run = new_run(f"{base.rstrip('/')}/snapshots/{snapshot_date}")
+    frozen = frozen_inputs(inputs, snapshot_date)
+    core, live = core_tables(frozen, f"{run}/tables"), core_tables(inputs, f"{run}/live")
+    tables = table_plans(frozen, core, run_time.date(), (), SNAPSHOT_TABLES, f"{run}/tables")
+    for name, table, key in (("si_comparison", "si", "fy_org_id_service_id"),
+                             ("ss_comparison", "ss", "fy_org_id_service_id_std_id")):
+        tables[name] = diff.compare_versions(core[table], live[table], key, snapshot_date, "live").orderBy(
+            diff.section_order(), F.col("key").asc_nulls_last(), "field")
+    return write_and_publish(inputs.spark, tables, f"{run}/tables", f"{run}/published", run_time, snapshot_date)

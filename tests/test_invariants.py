@@ -67,6 +67,61 @@ def test_publish_round_trip(spark, scratch):
         ("  lead", "trail  ", None, "False", "2025-06-01_08:30:05", "2025-06-01")])
 
 
+def test_rows_that_look_like_header_or_footer_survive(spark, scratch):
+    rows = [("x", "y"), ("Timestamp:2025-01-01_00:00:00", None), ("a", "b")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    publish_tables(spark, {"look": df}, f"{scratch}/pub", dt.datetime(2025, 6, 1))
+    back = read_published(spark, f"{scratch}/pub/look.csv").select("x", "y")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    publish_tables(spark, {"none": df.where("false")}, f"{scratch}/pub", dt.datetime(2025, 6, 1))
+    assert read_published(spark, f"{scratch}/pub/none.csv").count() == 0
+
+
+def test_versions_with_repeated_keys_are_compared(spark):
+    base = spark.createDataFrame(
+        [("1", "5", "a"), ("1", "6", "a"), ("2", "x", None), ("3", "q", "q"), ("4", "7", "a"), ("4", "7", "a")],
+        "k string, a string, b string")
+    comp = spark.createDataFrame(
+        [("1", "5.0", "a"), ("1", " 8 ", "a"), ("2", "x", "new"), ("5", "q", "q"), ("4", "7", "a")],
+        "k string, a string, b string")
+    found = sorted(tuple(r)[:6] for r in diff.compare_versions(base, comp, "k", "then", "live").collect())
+    assert found == [
+        ("1", "a", "6", "8", "diffs", None), ("1", "rows", "1", "1", "repeats", None),
+        ("3", "record only in base (then)", "3", None, "records_only", "base"),
+        ("4", "rows", "1", "0", "repeats", None),
+        ("5", "record only in comp (live)", None, "5", "records_only", "comp")]
+
+
+def test_a_stopped_refresh_leaves_the_last_manifest(spark, sf0001, scratch, monkeypatch):
+    from servicelens.plans import refresh
+    base = f"{scratch}/refresh"
+    inputs = jobs.Inputs(spark, sf0001)
+    monkeypatch.setattr(refresh, "FULL_RUN_TABLES", ("si", "dept"))
+    run = lambda: refresh.full_refresh(inputs, base, dt.date(2026, 6, 1), ("2024-2025",), dt.datetime(2026, 6, 1))
+    first = {r.table_name: r.rows for r in run().collect()}
+    monkeypatch.setattr(refresh, "publish_table", lambda *a, **k: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        run()
+    listed = refresh.latest_manifest(spark, base).collect()
+    assert {r.table_name: r.rows for r in listed} == first
+    assert all(read_published(spark, r.path).count() == r.rows for r in listed)
+
+
+def test_an_empty_source_is_reported(spark, sf0001):
+    inputs = jobs.Inputs(spark, sf0001)
+    empty = inputs.with_overrides("test", services_legacy=inputs["services_legacy"].where("false"))
+    from servicelens.plans import checks
+    found = {r.source: r for r in checks.merge_row_reconciliation(
+        empty, jobs.harmonised_services(empty, tag_source=True), jobs.harmonised_standards(empty, tag_source=True)).collect()}
+    assert len(found) == 4 and found["services_legacy"].source_rows == 0 and not found["services_legacy"].passed
+
+
+def test_numbers_are_told_from_lookalikes(spark):
+    from servicelens.plans import checks
+    df = spark.createDataFrame([("12d", "NaN", "1.5", "7"), ("1", "2", "3", "8")], "a string, b string, c string, d string")
+    assert [r.datatype for r in checks.type_profile({"t": df}).collect()] == ["string", "string", "float", "int"]
+
+
 def test_results_do_not_depend_on_partition_count(spark, sf0001):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
