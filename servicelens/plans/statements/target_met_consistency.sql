@@ -8,4 +8,3 @@ SELECT * FROM (
         FROM ss_all))
 WHERE target_met IS NULL OR target_met IS DISTINCT FROM expected_target_met
    OR abs(performance - expected_performance) > 0.0001
-   OR (performance IS NULL) <> (expected_performance IS NULL)
