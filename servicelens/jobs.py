@@ -120,6 +120,9 @@ def program_directory(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- indicators
 
+# Indicators that match standards to in-scope services take all harmonised
+# standards: restricting these first would only repeat the match.
+
 def channel_volumes(spark: SparkSession, root: str) -> DataFrame:
     """Application volume by service, year and channel (``si_vol``)."""
     si, _ = in_scope(Inputs(spark, root))
@@ -152,8 +155,9 @@ def online_rules_by_service(spark: SparkSession, root: str) -> DataFrame:
 
 def standards_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard measure 1: share of services with a service standard."""
-    si, ss = in_scope(Inputs(spark, root))
-    return indicators.standards_coverage(si, ss)
+    inputs = Inputs(spark, root)
+    si, ss_all = in_scope(inputs)[0], harmonised_standards(inputs)
+    return indicators.standards_coverage(si, ss_all)
 
 
 def standards_met(spark: SparkSession, root: str) -> DataFrame:
@@ -194,8 +198,9 @@ def high_volume_online(spark: SparkSession, root: str) -> DataFrame:
 
 def high_volume_standards(spark: SparkSession, root: str) -> DataFrame:
     """Results indicator 10 per year."""
-    si, ss = in_scope(Inputs(spark, root))
-    return indicators.high_volume_standards(si, ss)
+    inputs = Inputs(spark, root)
+    si, ss_all = in_scope(inputs)[0], harmonised_standards(inputs)
+    return indicators.high_volume_standards(si, ss_all)
 
 
 def high_volume_uptake(spark: SparkSession, root: str) -> DataFrame:
@@ -212,8 +217,9 @@ def feedback_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def annual_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Yearly results scorecard, published as ``drr_all``."""
-    si, ss = in_scope(Inputs(spark, root))
-    return save_table(indicators.annual_scorecard(si, ss), "drr_all")
+    inputs = Inputs(spark, root)
+    si, ss_all = in_scope(inputs)[0], harmonised_standards(inputs)
+    return save_table(indicators.annual_scorecard(si, ss_all), "drr_all")
 
 
 def service_features(spark: SparkSession, root: str) -> DataFrame:
@@ -254,8 +260,9 @@ def external_online(spark: SparkSession, root: str) -> DataFrame:
 
 def external_standards(spark: SparkSession, root: str) -> DataFrame:
     """Data pack: standards of external services met per year."""
-    si, ss = in_scope(Inputs(spark, root))
-    return indicators.external_standards(indicators.service_features(si), ss)
+    inputs = Inputs(spark, root)
+    si, ss_all = in_scope(inputs)[0], harmonised_standards(inputs)
+    return indicators.external_standards(indicators.service_features(si), ss_all)
 
 
 def external_high_volume_online(spark: SparkSession, root: str) -> DataFrame:
@@ -266,14 +273,16 @@ def external_high_volume_online(spark: SparkSession, root: str) -> DataFrame:
 
 def external_high_volume_standards(spark: SparkSession, root: str) -> DataFrame:
     """Data pack: standards of high-volume external services met per year."""
-    si, ss = in_scope(Inputs(spark, root))
-    return indicators.external_high_volume_standards(indicators.service_features(si), ss)
+    inputs = Inputs(spark, root)
+    si, ss_all = in_scope(inputs)[0], harmonised_standards(inputs)
+    return indicators.external_high_volume_standards(indicators.service_features(si), ss_all)
 
 
 def metric_pack(spark: SparkSession, root: str) -> DataFrame:
     """Data pack metrics transposed, one column per fiscal year (``dp_metrics``)."""
-    si, ss = in_scope(Inputs(spark, root))
-    return indicators.metric_pack(si, ss)
+    inputs = Inputs(spark, root)
+    si, ss_all = in_scope(inputs)[0], harmonised_standards(inputs)
+    return indicators.metric_pack(si, ss_all)
 
 
 def top_services(spark: SparkSession, root: str) -> DataFrame:

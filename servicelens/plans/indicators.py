@@ -326,13 +326,40 @@ def feedback_coverage(si: DataFrame) -> DataFrame:
 
 
 def annual_scorecard(si: DataFrame, ss: DataFrame) -> DataFrame:
-    """``drr_all``: the four results indicators on one row per year."""
-    parts = [high_volume_online(si), high_volume_standards(si, ss),
-             high_volume_uptake(si), feedback_coverage(si)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.join(part, "fiscal_yr", "full")
-    return out
+    """``drr_all``: the four results indicators on one row per year.
+
+    One aggregate per service and year holds what all four need, so services
+    are read once. An indicator is null in a year without services it covers.
+    """
+    apps = to_count_sql("num_applications_total")
+    hv = f"({EXTERNAL} AND {apps} >= {HIGH_VOLUME_THRESHOLD})"
+    contacts = f"({EXTERNAL} AND {apps} + {to_count_sql('num_phone_enquiries')} >= {HIGH_VOLUME_THRESHOLD})"
+    among = lambda value: _sum(f"CASE WHEN {hv} THEN {value} ELSE 0 END")
+    services = si.groupBy(*SERVICE_KEY).agg(
+        A(f"count_if({hv})", "hv"), A(among(N), "n"), A(among(NA), "na"),
+        A(among(to_count_sql("num_applications_online")), "online"), A(among(apps), "apps"),
+        A(f"count_if({contacts})", "contacts"),
+        A("count_if(NOT coalesce(client_feedback_channel = 'NON', false))", "feedback"))
+    services = flag_exists(services, ss.where("target_met = 'Y'"), SERVICE_KEY, "met")
+    covered = "hv > 0 AND na <> hv * 6"
+    counts = {
+        "hv_service_count": f"nullif(count_if({covered}), 0)",
+        "hv_online_e2e_count": f"CASE WHEN count_if({covered}) > 0 THEN count_if({covered} AND n = 0) END",
+        "hvte_services_count": "nullif(sum(contacts), 0)",
+        "hvte_services_count_meeting_standard":
+            "CASE WHEN sum(contacts) > 0 THEN sum(CASE WHEN met THEN contacts ELSE 0 END) END",
+        "hv_online_applications": "CASE WHEN sum(hv) > 0 THEN sum(online) END",
+        "hv_total_applications": "CASE WHEN sum(hv) > 0 THEN sum(apps) END",
+        "service_count": "count_if(org_id IS NOT NULL AND service_id IS NOT NULL)",
+        "service_with_feedback_count": "sum(feedback)",
+    }
+    years = services.groupBy("fiscal_yr").agg(*(A(f"CAST({sql} AS bigint)", name) for name, sql in counts.items()))
+    names = list(counts)
+    scores = {"dr2467_pip9_score": (1, 0), "dr2468_pip10_score": (3, 2), "dr2469_pip12_score": (4, 5), "pip18_score": (7, 6)}
+    columns = ["fiscal_yr"]
+    for k, (score, (part, whole)) in enumerate(scores.items()):
+        columns += [*names[2 * k:2 * k + 2], f"{safe_ratio_sql(names[part], names[whole], 100)} AS {score}"]
+    return years.selectExpr(*columns)
 
 
 # ------------------------------------------------------------------ data pack
@@ -501,30 +528,39 @@ def external_high_volume_online(features: DataFrame) -> DataFrame:
     return y.selectExpr("fiscal_yr", *_as(_ext_hv_columns()))
 
 
-def _external_standard_counts(features: DataFrame, ss: DataFrame, high_volume: bool,
-                              suffix: str) -> DataFrame:
-    cond = "external AND highvolume" if high_volume else "external"
-    ext_keys = features.where(f"{cond} AND {_not_null(*SERVICE_KEY)}").select(*SERVICE_KEY).distinct()
+def external_standard_counts(features: DataFrame, ss: DataFrame) -> DataFrame:
+    """Per year, standards of external services with a result and met, and
+    the same for high-volume ones, from one pass over the standards. The
+    high-volume measures are null in a year without such standards."""
+    services = (features.where(f"external AND {_not_null(*SERVICE_KEY)}").groupBy(*SERVICE_KEY)
+                .agg(A("bool_or(highvolume)", "_hv")))
     std_key = ["fiscal_yr", "org_id", "service_id", "service_standard_id"]
-    per_std = (ss.where(_not_null(*std_key)).join(ext_keys, SERVICE_KEY, "left_semi")
-               .groupBy(*std_key)
-               .agg(A("bool_or(target_met IN ('Y', 'N'))", "_result"),
-                    A("bool_or(target_met = 'Y')", "_met")))
-    total, met = f"total_standards_{suffix}", f"total_standards_met_{suffix}"
-    return (per_std.groupBy("fiscal_yr")
-            .agg(A("count_if(_result)", total), A("count_if(_met)", met))
-            .selectExpr("fiscal_yr", total, met,
-                        f"{safe_ratio_sql(met, total)} AS {suffix}_standard_met_percentage"))
+    per_std = (ss.where(_not_null(*std_key)).groupBy(*std_key)
+               .agg(A("bool_or(target_met IN ('Y', 'N'))", "_result"), A("bool_or(target_met = 'Y')", "_met"))
+               .join(services, SERVICE_KEY))
+    counts = per_std.groupBy("fiscal_yr").agg(
+        A("count_if(_result)", "total_standards_ext"), A("count_if(_met)", "total_standards_met_ext"),
+        A("CASE WHEN count_if(_hv) > 0 THEN count_if(_hv AND _result) END", "total_standards_ext_hv"),
+        A("CASE WHEN count_if(_hv) > 0 THEN count_if(_hv AND _met) END", "total_standards_met_ext_hv"))
+    return counts.selectExpr("*", *(
+        f"{safe_ratio_sql(f'total_standards_met_{k}', f'total_standards_{k}')} AS {k}_standard_met_percentage"
+        for k in ("ext", "ext_hv")))
+
+
+def _standard_measures(counts: DataFrame, kind: str) -> DataFrame:
+    total = f"total_standards_{kind}"
+    return counts.where(f"{total} IS NOT NULL").select(
+        "fiscal_yr", total, f"total_standards_met_{kind}", f"{kind}_standard_met_percentage")
 
 
 def external_standards(features: DataFrame, ss: DataFrame) -> DataFrame:
     """Per year, standards of external services with a result and met."""
-    return _external_standard_counts(features, ss, False, "ext")
+    return _standard_measures(external_standard_counts(features, ss), "ext")
 
 
 def external_high_volume_standards(features: DataFrame, ss: DataFrame) -> DataFrame:
     """Per year, standards of high-volume external services with a result and met."""
-    return _external_standard_counts(features, ss, True, "ext_hv")
+    return _standard_measures(external_standard_counts(features, ss), "ext_hv")
 
 
 # Data-pack metrics in published order, with the names they are published under.
@@ -566,21 +602,18 @@ def metric_pack_wide(si: DataFrame, ss: DataFrame) -> DataFrame:
         *_as(_ext_online_columns(), "_keys_ext > 0"),
         *_as(_ext_hv_columns(), "_keys_ext_hv > 0"))
     return (services.join(external_programs(si), "fiscal_yr", "left")
-            .join(external_standards(features, ss), "fiscal_yr", "left")
-            .join(external_high_volume_standards(features, ss), "fiscal_yr", "left"))
+            .join(external_standard_counts(features, ss), "fiscal_yr", "left"))
 
 
 def metric_pack(si: DataFrame, ss: DataFrame) -> DataFrame:
     """``dp_metrics``: one row per metric (in published order), one double
     column per fiscal year.
 
-    The per-year metrics (a handful of rows) are checkpointed to the
-    cluster's checkpoint folder, so finding the year columns and pivoting
-    read them once instead of recomputing the aggregates.
+    The per-year metrics are a handful of rows. They are computed once and
+    turned from there.
     """
-    wide = metric_pack_wide(si, ss)
-    if wide.sparkSession.sparkContext.getCheckpointDir():
-        wide = wide.checkpoint(eager=True)
+    once = metric_pack_wide(si, ss)
+    wide = once.sparkSession.createDataFrame(once.collect(), once.schema)
     years = sorted(r.fiscal_yr for r in wide.select("fiscal_yr").collect()
                    if r.fiscal_yr is not None)
     metrics = ", ".join(f"struct({i + 1} AS metric_order, '{name}' AS metric, "

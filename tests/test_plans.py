@@ -38,3 +38,17 @@ def test_ranking_limits_each_task(spark, sf0001):
     text = indicators.top_services(si)._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
     assert df.count() > 0
+
+
+@pytest.mark.parametrize("name, most", [
+    ("annual_scorecard", 1), ("metric_pack_wide", 3), ("volume_variation", 2), ("repeated_service_keys", 1)])
+def test_services_are_scanned_few_times(spark, sf0001, name, most):
+    from servicelens.plans import checks, indicators, quality
+    inputs = jobs.Inputs(spark, sf0001)
+    si_all, ss_all = jobs.harmonised_services(inputs), jobs.harmonised_standards(inputs)
+    si, _ = jobs.in_scope(inputs)
+    df = {"annual_scorecard": lambda: indicators.annual_scorecard(si, ss_all),
+          "metric_pack_wide": lambda: indicators.metric_pack_wide(si, ss_all),
+          "volume_variation": lambda: quality.volume_variation(si_all),
+          "repeated_service_keys": lambda: checks.repeated_service_keys(si_all, ss_all)}[name]()
+    assert 0 < plan_text(df).count("/services.parquet") <= most
