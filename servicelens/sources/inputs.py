@@ -4,7 +4,7 @@ Every input is read with a declared schema, never an inferred one: report
 cells stay text exactly as typed (``NA``, ``ND`` and ``.`` survive) and a
 column missing from a file reads as null instead of shifting the layout.
 Parquet inputs prune to the columns a job uses; CSV inputs are read with
-the same schemas through :func:`read_report_csv`.
+by header name through :func:`read_report_csv`.
 """
 
 from __future__ import annotations
@@ -115,39 +115,68 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_report_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a comma-separated report file with header as declared text.
+CSV_OPTIONS = {
+    "escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def read_report_csv(spark: SparkSession, files: list, name: str) -> DataFrame:
+    """Read comma-separated report files with header lines as table ``name``.
 
-    Only the empty field is null; ``NA``, ``ND`` and ``.`` stay as text.
-    Quoted fields may hold newlines, and white space inside values is kept.
-    A multi-line CSV cannot be split, so convert such files to Parquet once
-    and run the jobs over the Parquet copy.
+    Each value goes to the column its file's header names, whatever the order;
+    a column that a file lacks is null and one that the table lacks is left
+    out. All cells stay text, so ``NA``, ``ND`` and ``.`` survive, as do line
+    breaks and surrounding spaces; only an empty cell is null. Files with the
+    same header are read together, each file whole by one task.
     """
-    return (spark.read.schema(schema_of(name))
-            .option("header", True).option("multiLine", True)
-            .option("escape", '"').option("encoding", "UTF-8")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("enforceSchema", False)
-            .csv(path))
+    reader = spark.read.option("multiLine", True).options(**CSV_OPTIONS)
+    by_header: dict = {}
+    for file in files:
+        first = reader.csv(file).first()
+        if first is not None:
+            by_header.setdefault(tuple(first), []).append(file)
+    wanted = schema_of(name).fieldNames()
+    out = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in wanted))
+    for header, same in sorted(by_header.items(), key=str):
+        # Numbered names, since a header may repeat or leave out a name.
+        numbered = ", ".join(f"c{i} string" for i in range(len(header)))
+        at = {str(c).strip(): i for i, c in reversed(list(enumerate(header)))}
+        rows = reader.schema(numbered).option("header", True).option("enforceSchema", True).csv(same)
+        out = out.union(rows.selectExpr(*(
+            f"nullif(c{at[c]}, '') AS `{c}`" if c in at else f"CAST(NULL AS string) AS `{c}`" for c in wanted)))
+    return out
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 class Inputs:
     """Lazily opened inputs of one data folder (live or a copy of it).
 
     ``overrides`` replaces named inputs with given DataFrames, which is how a
-    snapshot replay swaps in the frozen service and standard reports.
+    snapshot replay swaps in the frozen service and standard reports. An input
+    that the folder lacks is read from ``backup``, a folder with copies; where
+    each input was read from is recorded in ``read_from``.
     """
 
     def __init__(self, spark: SparkSession, root: str, overrides: dict | None = None,
-                 label: str = "live"):
+                 label: str = "live", backup: str | None = None):
         self.spark = spark
         self.root = root
         self.label = label
+        self.backup = backup
+        self.read_from: dict[str, str] = {}
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_input(self.spark, self.root, name)
+            root = self.root
+            if self.backup and not exists(self.spark, f"{root.rstrip('/')}/{name}.parquet"):
+                root = self.backup
+            self._frames[name] = read_input(self.spark, root, name)
+            self.read_from[name] = root
         return self._frames[name]
 
     def headers(self, name: str) -> list:
@@ -158,4 +187,4 @@ class Inputs:
         """A copy named ``label`` with ``frames`` in place of those inputs."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Inputs(self.spark, self.root, merged, label)
+        return Inputs(self.spark, self.root, merged, label, self.backup)

@@ -107,6 +107,28 @@ def test_a_stopped_refresh_leaves_the_last_manifest(spark, sf0001, scratch, monk
     assert all(read_published(spark, r.path).count() == r.rows for r in listed)
 
 
+def test_report_files_are_read_by_header(spark, scratch):
+    from pathlib import Path
+
+    from servicelens.sources.inputs import read_report_csv
+    # Made-up report cells with the characters a file must carry.
+    texts = {"a.csv": 'service_id,fiscal_yr,extra,owner_org\n" 7 ",2023-2024,x,"A ""b"", c\nd"\n',
+             "b.csv": 'fiscal_yr,service_id\n2024-2025,NA\n2024-2025,\n', "none.csv": ""}
+    files = []
+    for name, text in texts.items():
+        files.append(f"{scratch}/{name}")
+        Path(files[-1]).write_text(text, encoding="utf-8")
+    found = read_report_csv(spark, files, "services")
+    assert "extra" not in found.columns and "service_name_en" in found.columns
+    rows = sorted((tuple(r) for r in found.select("fiscal_yr", "service_id", "owner_org").collect()), key=str)
+    assert rows == [("2023-2024", " 7 ", 'A "b", c\nd'), ("2024-2025", "NA", None), ("2024-2025", None, None)]
+
+
+def test_a_missing_input_is_read_from_its_copy(spark, sf0001, scratch):
+    inputs = jobs.Inputs(spark, f"{scratch}/no-such-folder", backup=sf0001)
+    assert inputs["org_aliases"].count() > 0 and inputs.read_from == {"org_aliases": sf0001}
+
+
 def test_an_empty_source_is_reported(spark, sf0001):
     inputs = jobs.Inputs(spark, sf0001)
     empty = inputs.with_overrides("test", services_legacy=inputs["services_legacy"].where("false"))
