@@ -9,9 +9,7 @@ and contract checks work on schema metadata, a handful of names per table.
 
 from __future__ import annotations
 
-from typing import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.fiscal import clean_fiscal_year_sql, end_year_sql
