@@ -28,8 +28,9 @@ from .text import Slice, mix, prefix_hashes, run_hashes, slices, span_hashes
 WINDOW = 50
 # Length of the short runs; a window holds WINDOW - RUN + 1 of them.
 RUN = 16
-# Text whose hashes are compared in one task.
-TASK_BYTES = 1 << 25
+# Text whose hashes are compared in one task; comparing takes about 60 times
+# its size in memory.
+TASK_BYTES = 1 << 22
 
 
 @dataclass
