@@ -6,10 +6,8 @@ the exact Jaccard similarity of their full shingle sets; union-find over the
 cluster joins similar lines, and each component keeps the one line that comes
 first. Everything runs as built-in Spark SQL functions.
 
-A signature of every character of a long line would cost more than it tells,
-so long lines are signed by the shingles that begin their words, short lines
-by all shingles. Lines near the limit have both signatures, so that two
-similar lines always share a kind.
+Signatures cover the same shingles as the exact comparison, so the chance that
+two similar lines share a band follows from their similarity alone.
 """
 
 from __future__ import annotations
@@ -25,14 +23,16 @@ SHINGLE = 5
 # cases.
 BANDS = 8
 ROWS = 3
-_LONG, _SHORT = 64, 80
-_FEW_WORDS, _MANY_WORDS = 8, 10
+# Characters whose shingles are taken from one part of a line.
+PART = 64
 
-# Shingles of every character position, and hashes of those that begin words.
+# Shingles of every character position.
 _RUNS = (f"CASE WHEN length({{0}}) < {SHINGLE} THEN array({{0}}) ELSE "
          f"regexp_extract_all({{0}}, '(?s)(?=(.{{{{{SHINGLE}}}}}))', 1) END").format
-_ALL = f"transform({_RUNS('line')}, s -> xxhash64(s))"
-_STARTS = "transform(regexp_extract_all(line, '(?<![^ ])[^ ].{0,7}', 0), s -> xxhash64(s))"
+# Parts of a line that overlap so that each shingle lies in one of them: finding
+# a character by its number takes time that grows with the text before it.
+_PARTS = (f"CASE WHEN length(line) < {SHINGLE} THEN array(line) ELSE "
+          f"regexp_extract_all(line, '(?s)(?=(.{{{SHINGLE},{PART + SHINGLE - 1}}})).{{1,{PART}}}', 1) END")
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -46,18 +46,17 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """``key`` and ``bucket`` for each band of each distinct line."""
-    words = "(length(line) - length(replace(line, ' ', '')) + 1)"
-    kinds = (f"array(CASE WHEN length(line) <= {_SHORT} OR {words} <= {_MANY_WORDS} THEN {_ALL} END, "
-             f"CASE WHEN length(line) >= {_LONG} AND {words} >= {_FEW_WORDS} THEN {_STARTS} END)")
-    values = (lines.selectExpr("key", f"posexplode({kinds}) AS (kind, hashes)")
-              .selectExpr("key", "kind", "explode(hashes) AS h"))
+    values = (lines.groupBy("key").agg(F.min("line").alias("line"))
+              .selectExpr("key", f"explode({_PARTS}) AS part")
+              .selectExpr("key", "part", f"explode(sequence(1, greatest(length(part) - {SHINGLE - 1}, 1))) AS i")
+              .selectExpr("key", f"xxhash64(substr(part, i, {SHINGLE})) AS h"))
     # Each value is the hash nearest to a fixed number, bits compared from the
     # highest: the smallest of the hashes after an exclusive or with it.
     marks = [(k * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) + 1 for k in range(1, BANDS * ROWS + 1)]
-    lowest = values.groupBy("key", "kind").agg(*(
+    lowest = values.groupBy("key").agg(*(
         F.expr(f"min(h ^ {mark}L)").alias(f"m{k}") for k, mark in enumerate(marks)))
     bands = ", ".join(
-        f"xxhash64(kind, {b}, {', '.join(f'm{b * ROWS + r}' for r in range(ROWS))})" for b in range(BANDS))
+        f"xxhash64({b}, {', '.join(f'm{b * ROWS + r}' for r in range(ROWS))})" for b in range(BANDS))
     return lowest.selectExpr("key", f"explode(array({bands})) AS bucket")
 
 
