@@ -70,8 +70,12 @@ def close(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, samples: np.ndarray,
     differ = samples - 2 * threshold * filled
     # The more of the union is sampled, the less the estimate varies.
     unseen = 1 - filled / np.maximum(union, 1)
+    # How many ranges the union fills varies too, most for small sets.
+    empty = np.exp(-union / RANGES)
+    chance = RANGES * empty * (1 - (1 + union / RANGES) * empty)
     expected = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** np.maximum(differ, 0))
-    spread = np.sqrt(4 * filled * threshold * (1 - threshold) * unseen + 2 * np.maximum(differ, 0) ** 2 / SKETCH_BITS)
+    spread = np.sqrt(4 * filled * threshold * (1 - threshold) * unseen + 4 * threshold ** 2 * chance
+                     + 2 * np.maximum(differ, 0) ** 2 / SKETCH_BITS)
     return np.bitwise_count(x ^ y).sum(axis=-1) <= expected + SURE * spread + 1
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
+
 from servicelens.llm import near_duplicates
 from servicelens.llm.components import components
 
@@ -38,6 +40,21 @@ def test_groups_match_all_pairs(table, prose):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(shingles(t, 4)) for i, t, _ in rows}
 
 
+def test_sketches_let_similar_sets_through():
+    draw = np.random.default_rng(6)
+    for union in (60, 150, 500, 3000):
+        # Pairs at similarity 0.8: each set lacks a tenth of the union.
+        sets = []
+        for _ in range(2000):
+            every, tenth = draw.integers(0, 1 << 64, union, dtype=np.uint64), union // 10
+            sets += [np.sort(every[tenth:]), np.sort(every[:-tenth])]
+        bits, held = near_duplicates.odd_sketches(
+            np.concatenate(sets), np.cumsum([0] + [len(x) for x in sets]))
+        sizes = np.full(2000, 2 * (union - union // 10))
+        passed = near_duplicates.close(bits[::2], bits[1::2], sizes, held[::2] + held[1::2], 0.8)
+        assert (~passed).mean() <= 0.002, union
+
+
 def test_one_document_of_each_group_stays(table, prose):
     text = prose(1, 80)
     docs = table([(5, text, "a"), (6, text, "b"), (6, text, "b"), (None, text, "a"), (7, None, "a")])
