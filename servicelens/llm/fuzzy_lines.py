@@ -23,6 +23,10 @@ SHINGLE = 5
 # cases.
 BANDS = 8
 ROWS = 3
+# Members of a bucket that are compared with one another in one step.
+BLOCK = 256
+# Numbers of 64 bits in the bitmap of a line's shingles.
+WORDS = 8
 # Characters whose shingles are taken from one part of a line.
 PART = 64
 
@@ -44,41 +48,82 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .selectExpr("doc_id", "at", "line", "xxhash64(line) AS key"))
 
 
+def _hashes(lines: DataFrame) -> DataFrame:
+    """``key`` and ``h`` for each shingle of each distinct line."""
+    return (lines.groupBy("key").agg(F.min("line").alias("line"))
+            .selectExpr("key", f"explode({_PARTS}) AS part")
+            .selectExpr("key", "part", f"explode(sequence(1, greatest(length(part) - {SHINGLE - 1}, 1))) AS i")
+            .selectExpr("key", f"xxhash64(substr(part, i, {SHINGLE})) AS h"))
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
     """``key`` and ``bucket`` for each band of each distinct line."""
-    values = (lines.groupBy("key").agg(F.min("line").alias("line"))
-              .selectExpr("key", f"explode({_PARTS}) AS part")
-              .selectExpr("key", "part", f"explode(sequence(1, greatest(length(part) - {SHINGLE - 1}, 1))) AS i")
-              .selectExpr("key", f"xxhash64(substr(part, i, {SHINGLE})) AS h"))
     # Each value is the hash nearest to a fixed number, bits compared from the
     # highest: the smallest of the hashes after an exclusive or with it.
     marks = [(k * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) + 1 for k in range(1, BANDS * ROWS + 1)]
-    lowest = values.groupBy("key").agg(*(
+    lowest = _hashes(lines).groupBy("key").agg(*(
         F.expr(f"min(h ^ {mark}L)").alias(f"m{k}") for k, mark in enumerate(marks)))
     bands = ", ".join(
         f"xxhash64({b}, {', '.join(f'm{b * ROWS + r}' for r in range(ROWS))})" for b in range(BANDS))
     return lowest.selectExpr("key", f"explode(array({bands})) AS bucket")
 
 
+def _tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The pairs of line keys whose shingle sets are similar enough."""
     wanted = pairs.selectExpr("a AS key").union(pairs.selectExpr("b")).distinct()
     texts = written(lines.select("key", "line").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")))
-    return (pairs.join(texts.selectExpr("key AS a", "line AS x"), "a")
+    runs = "array_distinct(transform({}, s -> xxhash64(s)))".format
+    # Dealt out by number, since few bytes make much work here. Inlined from an
+    # array so that the condition does not repeat the making of the sets.
+    return (pairs.join(texts.selectExpr("key AS a", "line AS x"), "a").repartition(_tasks(pairs), "b")
             .join(texts.selectExpr("key AS b", "line AS y"), "b")
-            .selectExpr("a", "b", f"array_distinct({_RUNS('x')}) AS xs", f"array_distinct({_RUNS('y')}) AS ys")
-            .selectExpr("a", "b", "size(xs) + size(ys) AS total", "size(array_intersect(xs, ys)) AS shared")
-            .where(f"100 * shared >= {percent} * (total - shared)").select("a", "b"))
+            .selectExpr("a", "b", f"inline(array(struct({runs(_RUNS('x'))} AS xs, {runs(_RUNS('y'))} AS ys)))")
+            .where(f"100 * least(size(xs), size(ys)) >= {percent} * greatest(size(xs), size(ys)) AND "
+                   f"{100 + percent} * size(array_intersect(xs, ys)) >= {percent} * (size(xs) + size(ys))")
+            .select("a", "b"))
+
+
+def _between_components(placed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Pairs of line keys that share a bucket but no component and can be
+    similar. Large buckets are cut into blocks, and each pair of blocks is
+    joined apart.
+
+    Every bit in which two lines' bitmaps differ stands for a shingle that only
+    one of them has, so this discards no similar pair.
+    """
+    sizes = (placed.groupBy("bucket")
+             .agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+             .where("lo <> hi").selectExpr("bucket", f"CAST(ceil(n / {BLOCK}) AS int) AS blocks"))
+    open_ = written(placed.join(sizes, "bucket"))
+    bitmaps = _hashes(lines.join(open_.select("key").distinct(), "key", "left_semi")).groupBy("key").agg(
+        F.count("*").alias("size"), *(
+            F.expr(f"bit_or(CASE WHEN (shiftright(h, 6) & {WORDS - 1}) = {k} "
+                   "THEN shiftleft(1L, CAST(h & 63 AS int)) ELSE 0L END)").alias(f"w{k}") for k in range(WORDS)))
+    dealt = (open_.join(written(bitmaps), "key")
+             .selectExpr("*", "CAST(pmod(xxhash64(key), blocks) AS int) AS mine")
+             .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other"))
+    facts = ["component", "size", *(f"w{k}" for k in range(WORDS))]
+    left = dealt.selectExpr("bucket", "mine AS i", "other AS j", "key AS a", *(f"{c} AS a_{c}" for c in facts))
+    right = dealt.selectExpr("bucket", "other AS i", "mine AS j", "key AS b", *(f"{c} AS b_{c}" for c in facts))
+    differ = " + ".join(f"bit_count(a_w{k} ^ b_w{k})" for k in range(WORDS))
+    tasks = _tasks(placed)
+    return (left.repartition(tasks, "bucket", "i", "j").join(right.repartition(tasks, "bucket", "i", "j"), ["bucket", "i", "j"])
+            .where("a < b AND a_component <> b_component")
+            .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (a_size + b_size)")
+            .select("a", "b").distinct())
 
 
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Components of similar distinct lines: ``key`` and ``component``. Lines
     that resemble no other line do not appear.
 
-    In each round the members of a bucket are compared with one line of it:
-    first with its smallest, then with the smallest that the former ones do
-    not reach. The work of a round is linear in the bucket's size. Rounds end
-    when one finds no new link.
+    First each member of a bucket is compared with the bucket's smallest
+    member, which joins most similar lines in linear work. Only buckets that
+    still hold several components have their members compared in pairs.
     """
     buckets = written(_signatures(lines))
     shared = written(buckets.groupBy("bucket").agg(
@@ -88,21 +133,13 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     pairs = written(shared.where("n = 2").select("a", "b")
                     .union(members.where("a <> key").selectExpr("a", "key")).distinct())
     links = written(_verified(pairs, lines, percent))
-    while True:
-        found = components(links).selectExpr("id AS key", "component")
-        placed = written(members.select("bucket", "key").join(found, "key", "left")
-                         .selectExpr("bucket", "key", "coalesce(component, key) AS component"))
-        ends = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-        rest = placed.join(ends.select("bucket", "lo"), "bucket")
-        centres = rest.where("component <> lo").groupBy("bucket").agg(
-            F.min(F.struct("key", "component")).alias("centre"))
-        more = written(placed.join(centres, "bucket").where("component <> centre.component")
-                       .selectExpr("least(key, centre.key) AS a", "greatest(key, centre.key) AS b")
-                       .distinct().join(pairs, ["a", "b"], "left_anti"))
-        fresh = written(_verified(more, lines, percent))
-        if fresh.isEmpty():
-            return found
-        links, pairs = links.union(fresh), pairs.union(more)
+    found = components(links).selectExpr("id AS key", "component")
+    placed = written(members.select("bucket", "key").join(found, "key", "left")
+                     .selectExpr("bucket", "key", "coalesce(component, key) AS component"))
+    more = written(_between_components(placed, lines, percent).join(pairs, ["a", "b"], "left_anti"))
+    if more.isEmpty():
+        return found
+    return components(links.union(_verified(more, lines, percent))).selectExpr("id AS key", "component")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
