@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import (decontamination, fuzzy_lines, mixing, near_duplicates, quality, repeats, sharding,
-               tokens, toxicity)
+from . import (decontamination, divergence, fuzzy_lines, mixing, near_duplicates, ngram_classifier, quality,
+               repeats, sharding, tokens, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,18 @@ def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and slot along the Hilbert curve."""
     return sharding.along_curve(table(spark, folder, "documents"), shards=16).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard", "cell")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from the labelled ones. Ids whose
+    crc32 leaves no remainder on division by 5 are held out."""
+    docs = table(spark, folder, "documents")
+    held_out = "crc32(CAST(doc_id AS string)) % 5 = 0"
+    labels = table(spark, folder, "labels").where(f"NOT ({held_out})").selectExpr("doc_id", "quality AS label")
+    return ngram_classifier.scores(docs, ngram_classifier.trained(docs, labels)).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", "CAST(score >= 0.3 AS int) AS predicted")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's vocabulary is from the others of its language."""
+    return divergence.source_divergence(table(spark, folder, "documents"))
