@@ -667,8 +667,18 @@ def snapshot_replay(spark: SparkSession, root: str, snapshot_date: str | None =
     """Every table rebuilt from a dated snapshot and published under its date."""
     inputs = Inputs(spark, root)
     snapshot_date = snapshot_date or latest_snapshot_date(inputs)
-    return refresh.snapshot_replay(inputs, snapshot_date, f"{shared_folder(spark)}/servicelens/refresh",
-                                   run_time or _run_time())
+    return refresh.replay_snapshots(inputs, [snapshot_date], f"{shared_folder(spark)}/servicelens/refresh",
+                                    run_time or _run_time()).manifests[snapshot_date]
+
+
+def snapshot_restatements(spark: SparkSession, root: str, run_time: _dt.datetime | None = None) -> DataFrame:
+    """Every snapshot rebuilt, compared and published under its date; returns
+    the organisation scores that have been restated since."""
+    inputs = Inputs(spark, root)
+    found = inputs["services_snapshot"].where("snapshot_date IS NOT NULL").select("snapshot_date").distinct().collect()
+    replay = refresh.replay_snapshots(inputs, sorted(r[0].isoformat() for r in found),
+                                      f"{shared_folder(spark)}/servicelens/refresh", run_time or _run_time())
+    return refresh.restated_scores(replay.scorecards, replay.live_scorecard)
 
 
 def publish_tables(spark: SparkSession, root: str, run_time: _dt.datetime | None = None,

@@ -12,6 +12,8 @@ never multiplies report rows.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 
 from ..functions.values import (canonical_list_sql, contains_any_sql, percent_to_fraction_sql,
@@ -175,7 +177,7 @@ def legacy_program_lists(service_programs: DataFrame) -> DataFrame:
 
 
 def stacked_services(services: DataFrame, services_legacy: DataFrame,
-                     service_programs: DataFrame, tag_source: bool = False) -> DataFrame:
+                     service_programs: DataFrame, tag_source: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Both layouts on current names, not yet resolved to an organisation."""
     columns = _layout_columns(SERVICE_TEXT_COLUMNS, services,
                               _renamed(services_legacy, LEGACY_SERVICE_RENAMES))
@@ -184,7 +186,7 @@ def stacked_services(services: DataFrame, services_legacy: DataFrame,
     legacy_extra = {"program_id": "_legacy_program_id"}
     if tag_source:
         legacy_extra["_source"] = "'services_legacy'"
-    cols = columns + ["_source"] if tag_source else columns
+    cols = [*columns, *keep, *(["_source"] if tag_source else [])]
     current = _conform(services, {}, cols, "owner_org",
                        {"_source": "'services'"} if tag_source else {})
     legacy = _conform(legacy, LEGACY_SERVICE_RENAMES, cols, "department_name_en", legacy_extra)
@@ -213,15 +215,16 @@ def clean_services(resolved: DataFrame, keep=()) -> DataFrame:
 
 def merge_services(services: DataFrame, services_legacy: DataFrame, service_programs: DataFrame,
                    org_aliases: DataFrame, org_profiles: DataFrame,
-                   tag_source: bool = False) -> DataFrame:
+                   tag_source: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Harmonised service table ``si_all``.
 
     With ``tag_source`` a ``_source`` column names the input each row came
-    from, for row reconciliation.
+    from, for row reconciliation. ``keep`` names further columns of both layouts
+    that are carried along, such as the version that a row belongs to.
     """
-    stacked = stacked_services(services, services_legacy, service_programs, tag_source)
+    stacked = stacked_services(services, services_legacy, service_programs, tag_source, keep)
     resolved = resolve_organisations(stacked, org_aliases, department_names(org_profiles))
-    return clean_services(resolved, keep=("_source",) if tag_source else ())
+    return clean_services(resolved, keep=(*keep, *(("_source",) if tag_source else ())))
 
 
 def current_services(services: DataFrame, org_aliases: DataFrame, org_profiles: DataFrame,
@@ -249,11 +252,11 @@ def legacy_services(services_legacy: DataFrame, service_programs: DataFrame,
 
 
 def stacked_standards(standards: DataFrame, standards_legacy: DataFrame,
-                      tag_source: bool = False) -> DataFrame:
+                      tag_source: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Both standard layouts on current names, with typed target and performance."""
     columns = _layout_columns(STANDARD_TEXT_COLUMNS, standards,
                               _renamed(standards_legacy, LEGACY_STANDARD_RENAMES))
-    cols = columns + ["_source"] if tag_source else columns
+    cols = [*columns, *keep, *(["_source"] if tag_source else [])]
     current_extra = {"target": to_double_sql("target"), "performance": to_double_sql("performance")}
     # Legacy expressions are evaluated after the renames.
     cases = " ".join(f"WHEN '{name}' THEN '{code}'" for name, code in STANDARD_TYPE_CODES.items())
@@ -270,16 +273,16 @@ def stacked_standards(standards: DataFrame, standards_legacy: DataFrame,
 
 
 def merge_standards(standards: DataFrame, standards_legacy: DataFrame, org_aliases: DataFrame,
-                    org_profiles: DataFrame, tag_source: bool = False) -> DataFrame:
-    """Harmonised service-standard table ``ss_all``."""
-    stacked = stacked_standards(standards, standards_legacy, tag_source)
+                    org_profiles: DataFrame, tag_source: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Harmonised service-standard table ``ss_all``; see ``merge_services``."""
+    stacked = stacked_standards(standards, standards_legacy, tag_source, keep)
     resolved = resolve_organisations(stacked, org_aliases, department_names(org_profiles))
     key = _service_key_sql()
     exprs = [("upper(channel) AS channel" if c == "channel" else q(c))
              for c in STANDARD_TEXT_COLUMNS if c in resolved.columns]
     exprs += ["org_name_variant", "org_id", "department_en", "department_fr",
               f"{key} AS fy_org_id_service_id",
-              f"concat({key}, '_', service_standard_id) AS fy_org_id_service_id_std_id"]
+              f"concat({key}, '_', service_standard_id) AS fy_org_id_service_id_std_id", *map(q, keep)]
     if tag_source:
         exprs.append("_source")
     return resolved.selectExpr(*exprs)
@@ -290,7 +293,8 @@ def scope_services(si_all: DataFrame) -> DataFrame:
     return si_all.where("service_scope_ext_or_ent").drop("service_scope_ext_or_ent")
 
 
-def scope_standards(ss_all: DataFrame, si: DataFrame) -> DataFrame:
-    """Standards whose parent service key is in scope (``ss``); orphans go."""
-    kept = ss_all.join(si.select(*SERVICE_KEY), list(SERVICE_KEY), "left_semi")
+def scope_standards(ss_all: DataFrame, si: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Standards whose parent service key is in scope (``ss``); orphans go.
+    With ``by`` the parent must agree in those columns too."""
+    kept = ss_all.join(si.select(*by, *SERVICE_KEY), [*by, *SERVICE_KEY], "left_semi")
     return kept.select(*ss_all.columns)

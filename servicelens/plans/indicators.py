@@ -130,19 +130,20 @@ def online_rules_by_service(si: DataFrame) -> DataFrame:
 
 # ------------------------------------------------- organisation-year summary
 
-def org_service_summary(si: DataFrame, ss: DataFrame | None = None) -> DataFrame:
+def org_service_summary(si: DataFrame, ss: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Per org-year, every service measure of the scorecard and the
     reconciliation, from one pre-aggregate per service. Without ``ss`` the
-    standards-coverage counts are 0."""
+    standards-coverage counts are 0. Columns ``by`` group the rows further."""
+    keys = [*by, *ORG_YEAR]
     rows = si.where(_not_null(*ORG_YEAR))
     if ss is None:
         flagged = rows.withColumn("_has_std", F.lit(False))
     else:
-        flagged = flag_exists(rows, ss, SERVICE_KEY, "_has_std")
+        flagged = flag_exists(rows, ss, [*by, *SERVICE_KEY], "_has_std")
     improved = f"{_gap('last_service_improvement')} BETWEEN 0 AND 1"
     other = " + ".join(to_count_sql(c) for c in (
         "num_applications_by_other", "num_applications_by_fax", "num_applications_by_email"))
-    per_service = flagged.groupBy(*ORG_YEAR, "service_id").agg(
+    per_service = flagged.groupBy(*keys, "service_id").agg(
         A("count(1)", "rows"), A("count_if(_has_std)", "std_rows"),
         A(_sum(Y), "y"), A(_sum(N), "n"), A(_sum(NA), "na"),
         A(f"count_if({improved})", "improved_rows"),
@@ -151,7 +152,7 @@ def org_service_summary(si: DataFrame, ss: DataFrame | None = None) -> DataFrame
         A(_sum(to_count_sql("num_applications_by_mail")), "vol_mail"),
         A(_sum(to_count_sql("num_applications_in_person")), "vol_in_person"),
         A(_sum(other), "vol_other"))
-    return per_service.groupBy(*ORG_YEAR).agg(
+    return per_service.groupBy(*keys).agg(
         A(_sum("rows"), "service_rows"), A(_sum("std_rows"), "service_with_std_count"),
         A("count(service_id)", "service_count"),
         A("count_if(service_id IS NOT NULL AND n = 0 AND na < 6)", "online_e2e_count"),
@@ -164,10 +165,10 @@ def org_service_summary(si: DataFrame, ss: DataFrame | None = None) -> DataFrame
         A(_sum("vol_other"), "num_applications_by_other_fax_and_email"))
 
 
-def org_standard_summary(ss: DataFrame) -> DataFrame:
+def org_standard_summary(ss: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per org-year, standards with a met / not-met result and those met."""
     return (ss.where(_not_null(*ORG_YEAR, "service_standard_id", "target_met"))
-            .groupBy(*ORG_YEAR)
+            .groupBy(*by, *ORG_YEAR)
             .agg(A("count_if(target_met IN ('Y', 'N'))", "service_standard_count"),
                  A("count_if(target_met = 'Y')", "service_standard_met")))
 
@@ -179,10 +180,10 @@ def standards_coverage(si: DataFrame, ss: DataFrame) -> DataFrame:
         f"{safe_ratio_sql('service_with_std_count', 'service_rows', 100)} AS maf1_score")
 
 
-def standards_met(ss: DataFrame) -> DataFrame:
+def standards_met(ss: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """MAF 2: share of service standards with a result that met it."""
-    return org_standard_summary(ss).selectExpr(
-        *ORG_YEAR, "service_standard_count", "service_standard_met",
+    return org_standard_summary(ss, by).selectExpr(
+        *by, *ORG_YEAR, "service_standard_count", "service_standard_met",
         f"{safe_ratio_sql('service_standard_met', 'service_standard_count', 100)} AS maf2_score")
 
 
@@ -207,12 +208,14 @@ def recent_improvement(si: DataFrame) -> DataFrame:
         f"{safe_ratio_sql('improved_services_count', 'service_count', 100)} AS maf8_score")
 
 
-def org_scorecard(si: DataFrame, ss: DataFrame) -> DataFrame:
+def org_scorecard(si: DataFrame, ss: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``maf_all``: the five MAF measures on one row per org-year; a measure
-    without that org-year is null, never 0."""
+    without that org-year is null, never 0. With ``by`` there is a scorecard
+    for each value of those columns, all from one pass."""
     has_points = "point_count > 0"
-    services = org_service_summary(si, ss).selectExpr(
-        *ORG_YEAR,
+    keys = [*by, *ORG_YEAR]
+    services = org_service_summary(si, ss, by).selectExpr(
+        *keys,
         "service_rows AS service_count_maf1", "service_with_std_count",
         f"{safe_ratio_sql('service_with_std_count', 'service_rows', 100)} AS maf1_score",
         "service_count AS service_count_maf5", "online_e2e_count",
@@ -223,9 +226,9 @@ def org_scorecard(si: DataFrame, ss: DataFrame) -> DataFrame:
         " END AS maf6_score",
         "service_count AS service_count_maf8", "improved_services_count",
         f"{safe_ratio_sql('improved_services_count', 'service_count', 100)} AS maf8_score")
-    out = services.join(standards_met(ss), ORG_YEAR, "full")
+    out = services.join(standards_met(ss, by), keys, "full")
     return out.select(
-        *ORG_YEAR, "service_count_maf1", "service_with_std_count", "maf1_score",
+        *keys, "service_count_maf1", "service_with_std_count", "maf1_score",
         "service_standard_count", "service_standard_met", "maf2_score",
         "service_count_maf5", "online_e2e_count", "maf5_score",
         "activated_point_count", "point_count", "maf6_score",

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from dataclasses import dataclass
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,9 @@ FULL_RUN_TABLES = (
     "oecd_digital_gov_survey", "si_qa", "ss_qa", "si_qa_report", "ss_qa_report",
 )
 
+# Scores of an organisation's scorecard.
+SCORES = ("maf1_score", "maf2_score", "maf5_score", "maf6_score", "maf8_score")
+
 # Tables rebuilt from a dated snapshot.
 SNAPSHOT_TABLES = (
     "si_all", "ss_all", "si", "ss", "sid_list", "drf", "service_fte_spending", "si_vol",
@@ -181,17 +185,73 @@ def frozen_inputs(inputs: Inputs, snapshot_date: str) -> Inputs:
         program_finance=rows("program_finance_snapshot"))
 
 
-def snapshot_replay(inputs: Inputs, snapshot_date: str, base: str, run_time: _dt.datetime) -> DataFrame:
+def frozen_tables(inputs: Inputs, dates: Sequence[str], folder: str) -> dict:
+    """``si_all``, ``ss_all``, ``si`` and ``ss`` as they were on each of
+    ``dates``, told apart by ``snapshot_date``. All dates are harmonised in one
+    pass and stored by date, so a reader of one date opens only its files."""
+    days = "array(" + ", ".join(f"DATE'{d}'" for d in dates) + ")"
+    by = ["snapshot_date"]
+    frozen = {name: inputs[f"{name}_snapshot"].where(f"array_contains({days}, snapshot_date)")
+              for name in ("services", "standards")}
+    # Legacy reports are closed: each date sees the same ones.
+    legacy = {name: inputs[f"{name}_legacy"].withColumn("snapshot_date", F.explode(F.expr(days))) for name in frozen}
+    shared = inputs["org_aliases"], inputs["org_profiles"]
+
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        return save_table(df, name, folder, by)
+
+    si_all = saved(harmonize.merge_services(frozen["services"], legacy["services"], inputs["service_programs"],
+                                            *shared, keep=by), "si_all")
+    ss_all = saved(harmonize.merge_standards(frozen["standards"], legacy["standards"], *shared, keep=by), "ss_all")
+    si = saved(harmonize.scope_services(si_all), "si")
+    return {"si_all": si_all, "ss_all": ss_all, "si": si, "ss": saved(harmonize.scope_standards(ss_all, si, by), "ss")}
+
+
+@dataclass
+class Replay:
+    """What a replay of snapshots left: per date the manifest of its published
+    tables, and the scorecards of all dates and of the live reports."""
+    manifests: dict[str, DataFrame]
+    scorecards: DataFrame
+    live_scorecard: DataFrame
+
+
+def replay_snapshots(inputs: Inputs, dates: Sequence[str], base: str, run_time: _dt.datetime) -> Replay:
     """Rebuild the harmonised tables, directory, timeline, resources and every
-    indicator from what was frozen on ``snapshot_date`` (with live dimensions),
+    indicator from what was frozen on each of ``dates`` (with live dimensions),
     compare services and standards with the live ones, and publish all of it
-    under that date."""
-    run = new_run(f"{base.rstrip('/')}/snapshots/{snapshot_date}")
-    frozen = frozen_inputs(inputs, snapshot_date)
-    core, live = core_tables(frozen, f"{run}/tables"), core_tables(inputs, f"{run}/live")
-    tables = table_plans(frozen, core, run_time.date(), (), SNAPSHOT_TABLES, f"{run}/tables")
-    for name, table, key in (("si_comparison", "si", "fy_org_id_service_id"),
-                             ("ss_comparison", "ss", "fy_org_id_service_id_std_id")):
-        tables[name] = diff.compare_versions(core[table], live[table], key, snapshot_date, "live").orderBy(
-            diff.section_order(), F.col("key").asc_nulls_last(), "field")
-    return write_and_publish(inputs.spark, tables, f"{run}/tables", f"{run}/published", run_time, snapshot_date)
+    under that date. Live tables are written once for all dates."""
+    run = new_run(f"{base.rstrip('/')}/snapshots")
+    frozen, live = frozen_tables(inputs, dates, f"{run}/tables"), core_tables(inputs, f"{run}/live")
+    scorecards = save_table(indicators.org_scorecard(frozen["si"], frozen["ss"], ["snapshot_date"]), "maf_all",
+                            f"{run}/tables")
+    manifests = {}
+    for date in dates:
+        def then(df: DataFrame) -> DataFrame:
+            return df.where(F.col("snapshot_date") == F.lit(date).cast("date")).drop("snapshot_date")
+        core = {name: then(df) for name, df in frozen.items()}
+        tables = table_plans(frozen_inputs(inputs, date), core, run_time.date(), (), SNAPSHOT_TABLES, run)
+        tables["maf_all"] = then(scorecards)
+        for name, table, key in (("si_comparison", "si", "fy_org_id_service_id"),
+                                 ("ss_comparison", "ss", "fy_org_id_service_id_std_id")):
+            tables[name] = diff.compare_versions(core[table], live[table], key, date, "live").orderBy(
+                diff.section_order(), F.col("key").asc_nulls_last(), "field")
+        manifests[date] = write_and_publish(inputs.spark, tables, f"{run}/manifests/{date}", f"{run}/published",
+                                            run_time, date)
+    return Replay(manifests, scorecards, indicators.org_scorecard(live["si"], live["ss"]))
+
+
+def restated_scores(scorecards: DataFrame, live: DataFrame) -> DataFrame:
+    """Scores that differ between the scorecards of snapshots and the live one.
+
+    One row per ``snapshot_date``, organisation, year and measure whose values
+    are more than 0.000001 apart or of which one is null; an organisation that
+    a scorecard lacks counts as null there. Years that a snapshot does not
+    cover are not compared with it.
+    """
+    keys = ["snapshot_date", *indicators.ORG_YEAR]
+    covered = scorecards.select("snapshot_date", "fiscal_yr").distinct()
+    now = live.join(covered, "fiscal_yr").selectExpr(*keys, *(f"{m} AS live_{m}" for m in SCORES))
+    pairs = ", ".join(f"struct('{m}' AS measure, {m} AS snapshot_value, live_{m} AS live_value)" for m in SCORES)
+    return (scorecards.select(*keys, *SCORES).join(now, keys, "full").selectExpr(*keys, f"inline(array({pairs}))")
+            .where("abs(snapshot_value - live_value) > 0.000001 OR (snapshot_value IS NULL) <> (live_value IS NULL)"))

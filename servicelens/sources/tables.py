@@ -10,6 +10,8 @@ the stage it was running.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import shared_folder
@@ -21,10 +23,11 @@ def table_path(spark: SparkSession, name: str, folder: str | None = None) -> str
     return f"{base}/{name}"
 
 
-def save_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing the previous copy, and
-    return the written table."""
+def save_table(df: DataFrame, name: str, folder: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as table ``name``, in one folder for each value of the
+    columns ``by``, replacing the previous copy, and return the written table."""
     spark = df.sparkSession
     path = table_path(spark, name, folder)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
+    # A partitioned table without rows has no file to take a schema from.
+    return spark.read.schema(df.schema).parquet(path) if by else spark.read.parquet(path)
