@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from .plans import (checks, dictionary, diff, dimensions, finance, harmonize, indicators, quality,
                     refresh, trends)
 from .session import shared_folder
+from .sources.documents import DICTIONARY_SCHEMA, read_documents
 from .sources.inputs import Inputs
 from .sources.published import publish_tables as _publish, read_published
 from .sources.tables import save_table, table_path
@@ -512,6 +513,14 @@ def code_usage(spark: SparkSession, root: str) -> DataFrame:
     return dictionary.code_usage(harmonised_services(inputs), harmonised_standards(inputs), inputs["data_dictionary"])
 
 
+def load_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and codes of the dictionary documents below ``folder``. Broken
+    documents are set aside in table ``dd_broken_documents`` with their files."""
+    documents = save_table(read_documents(spark, folder, DICTIONARY_SCHEMA), "dd_documents")
+    save_table(documents.where("broken IS NOT NULL").select("file", "broken"), "dd_broken_documents")
+    return dictionary.from_documents(documents)
+
+
 # ------------------------------------------------------------------- checks
 
 def fiscal_year_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,22 @@ def choices(dictionary: DataFrame) -> DataFrame:
         "resource_name", "id", "inline(choices)")
 
 
+def from_documents(documents: DataFrame) -> DataFrame:
+    """One row per resource, field and code of nested dictionary documents.
+
+    Codes without a label in either language are left out, and a field without
+    codes gives one row whose ``code``, ``en`` and ``fr`` are null. Broken
+    documents give no rows. Texts come back exactly as written.
+    """
+    labelled = "filter(map_entries(field.choices), c -> c.value.en IS NOT NULL OR c.value.fr IS NOT NULL)"
+    return (documents.where("broken IS NULL").selectExpr("inline(resources)")
+            .selectExpr("resource_name", "explode(fields) AS field")
+            .selectExpr("resource_name", "field.id", "field.label.en AS label_en", "field.label.fr AS label_fr",
+                        "field.required", f"explode_outer({labelled}) AS c")
+            .selectExpr("resource_name", "id", "label_en", "label_fr", "required", "c.key AS code",
+                        "c.value.en AS en", "c.value.fr AS fr"))
+
+
 def code_usage(si_all: DataFrame, ss_all: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Codes that reports use or the dictionary allows, with report rows.
 

@@ -9,7 +9,11 @@ by header name through :func:`read_report_csv`.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -120,6 +124,17 @@ CSV_OPTIONS = {
 }
 
 
+def file_headers(spark: SparkSession, files: list) -> dict[str, list[str]]:
+    """Column names in the first line of each comma-separated file, found for
+    all files in one job that reads each file's first block as plain lines."""
+    if not files:
+        return {}
+    first = (spark.read.text(files).where("_metadata.file_block_start = 0")
+             .selectExpr("input_file_name() AS file", "value", "monotonically_increasing_id() AS line")
+             .groupBy("file").agg(F.expr("min_by(value, line) AS header")))
+    return {unquote(file): next(csv.reader([header.removeprefix("\ufeff")])) for file, header in sorted(first.collect())}
+
+
 def read_report_csv(spark: SparkSession, files: list, name: str) -> DataFrame:
     """Read comma-separated report files with header lines as table ``name``.
 
@@ -127,14 +142,13 @@ def read_report_csv(spark: SparkSession, files: list, name: str) -> DataFrame:
     a column that a file lacks is null and one that the table lacks is left
     out. All cells stay text, so ``NA``, ``ND`` and ``.`` survive, as do line
     breaks and surrounding spaces; only an empty cell is null. Files with the
-    same header are read together, each file whole by one task.
+    same header are read together, each file whole by one task. Files without
+    a line are passed over.
     """
     reader = spark.read.option("multiLine", True).options(**CSV_OPTIONS)
     by_header: dict = {}
-    for file in files:
-        first = reader.csv(file).first()
-        if first is not None:
-            by_header.setdefault(tuple(first), []).append(file)
+    for file, header in file_headers(spark, files).items():
+        by_header.setdefault(tuple(header), []).append(file)
     wanted = schema_of(name).fieldNames()
     out = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in wanted))
     for header, same in sorted(by_header.items(), key=str):
