@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("NA", "ND")
 
 _DECIMAL = "decimal(38,6)"
+# Counts are kept as bigint.
+LARGEST = 2 ** 63 - 1
 
 
 def q(name: str) -> str:
@@ -44,11 +46,13 @@ def to_whole_sql(x: str) -> str:
     Parsing goes through decimal so that ``'123.0'`` reads as 123 while
     ``'NaN'`` or ``'12d'`` (which a double cast would accept) stay null. A
     number beyond the range of bigint reads as the nearest bigint, so that a
-    mistyped huge volume shows up as huge instead of as missing.
+    mistyped huge volume shows up as huge instead of as missing. Sums of
+    counts stop there too, see ``add_counts_sql`` and ``sum_counts_sql``.
     """
-    number = f"least(greatest({number_sql(x)}, -9223372036854775808BD), 9223372036854775807BD)"
+    number = f"least(greatest({number_sql(x)}, -{LARGEST}BD), {LARGEST}BD)"
     return (f"(CASE WHEN {number_sql(x)} IS NOT NULL THEN CAST({number} AS bigint) "
-            f"WHEN {x} RLIKE '^ *[+]?[0-9]{{33,}}([.][0-9]*)? *$' THEN 9223372036854775807L END)")
+            f"WHEN {x} RLIKE '^\\\\s*[-+]?[0-9.]+([eE][+]?[0-9]+)?\\\\s*$' AND try_cast({x} AS double) IS NOT NULL "
+            f"THEN CAST(sign(try_cast({x} AS double)) AS bigint) * {LARGEST}L END)")
 
 
 def to_count_sql(x: str) -> str:
@@ -56,6 +60,19 @@ def to_count_sql(x: str) -> str:
     return f"coalesce({to_whole_sql(x)}, 0L)"
 
 
+def add_counts_sql(*counts: str) -> str:
+    """Sum of counts, none null, that is at most the largest bigint."""
+    total = counts[0]
+    for count in counts[1:]:
+        total = f"coalesce(try_add({total}, {count}), {LARGEST}L)"
+    return total
+
+
+def sum_counts_sql(x: str) -> str:
+    """Aggregate: sum of counts, 0 without any, at most the largest bigint."""
+    return f"coalesce(try_sum({x}), CASE WHEN count({x}) > 0 THEN {LARGEST}L ELSE 0L END)"
+
+
 def to_double_sql(x: str) -> str:
     """Numeric text as double, null when it is not a decimal number."""
     return f"(CASE WHEN {is_number_sql(x)} THEN try_cast({x} AS double) END)"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.fiscal import end_year_after_first_dash_sql
 from ..functions.values import (contains_any_sql, count_equal_sql, is_reported_sql, q,
-                                safe_ratio_sql, to_count_sql, to_whole_sql)
+                                add_counts_sql, safe_ratio_sql, sum_counts_sql, to_count_sql, to_whole_sql)
 from ..operators.relational import flag_exists
 from ..sources.inputs import OS_POINTS
 
@@ -60,7 +60,7 @@ def A(sql: str, alias: str) -> Column:
 
 
 def _sum(sql: str) -> str:
-    return f"CAST(coalesce(sum({sql}), 0) AS bigint)"
+    return sum_counts_sql(f"CAST({sql} AS bigint)")
 
 
 def _not_null(*cols: str) -> str:
@@ -141,8 +141,8 @@ def org_service_summary(si: DataFrame, ss: DataFrame | None = None, by: Sequence
     else:
         flagged = flag_exists(rows, ss, [*by, *SERVICE_KEY], "_has_std")
     improved = f"{_gap('last_service_improvement')} BETWEEN 0 AND 1"
-    other = " + ".join(to_count_sql(c) for c in (
-        "num_applications_by_other", "num_applications_by_fax", "num_applications_by_email"))
+    other = add_counts_sql(*map(to_count_sql, (
+        "num_applications_by_other", "num_applications_by_fax", "num_applications_by_email")))
     per_service = flagged.groupBy(*keys, "service_id").agg(
         A("count(1)", "rows"), A("count_if(_has_std)", "std_rows"),
         A(_sum(Y), "y"), A(_sum(N), "n"), A(_sum(NA), "na"),
@@ -294,8 +294,8 @@ def high_volume_online(si: DataFrame) -> DataFrame:
 def high_volume_standards(si: DataFrame, ss: DataFrame) -> DataFrame:
     """Results indicator 10: share of high-volume external services
     (applications plus phone enquiries) meeting at least one standard."""
-    rows = si.where(f"{EXTERNAL} AND {to_count_sql('num_applications_total')} + "
-                    f"{to_count_sql('num_phone_enquiries')} >= {HIGH_VOLUME_THRESHOLD}")
+    contacts = add_counts_sql(*map(to_count_sql, ("num_applications_total", "num_phone_enquiries")))
+    rows = si.where(f"{EXTERNAL} AND {contacts} >= {HIGH_VOLUME_THRESHOLD}")
     rows = flag_exists(rows.select(*SERVICE_KEY), ss.where("target_met = 'Y'"), SERVICE_KEY, "_met")
     return (rows.groupBy("fiscal_yr")
             .agg(A("count(1)", "hvte_services_count"),
@@ -336,7 +336,7 @@ def annual_scorecard(si: DataFrame, ss: DataFrame) -> DataFrame:
     """
     apps = to_count_sql("num_applications_total")
     hv = f"({EXTERNAL} AND {apps} >= {HIGH_VOLUME_THRESHOLD})"
-    contacts = f"({EXTERNAL} AND {apps} + {to_count_sql('num_phone_enquiries')} >= {HIGH_VOLUME_THRESHOLD})"
+    contacts = f"({EXTERNAL} AND {add_counts_sql(apps, to_count_sql('num_phone_enquiries'))} >= {HIGH_VOLUME_THRESHOLD})"
     among = lambda value: _sum(f"CASE WHEN {hv} THEN {value} ELSE 0 END")
     services = si.groupBy(*SERVICE_KEY).agg(
         A(f"count_if({hv})", "hv"), A(among(N), "n"), A(among(NA), "na"),
@@ -351,8 +351,8 @@ def annual_scorecard(si: DataFrame, ss: DataFrame) -> DataFrame:
         "hvte_services_count": "nullif(sum(contacts), 0)",
         "hvte_services_count_meeting_standard":
             "CASE WHEN sum(contacts) > 0 THEN sum(CASE WHEN met THEN contacts ELSE 0 END) END",
-        "hv_online_applications": "CASE WHEN sum(hv) > 0 THEN sum(online) END",
-        "hv_total_applications": "CASE WHEN sum(hv) > 0 THEN sum(apps) END",
+        "hv_online_applications": f"CASE WHEN sum(hv) > 0 THEN {sum_counts_sql('online')} END",
+        "hv_total_applications": f"CASE WHEN sum(hv) > 0 THEN {sum_counts_sql('apps')} END",
         "service_count": "count_if(org_id IS NOT NULL AND service_id IS NOT NULL)",
         "service_with_feedback_count": "sum(feedback)",
     }
@@ -375,9 +375,8 @@ def service_features(si: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             f"{is_reported_sql('num_applications_by_phone')}) AND "
             f"{is_reported_sql('num_applications_online')} AND "
             f"{is_reported_sql('num_applications_in_person')})")
-    phone = f"({to_count_sql('num_applications_by_phone')} + {to_count_sql('num_phone_enquiries')})"
-    transactions = (f"({to_count_sql('num_applications_total')} + "
-                    f"{to_count_sql('num_phone_enquiries')})")
+    phone, transactions = (add_counts_sql(to_count_sql(c), to_count_sql("num_phone_enquiries"))
+                           for c in ("num_applications_by_phone", "num_applications_total"))
     return si.selectExpr(
         *SERVICE_KEY, f"{EXTERNAL} AS external", f"{omni} AS omnichannel",
         *[f"{to_count_sql(c)} AS {c}" for c in (

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.fiscal import end_year_sql, year_end_date_sql, year_start_date_sql
-from ..functions.values import q, to_count_sql
+from ..functions.values import q, sum_counts_sql, to_count_sql
 
 SERVICE_ROW = ["fiscal_yr", "org_id", "service_id"]
 LIST_KEY = ["fiscal_yr", "service_id", "org_id"]
@@ -174,7 +174,7 @@ def registry_status(si_all: DataFrame, registry: DataFrame) -> DataFrame:
 def standard_volume_by_service(ss_all: DataFrame) -> DataFrame:
     """Standards' total volume per (fiscal_yr, service_id), any organisation."""
     return (ss_all.groupBy("fiscal_yr", "service_id")
-            .agg(A(f"CAST(sum({_volume('total_volume')}) AS bigint)", "total_volume_ss")))
+            .agg(A(sum_counts_sql(_volume("total_volume")), "total_volume_ss")))
 
 
 def _program_items(si_all: DataFrame) -> DataFrame:
@@ -204,15 +204,15 @@ def expired_programs(si_all: DataFrame, programs: DataFrame) -> DataFrame:
 
 def _variation_sql(x: str) -> str:
     """'extreme', 'flat' or null for the volume ``x`` against the ``_n``
-    earlier ones, whose differences from ``_base`` have the sum ``_sum`` and
+    earlier ones, whose differences from ``_base`` (near their mean) have the sum ``_sum`` and
     the sum of squares ``_squares``.
 
     ``|x - mean| > k * s`` is the same as ``a^2 (n - 1) > k^2 n v`` with
     ``a = |n x - sum|`` and ``v = n squares - sum^2``. Both sides are divided
     by a and by k^2 n and compared as whole quotients, then by remainders, so
     no product outgrows 38 digits and the test is exact. Only v itself can be
-    too large. Twenty deviations then exceed any distance between volumes (up
-    to 22 earlier rows), so nothing is extreme.
+    too large, for volumes that lie 10^18 and more apart. The sum of squares in
+    double precision, ``_rough``, then decides.
     """
     big = "CAST({} AS decimal(38,0))".format
     a = big(f"abs(_n * ({big(x)} - _base) - _sum)")
@@ -221,7 +221,9 @@ def _variation_sql(x: str) -> str:
     whole = lambda p, r: f"try_divide({big(f'{p} - {p} % {r}')}, {r})"
     over = (f"CASE WHEN {whole(left, unit)} = {whole(v, a)} THEN "
             f"({left} % {unit}) * {a} > ({v} % {a}) * {unit} ELSE {whole(left, unit)} > {whole(v, a)} END")
-    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN {a} = 0 THEN CASE WHEN {v} = 0 THEN 'flat' END "
+    rough = (f"double({a}) * double({a}) * (_n - 1) > "
+             f"{EXTREME_DEVIATIONS ** 2}D * _n * (_n * _rough - double(_sum) * double(_sum))")
+    return (f"CASE WHEN {v} IS NULL THEN CASE WHEN {rough} THEN 'extreme' END WHEN {a} = 0 THEN CASE WHEN {v} = 0 THEN 'flat' END "
             f"WHEN {v} = 0 OR {over} THEN 'extreme' END")
 
 
@@ -242,10 +244,11 @@ def volume_variation(si_all: DataFrame, min_years: int = MIN_SERIES_YEARS) -> Da
     rows = si_all.where(_not_null(*SERIES_KEY)).selectExpr(
         *SERIES_KEY, "fiscal_yr", f"{_volume('num_applications_total')} AS _v")
     years = rows.groupBy(*SERIES_KEY, "fiscal_yr").agg(
-        A("count_if(_v > 0)", "n"), A("min(CASE WHEN _v > 0 THEN _v END)", "lo"), A("max(_v)", "hi"))
+        A("count_if(_v > 0)", "n"), A("min(CASE WHEN _v > 0 THEN _v END)", "lo"), A("max(_v)", "hi"),
+        A("sum(CASE WHEN _v > 0 THEN double(_v) END)", "sum"))
     # A service has few years, so these lists are short.
     series = (years.groupBy(*SERIES_KEY)
-              .agg(A("max(fiscal_yr)", "_latest"), A("collect_list(struct(fiscal_yr, n, lo, hi))", "_all"))
+              .agg(A("max(fiscal_yr)", "_latest"), A("collect_list(struct(fiscal_yr, n, lo, hi, sum))", "_all"))
               .selectExpr(*SERIES_KEY, "_latest", "filter(_all, y -> y.n > 0) AS _years")
               .where(f"size(_years) >= {int(min_years)}")
               .selectExpr(*SERIES_KEY, "_latest", "filter(_years, y -> y.fiscal_yr < _latest) AS _past",
@@ -253,18 +256,20 @@ def volume_variation(si_all: DataFrame, min_years: int = MIN_SERIES_YEARS) -> Da
               .where("_now IS NOT NULL")
               .selectExpr(*SERIES_KEY, "_latest", "_now", "array_min(transform(_past, y -> y.lo)) AS _base",
                           "array_max(transform(_past, y -> y.hi)) AS _top",
-                          "aggregate(_past, 0L, (a, y) -> a + y.n) AS _rows"))
+                          "aggregate(_past, 0L, (a, y) -> a + y.n) AS _rows",
+                          "aggregate(_past, 0.0D, (a, y) -> a + y.sum) AS _total"))
     distance = ("greatest(abs(double(_now.lo) - _base), abs(double(_now.hi) - _base), "
                 "abs(double(_now.lo) - _top), abs(double(_now.hi) - _top))")
     chosen = series.where(
         f"_base = _top OR {distance} * sqrt(2.0D * _rows) > {0.99 * EXTREME_DEVIATIONS}D * (double(_top) - _base)"
-    ).selectExpr(*SERIES_KEY, "_latest", "CAST(_base AS decimal(38,0)) AS _base")
+    ).selectExpr(*SERIES_KEY, "_latest", "CAST(_total / _rows AS decimal(38,0)) AS _base")
     entry = "concat('(', fiscal_yr, ': ', CAST(_v AS string), ')')"
     earlier, step = "fiscal_yr < _latest AND _v > 0", "CAST(_v - _base AS decimal(19,0))"
     found = (rows.join(chosen, SERIES_KEY).groupBy(*SERIES_KEY, "_latest", "_base")
              .agg(A(f"CAST(count_if({earlier}) AS decimal(19,0))", "_n"),
                   A(f"CAST(sum(CASE WHEN {earlier} THEN {step} END) AS decimal(38,0))", "_sum"),
                   A(f"try_sum(CASE WHEN {earlier} THEN CAST({step} * {step} AS decimal(38,0)) END)", "_squares"),
+                  A(f"sum(CASE WHEN {earlier} THEN double({step}) * double({step}) END)", "_rough"),
                   A(f"array_join(sort_array(collect_list({entry})), ', ')", "history"),
                   A("collect_list(CASE WHEN fiscal_yr = _latest AND _v > 0 THEN _v END)", "_volumes"))
              .withColumn("_spread", F.expr("CAST(try_subtract(try_multiply(_n, _squares), "

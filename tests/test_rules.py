@@ -163,3 +163,34 @@ def test_finance_timeline_example(spark):
         ("2023-2024", "planned", "2023-2024", Decimal("115"), "2023-2024"),
         ("2024-2025", "planned", "2023-2024", Decimal("125"), "2023-2024"),
         ("2025-2026", "planned", "2023-2024", Decimal("135"), "2023-2024")]
+
+
+def test_no_volume_stops_a_report(spark):
+    """Impossible volumes count as the largest bigint, and so do sums beyond it."""
+    largest = 2 ** 63 - 1
+    base = {"fiscal_yr": "2023-2024", "org_id": 1, "service_scope": "EXTERN"}
+    si = si_rows(spark, [dict(base, service_id="1", num_applications_total="1" + "0" * 19, num_phone_enquiries="5"),
+                         dict(base, service_id="2", num_applications_total=" 1e40 ", num_applications_online="7"),
+                         dict(base, service_id="3", num_applications_total="NaN")])
+    ss = spark.createDataFrame([], "fiscal_yr string, org_id long, service_id string, target_met string")
+    features = {r.service_id: r for r in indicators.service_features(si).collect()}
+    assert [features[i].num_transactions_total for i in "123"] == [largest, largest, 0]
+    uptake = indicators.high_volume_uptake(si).first()
+    assert (uptake.hv_online_applications, uptake.hv_total_applications) == (7, largest)
+    card = indicators.annual_scorecard(si, ss).first()
+    assert (card.hv_service_count, card.hv_total_applications, card.hvte_services_count) == (2, largest, 2)
+    assert {r.service_id for r in quality.services_without_applications(si).collect()} == {"3"}
+
+
+def test_extremes_among_huge_volumes(spark):
+    def series(volumes):
+        last = [dict(fiscal_yr="2023-2024", org_id=1, service_id="1", num_applications_total=str(volumes[-1]))]
+        return si_rows(spark, last + [dict(fiscal_yr=f"{2018 + i % 4}-{2019 + i % 4}", org_id=1, service_id="1",
+                                           num_applications_total=str(v)) for i, v in enumerate(volumes[:-1])])
+    assert quality.extreme_volume_variation(series([1] + [119 * 10 ** 16] * 8 + [92 * 10 ** 17])).count() == 1
+    # Exactly twenty deviations from the mean are not extreme.
+    assert quality.extreme_volume_variation(series([10 ** 17 - 1, 10 ** 17, 10 ** 17 + 1, 10 ** 17 + 20])).count() == 0
+    assert quality.extreme_volume_variation(series([10 ** 17 - 1, 10 ** 17, 10 ** 17 + 1, 10 ** 17 + 21])).count() == 1
+    # More rows than 38 digits hold the squares of.
+    many = [1] * 40 + [4 * 10 ** 18] * 40
+    assert quality.extreme_volume_variation(series([*many, 9 * 10 ** 18])).count() == 0
