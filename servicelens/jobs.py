@@ -336,18 +336,17 @@ def _published(df: DataFrame, name: str, order: tuple = ()) -> DataFrame:
     return written
 
 
-def _service_flags(inputs: Inputs, as_of: _dt.date | None) -> DataFrame:
-    """Every harmonised service row with its flags, published as ``si_qa``."""
-    si_all = work_table(inputs, "si_all", harmonised_services(inputs))
-    flags = quality.service_quality_flags(si_all, harmonised_standards(inputs), inputs["service_registry"],
-                                          _programs(inputs), as_of or _dt.date.today(), full=True)
-    return _published(flags, "si_qa")
+def _service_flags(inputs: Inputs, as_of: _dt.date | None, columns: tuple = ("*",)) -> DataFrame:
+    """Harmonised service rows with their flags. The rules read the rows several
+    times, so ``columns`` of them are written once."""
+    si_all = work_table(inputs, "si_all", harmonised_services(inputs).select(*columns))
+    return quality.service_quality_flags(si_all, harmonised_standards(inputs), inputs["service_registry"],
+                                         _programs(inputs), as_of or _dt.date.today(), full=True)
 
 
 def _standard_flags(inputs: Inputs, as_of: _dt.date | None) -> DataFrame:
-    """Every harmonised standard row with its flags, published as ``ss_qa``."""
-    return _published(quality.standard_quality_flags(
-        harmonised_standards(inputs), as_of or _dt.date.today(), full=True), "ss_qa")
+    """Harmonised standard rows with their flags."""
+    return quality.standard_quality_flags(harmonised_standards(inputs), as_of or _dt.date.today(), full=True)
 
 
 def unregistered_service_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -427,7 +426,7 @@ def service_quality_flags(spark: SparkSession, root: str,
                           as_of: _dt.date | None = None) -> DataFrame:
     """Every service quality rule on every harmonised service row; the whole
     rows are published as ``si_qa``."""
-    return _service_flags(Inputs(spark, root), as_of).select(
+    return _published(_service_flags(Inputs(spark, root), as_of), "si_qa").select(
         *quality.SERVICE_ROW, "fy_org_id_service_id", *quality.SERVICE_FLAGS, "fiscal_yr_end_date",
         "mismatched_program_ids", "program_id_latest_valid_fy", "fy_num_applications_total")
 
@@ -436,7 +435,7 @@ def standard_quality_flags(spark: SparkSession, root: str,
                            as_of: _dt.date | None = None) -> DataFrame:
     """The three standard rules on every harmonised standard row; the whole
     rows are published as ``ss_qa``."""
-    return _standard_flags(Inputs(spark, root), as_of).select(
+    return _published(_standard_flags(Inputs(spark, root), as_of), "ss_qa").select(
         *quality.SERVICE_ROW, "service_standard_id", "fy_org_id_service_id_std_id",
         *quality.STANDARD_FLAGS, "fiscal_yr_end_date")
 
@@ -445,7 +444,7 @@ def service_issue_report(spark: SparkSession, root: str, as_of: _dt.date | None
                          years=DEFAULT_REPORT_YEARS) -> DataFrame:
     """Service issues of the report years, published in order of organisation
     and severity (``si_qa_report``)."""
-    report = quality.service_issue_report(_service_flags(Inputs(spark, root), as_of), years)
+    report = quality.service_issue_report(_service_flags(Inputs(spark, root), as_of, quality.RULE_COLUMNS), years)
     return _published(report, "si_qa_report", refresh.PUBLISH_ORDERS["si_qa_report"])
 
 
@@ -474,7 +473,7 @@ def uri_status_audit(spark: SparkSession, root: str) -> DataFrame:
 def quality_scorecard(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
     """Failed rows per organisation, year and quality rule, and their trend."""
     inputs = Inputs(spark, root)
-    return trends.quality_scorecard(_service_flags(inputs, as_of), _standard_flags(inputs, as_of))
+    return trends.quality_scorecard(_service_flags(inputs, as_of, quality.RULE_COLUMNS), _standard_flags(inputs, as_of))
 
 
 def service_turnover(spark: SparkSession, root: str, as_of: _dt.date | None = None) -> DataFrame:
@@ -707,5 +706,5 @@ def published_round_trip(spark: SparkSession, root: str) -> DataFrame:
     recover its timestamp and snapshot date."""
     from .sources.published import publish_path
     folder = f"{shared_folder(spark)}/servicelens/round_trip"
-    publish_tables(spark, root, folder=folder)
+    _publish(spark, {"si": in_scope(Inputs(spark, root))[0]}, folder, _run_time())
     return read_published(spark, publish_path(folder, "si"))

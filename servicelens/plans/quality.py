@@ -29,6 +29,13 @@ EXTREME_DEVIATIONS = 20
 # Distinct reporting years a volume series needs before it is tested.
 MIN_SERIES_YEARS = 4
 
+# Columns of harmonised services that the rules and the issue report read.
+RULE_COLUMNS = (
+    "fiscal_yr", "org_id", "service_id", "department_en", "department_fr", "service_name_en", "service_name_fr",
+    "client_feedback_channel", "os_issue_resolution_feedback", "client_target_groups", "cra_bn_identifier_usage",
+    "program_id", "num_applications_total",
+)
+
 SERVICE_FLAGS = (
     "qa_unregistered_sid", "qa_reused_id", "qa_si_fiscal_yr_out_of_scope",
     "qa_client_feedback_contradiction", "qa_ss_vol_without_si_vol", "qa_no_si_app_volume",
@@ -47,14 +54,14 @@ RULES = {
         "Vérifier l'identifiant et utiliser celui attribué à votre organisation."),
     "qa_reused_id": ("0-Error", "0-Erreur",
         "The service id is registered to another organisation, or was transferred away before the year ended.",
-        "Ask for a new service id, resubmit the service under it and remove the old record.",
+        "Report this service under an id that your organisation holds for the whole year.",
         "L'identifiant de service appartient à une autre organisation ou a été transféré avant la fin de l'exercice.",
-        "Demander un nouvel identifiant, soumettre de nouveau le service et retirer l'ancien enregistrement."),
+        "Déclarer ce service sous un identifiant que votre organisation détient pour tout l'exercice."),
     "qa_si_fiscal_yr_out_of_scope": ("0-Error", "0-Erreur",
         "The fiscal year has not ended yet, so it cannot be reported.",
-        "Resubmit under a closed fiscal year and remove the old record.",
+        "Correct the year if it is mistyped; otherwise report once the year is over.",
         "L'exercice n'est pas encore terminé et ne peut pas être déclaré.",
-        "Soumettre de nouveau sous un exercice terminé et retirer l'ancien enregistrement."),
+        "Corriger l'exercice s'il est mal saisi; sinon, déclarer une fois l'exercice terminé."),
     "qa_client_feedback_contradiction": ("2-Suggestion", "2-Suggestion",
         "The feedback channels and the online feedback interaction point disagree.",
         "Make the online feedback point and the list of feedback channels consistent.",
@@ -97,9 +104,9 @@ RULES = {
         "Revoir les volumes de demandes déclarés."),
     "qa_ss_fiscal_yr_out_of_scope": ("0-Error", "0-Erreur",
         "The fiscal year has not ended yet, so it cannot be reported.",
-        "Resubmit under a closed fiscal year and remove the old record.",
+        "Correct the year if it is mistyped; otherwise report once the year is over.",
         "L'exercice n'est pas encore terminé et ne peut pas être déclaré.",
-        "Soumettre de nouveau sous un exercice terminé et retirer l'ancien enregistrement."),
+        "Corriger l'exercice s'il est mal saisi; sinon, déclarer une fois l'exercice terminé."),
     "qa_performance_over_100": ("0-Error", "0-Erreur",
         "The volume meeting the target is larger than the total volume.",
         "Correct the total volume and the volume meeting the target.",
@@ -485,7 +492,7 @@ URI_ALLOWED_PUNCTUATION = "-._~:/?#@!$&'()*+,;=%"
 
 def malformed_uri_sql(x: str) -> str:
     """Blank, a doubled scheme, no http(s) scheme, or a disallowed character."""
-    t = f"trim({x})"
+    t = f"regexp_replace({x}, '(?U)^\\\\s+|\\\\s+$', '')"
     allowed = "A-Za-z0-9" + "".join("\\\\" + ch for ch in URI_ALLOWED_PUNCTUATION).replace("'", "\\'")
     return (f"({t} = '' OR regexp_count({t}, 'http://') >= 2 OR regexp_count({t}, 'https://') >= 2"
             f" OR NOT (startswith({t}, 'http://') OR startswith({t}, 'https://'))"

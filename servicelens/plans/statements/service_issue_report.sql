@@ -91,8 +91,8 @@ LEFT JOIN hist h ON h.org_id = s.org_id AND h.service_id = s.service_id),
 catalogue (issue, severity_en, severity_fr, description_en, action_en, description_fr, action_fr) AS (
   VALUES
     ('qa_unregistered_sid', '0-Error', '0-Erreur', 'The service id is not in the service id registry.', 'Check the id for typing errors and use the id assigned to your organisation.', 'L''identifiant de service ne figure pas au registre des identifiants.', 'Vérifier l''identifiant et utiliser celui attribué à votre organisation.'),
-    ('qa_reused_id', '0-Error', '0-Erreur', 'The service id is registered to another organisation, or was transferred away before the year ended.', 'Ask for a new service id, resubmit the service under it and remove the old record.', 'L''identifiant de service appartient à une autre organisation ou a été transféré avant la fin de l''exercice.', 'Demander un nouvel identifiant, soumettre de nouveau le service et retirer l''ancien enregistrement.'),
-    ('qa_si_fiscal_yr_out_of_scope', '0-Error', '0-Erreur', 'The fiscal year has not ended yet, so it cannot be reported.', 'Resubmit under a closed fiscal year and remove the old record.', 'L''exercice n''est pas encore terminé et ne peut pas être déclaré.', 'Soumettre de nouveau sous un exercice terminé et retirer l''ancien enregistrement.'),
+    ('qa_reused_id', '0-Error', '0-Erreur', 'The service id is registered to another organisation, or was transferred away before the year ended.', 'Report this service under an id that your organisation holds for the whole year.', 'L''identifiant de service appartient à une autre organisation ou a été transféré avant la fin de l''exercice.', 'Déclarer ce service sous un identifiant que votre organisation détient pour tout l''exercice.'),
+    ('qa_si_fiscal_yr_out_of_scope', '0-Error', '0-Erreur', 'The fiscal year has not ended yet, so it cannot be reported.', 'Correct the year if it is mistyped; otherwise report once the year is over.', 'L''exercice n''est pas encore terminé et ne peut pas être déclaré.', 'Corriger l''exercice s''il est mal saisi; sinon, déclarer une fois l''exercice terminé.'),
     ('qa_client_feedback_contradiction', '2-Suggestion', '2-Suggestion', 'The feedback channels and the online feedback interaction point disagree.', 'Make the online feedback point and the list of feedback channels consistent.', 'Les modes de rétroaction et le point d''interaction en ligne pour la rétroaction se contredisent.', 'Rendre cohérents le point de rétroaction en ligne et la liste des modes de rétroaction.'),
     ('qa_ss_vol_without_si_vol', '2-Suggestion', '2-Suggestion', 'The service standards report volumes but the service reports no applications.', 'Report the service''s application volume by channel.', 'Les normes de service déclarent des volumes, mais le service ne déclare aucune demande.', 'Déclarer le volume de demandes du service par mode de prestation.'),
     ('qa_no_si_app_volume', '2-Suggestion', '2-Suggestion', 'The service reports no application volume.', 'Choose a measure of demand for the service and report it as applications.', 'Le service ne déclare aucun volume de demandes.', 'Choisir une mesure de la demande pour le service et la déclarer comme demandes.'),
@@ -101,7 +101,7 @@ catalogue (issue, severity_en, severity_fr, description_en, action_en, descripti
     ('qa_program_id_old', '1-Warning', '1-Avertissement', 'Some program ids of the service were retired before the reported year.', 'Replace retired program ids with those valid for the year.', 'Certains codes de programme du service ont été retirés avant l''exercice déclaré.', 'Remplacer les codes retirés par ceux valides pour l''exercice.'),
     ('qa_extreme_volume_variation', '2-Suggestion', '2-Suggestion', 'The latest application volume is far outside the service''s earlier years.', 'Review the reported application volumes.', 'Le dernier volume de demandes s''écarte fortement des exercices précédents.', 'Revoir les volumes de demandes déclarés.'),
     ('qa_no_volume_variation', '2-Suggestion', '2-Suggestion', 'The service reports the same application volume every year for at least four years.', 'Review the reported application volumes.', 'Le service déclare le même volume de demandes chaque année depuis au moins quatre ans.', 'Revoir les volumes de demandes déclarés.'),
-    ('qa_ss_fiscal_yr_out_of_scope', '0-Error', '0-Erreur', 'The fiscal year has not ended yet, so it cannot be reported.', 'Resubmit under a closed fiscal year and remove the old record.', 'L''exercice n''est pas encore terminé et ne peut pas être déclaré.', 'Soumettre de nouveau sous un exercice terminé et retirer l''ancien enregistrement.'),
+    ('qa_ss_fiscal_yr_out_of_scope', '0-Error', '0-Erreur', 'The fiscal year has not ended yet, so it cannot be reported.', 'Correct the year if it is mistyped; otherwise report once the year is over.', 'L''exercice n''est pas encore terminé et ne peut pas être déclaré.', 'Corriger l''exercice s''il est mal saisi; sinon, déclarer une fois l''exercice terminé.'),
     ('qa_performance_over_100', '0-Error', '0-Erreur', 'The volume meeting the target is larger than the total volume.', 'Correct the total volume and the volume meeting the target.', 'Le volume respectant la cible dépasse le volume total.', 'Corriger le volume total et le volume respectant la cible.'),
     ('qa_no_ss_volume', '1-Warning', '1-Avertissement', 'The service standard reports no volume.', 'Report the volumes the standard''s performance is measured on.', 'La norme de service ne déclare aucun volume.', 'Déclarer les volumes sur lesquels le rendement de la norme est mesuré.')
 ),
