@@ -33,8 +33,10 @@ SKETCH_BITS = 2048
 SURE = 4.0
 # Hashes handled at once for one document, which bounds memory for long texts.
 _STEP = 4096
-# Members of a bucket that are compared with one another in one task.
-BLOCK = 256
+# Documents, and bytes of their shingles, that are compared with one another in
+# one task at most. Larger groups are cut into blocks.
+BLOCK = 1024
+BLOCK_BYTES = 32 << 20
 
 _SEEDS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _SIGNED = "doc_id long, n_shingles long, set_key binary, bands array<long>, n_samples int, sketch binary"
@@ -128,12 +130,8 @@ def _with_close_sketches(pairs: DataFrame, nodes: DataFrame, threshold: float) -
             .mapInArrow(chosen, "a long, b long"))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough:
-    100 * intersection >= ``percent`` * union."""
-    wanted = pairs.selectExpr("a AS doc_id").union(pairs.selectExpr("b")).distinct()
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-
+def shingle_bytes(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``id`` and ``items``, the sorted shingle set, of the documents ``wanted`` (``id``)."""
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column(1)):
@@ -143,7 +141,14 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
                      pa.array([hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())],
                     names=["id", "items"])
 
-    sets = written(texts.mapInArrow(as_sets, "id long, items binary"))
+    return (docs.select("doc_id", "text").join(wanted.selectExpr("id AS doc_id").distinct(), "doc_id", "left_semi")
+            .mapInArrow(as_sets, "id long, items binary"))
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough:
+    100 * intersection >= ``percent`` * union."""
+    sets = written(shingle_bytes(docs, pairs.selectExpr("a AS id").union(pairs.selectExpr("b")), size))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,34 +167,83 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
             .select("a", "b", "xs", "ys").mapInArrow(compared, "a long, b long"))
 
 
-def _within_buckets(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different components that share a bucket and have close
-    sketches. Large buckets are cut into blocks, and each pair of blocks is
-    compared apart, so that no task holds a whole bucket."""
-    sizes = (members.groupBy("bucket")
-             .agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo <> hi").selectExpr("bucket", f"CAST(ceil(n / {BLOCK}) AS int) AS blocks"))
-    facts = ("bucket", "id", "component", "n_shingles", "n_samples", "sketch", "mine")
-    dealt = (members.join(sizes, "bucket")
-             .selectExpr("*", "CAST(pmod(xxhash64(id), blocks) AS int) AS mine")
-             .selectExpr(*facts, "explode(sequence(0, blocks - 1)) AS other")
-             .selectExpr(*facts, "least(mine, other) AS i", "greatest(mine, other) AS j"))
-
-    def compared(group: pa.Table) -> pa.Table:
-        i, j = group.column("i")[0].as_py(), group.column("j")[0].as_py()
-        ids, comp, mine, size, held = (
-            group.column(c).to_numpy() for c in ("id", "component", "mine", "n_shingles", "n_samples"))
-        bits = _bits(group.column("sketch"))
-        left, right = np.flatnonzero(mine == i), np.flatnonzero(mine == j)
-        found = [np.empty((2, 0), dtype=np.int64)]
-        for k in left:
-            near = right[comp[right] > comp[k]] if i == j else right[comp[right] != comp[k]]
-            near = near[close(bits[near], bits[k], size[near] + size[k], held[near] + held[k], threshold)]
-            found.append(np.stack([np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])]))
+def _in_blocks(members: DataFrame, group: str, weight: str = "0") -> DataFrame:
+    """Each member once for every pair of blocks (``i``, ``j``) of its group that
+    its own block ``mine`` is part of. Groups of one component are left out."""
+    sizes = (members.groupBy(group)
+             .agg(F.count("*").alias("n"), F.expr(f"sum({weight})").alias("bytes"),
+                  F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
+             .selectExpr(group, f"CAST(greatest(ceil(n / {BLOCK}), ceil(bytes / {BLOCK_BYTES})) AS int) AS blocks"))
+    return (members.join(sizes, group)
+            .selectExpr("*", "CAST(pmod(xxhash64(id), blocks) AS int) AS mine")
+            .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other")
+            .selectExpr("* except (other, blocks)", "least(mine, other) AS i", "greatest(mine, other) AS j"))
+
+
+class _Groups:
+    """Union-find over the members of one task. A member is only compared with
+    those that it is not yet joined with, so joining n members gives at most
+    n - 1 links, however many pairs are similar."""
+
+    def __init__(self, table: pa.Table, threshold: float):
+        self.id, self.component, size, held, mine = (
+            table.column(c).to_numpy() for c in ("id", "component", "n_shingles", "n_samples", "mine"))
+        self.label = np.unique(self.component, return_inverse=True)[1]
+        self.bits, self.size, self.held, self.threshold = _bits(table.column("sketch")), size, held, threshold
+        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
+        self.left, self.right, self.one_block = np.flatnonzero(mine == i), np.flatnonzero(mine == j), i == j
+
+    def near(self, k: int) -> np.ndarray:
+        """Members not yet joined with ``k`` whose sketches are close to its own.
+        Inside one block each pair comes up once."""
+        other = self.right[np.searchsorted(self.right, k):] if self.one_block else self.right
+        other = other[self.label[other] != self.label[k]]
+        return other[close(self.bits[other], self.bits[k], self.size[other] + self.size[k],
+                           self.held[other] + self.held[k], self.threshold)]
+
+    def join(self, k: int, found: np.ndarray) -> np.ndarray:
+        """Join ``k`` with all of ``found``; returns one of each group it met."""
+        labels, first = np.unique(self.label[found], return_index=True)
+        self.label[np.isin(self.label, labels)] = self.label[k]
+        return found[first]
+
+
+def _neighbourhoods(members: DataFrame, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) that connect all components with members that share
+    a bucket and have close sketches."""
+    def linked(table: pa.Table) -> pa.Table:
+        groups, found = _Groups(table, threshold), [np.empty((2, 0), dtype=np.int64)]
+        for k in groups.left:
+            met = groups.component[groups.join(k, groups.near(k))]
+            found.append(np.stack([np.full(len(met), groups.component[k]), met]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return _in_blocks(members, "bucket").groupBy("bucket", "i", "j").applyInArrow(linked, "a long, b long").distinct()
+
+
+def _joining_links(members: DataFrame, threshold: float, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between similar members of a neighbourhood, confirmed
+    on the full sets ``items``. Of those inside one task only the ones that join
+    two groups are kept."""
+    def linked(table: pa.Table) -> pa.Table:
+        groups, found = _Groups(table, threshold), [np.empty((2, 0), dtype=np.int64)]
+        items = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table.column("items")]
+        for k in groups.left:
+            near = groups.near(k)
+            if not len(near):
+                continue
+            mine, all_ = items[k], np.concatenate([items[x] for x in near])
+            spot = np.minimum(np.searchsorted(mine, all_), len(mine) - 1)
+            shared = np.add.reduceat(mine[spot] == all_, np.concatenate([[0], np.cumsum(groups.size[near])[:-1]]), dtype=np.int64)
+            near = near[100 * shared >= percent * (groups.size[near] + len(mine) - shared)]
+            met = groups.id[groups.join(k, near)]
+            found.append(np.stack([np.full(len(met), groups.id[k]), met]))
         a, b = np.concatenate(found, axis=1)
         return pa.table({"a": a, "b": b})
 
-    return dealt.groupBy("bucket", "i", "j").applyInArrow(compared, "a long, b long").distinct()
+    return (_in_blocks(members, "neighbourhood", "8 * n_shingles").groupBy("neighbourhood", "i", "j")
+            .applyInArrow(linked, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -203,8 +257,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     a component of their own. Other columns of ``docs`` are ignored.
 
     First each member of a bucket is compared with the bucket's smallest
-    member, which joins most copies in linear work. Only buckets that still
-    hold several components have their members compared in pairs.
+    member, which joins most copies in linear work. Where a bucket still holds
+    several components, those with close sketches form neighbourhoods, and the
+    members of a neighbourhood are compared on their full sets.
     """
     threshold = percent / 100
     signed = written(signatures(docs, size))
@@ -222,9 +277,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
               .selectExpr("bucket", "id", "coalesce(component, id) AS component"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
     open_buckets = written(placed.join(apart, "bucket", "left_semi").join(sketches, "id"))
-    more = written(_within_buckets(open_buckets, threshold).join(stars, ["a", "b"], "left_anti"))
-    if not more.isEmpty():
-        joined = components(links.union(confirmed(more, docs, size, percent)))
+    nearby = written(_neighbourhoods(open_buckets, threshold))
+    if not nearby.isEmpty():
+        groups = components(nearby).selectExpr("id AS component", "component AS neighbourhood")
+        members = written(open_buckets.drop("bucket").distinct().join(groups, "component"))
+        more = _joining_links(members.join(shingle_bytes(docs, members, size), "id"), threshold, percent)
+        joined = components(links.union(more))
     found = nodes.join(joined, "id", "left").selectExpr("set_key", "coalesce(component, id) AS component")
     return (signed.join(found, "set_key", "left")
             .selectExpr("doc_id", "n_shingles",

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 
 from servicelens.llm import near_duplicates
 from servicelens.llm.components import components
@@ -24,7 +25,9 @@ def _brute(rows, size, percent):
     return lowest
 
 
-def test_groups_match_all_pairs(table, prose):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 5])
+def test_groups_match_all_pairs(table, prose, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     draw = random.Random(3)
     rows = [(0, None, "a"), (1, "", "a"), (2, " \n", "a"), (3, "One word", "a"), (4, "one WORD", "b")]
     for group in range(6):
