@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import (decontamination, divergence, fuzzy_lines, mixing, near_duplicates, ngram_classifier, quality,
-               repeats, sharding, tokens, toxicity)
+               repeats, secret_scan, sharding, tokens, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,6 +48,11 @@ def similar_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     return fuzzy_lines.repeated_lines(table(spark, folder, "documents"))
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate secrets in the documents, judged as people judged findings."""
+    return secret_scan.judged_runs(table(spark, folder, "documents"), table(spark, folder, "secret_labels"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of earlier documents."""
     return repeats.without_repeats(table(spark, folder, "documents")).selectExpr(
