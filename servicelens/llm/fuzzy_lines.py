@@ -19,24 +19,21 @@ from .components import components
 from .storage import written
 
 SHINGLE = 5
-# Eight bands of three values: lines at similarity 0.8 share a band in 99.7 % of
+# Twelve bands of four values: lines at similarity 0.8 share a band in 99.8 % of
 # cases.
-BANDS = 8
-ROWS = 3
+BANDS = 12
+ROWS = 4
 # Members of a bucket that are compared with one another in one step.
 BLOCK = 256
-# Numbers of 64 bits in the bitmap of a line's shingles.
-WORDS = 8
-# Characters whose shingles are taken from one part of a line.
-PART = 64
+# Shingle hashes fall into 64 bins by their highest bits.
+BIN_BITS = 6
+# Numbers of 64 bits in the short and the full bitmap of a line's shingles.
+SHORT = 16
+FULL = 1 << BIN_BITS
 
 # Shingles of every character position.
 _RUNS = (f"CASE WHEN length({{0}}) < {SHINGLE} THEN array({{0}}) ELSE "
          f"regexp_extract_all({{0}}, '(?s)(?=(.{{{{{SHINGLE}}}}}))', 1) END").format
-# Parts of a line that overlap so that each shingle lies in one of them: finding
-# a character by its number takes time that grows with the text before it.
-_PARTS = (f"CASE WHEN length(line) < {SHINGLE} THEN array(line) ELSE "
-          f"regexp_extract_all(line, '(?s)(?=(.{{{SHINGLE},{PART + SHINGLE - 1}}})).{{1,{PART}}}', 1) END")
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -50,93 +47,126 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 def _hashes(lines: DataFrame) -> DataFrame:
     """``key`` and ``h`` for each shingle of each distinct line."""
+    # Four bytes for each character, so that a shingle is found by its place.
+    width = 4 * SHINGLE
     return (lines.groupBy("key").agg(F.min("line").alias("line"))
-            .selectExpr("key", f"explode({_PARTS}) AS part")
-            .selectExpr("key", "part", f"explode(sequence(1, greatest(length(part) - {SHINGLE - 1}, 1))) AS i")
-            .selectExpr("key", f"xxhash64(substr(part, i, {SHINGLE})) AS h"))
+            .selectExpr("key", "encode(line, 'UTF-32') AS wide")
+            .selectExpr("key", "wide", f"explode(sequence(1, greatest(length(wide) - {width - 1}, 1), 4)) AS i")
+            .selectExpr("key", f"xxhash64(substring(wide, i, {width})) AS h"))
+
+
+def _bins(hashes: DataFrame) -> DataFrame:
+    """Per line and bin: smallest hash ``low``, number of hashes ``n`` and a
+    bitmap of them, ``bits``."""
+    return (hashes.groupBy("key", F.expr(f"shiftrightunsigned(h, {64 - BIN_BITS})").alias("bin"))
+            .agg(F.min("h").alias("low"), F.count("*").alias("n"),
+                 F.expr("bit_or(shiftleft(1L, CAST(h & 63 AS int)))").alias("bits")))
+
+
+def _bitmap(words: int) -> list:
+    """Aggregates of a line's bins: ``size`` and the bitmap ``w0``, ``w1``, ..."""
+    return [F.sum("n").alias("size"), *(
+        F.expr(f"bit_or(CASE WHEN (bin & {words - 1}) = {k} THEN bits ELSE 0L END)").alias(f"w{k}")
+        for k in range(words))]
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``key`` and ``bucket`` for each band of each distinct line."""
-    # Each value is the hash nearest to a fixed number, bits compared from the
-    # highest: the smallest of the hashes after an exclusive or with it.
-    marks = [(k * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63) + 1 for k in range(1, BANDS * ROWS + 1)]
-    lowest = _hashes(lines).groupBy("key").agg(*(
-        F.expr(f"min(h ^ {mark}L)").alias(f"m{k}") for k, mark in enumerate(marks)))
+    """For each distinct line: ``key``, ``size``, the short bitmap of its
+    shingles and the ``buckets`` of its bands.
+
+    A MinHash value is the hash nearest to a fixed mark, bits compared from the
+    highest. The marks differ in the bits that number the bins, so the smallest
+    hash of each bin is all that they need.
+    """
+    signed = _bins(_hashes(lines)).groupBy("key").agg(*_bitmap(SHORT), *(
+        F.expr(f"min(low ^ shiftleft({k}L, {64 - BIN_BITS}))").alias(f"m{k}") for k in range(BANDS * ROWS)))
+    # The values of a band lie far apart, so that short lines seldom repeat one.
     bands = ", ".join(
-        f"xxhash64({b}, {', '.join(f'm{b * ROWS + r}' for r in range(ROWS))})" for b in range(BANDS))
-    return lowest.selectExpr("key", f"explode(array({bands})) AS bucket")
+        f"xxhash64({b}, {', '.join(f'm{b + r * BANDS}' for r in range(ROWS))})" for b in range(BANDS))
+    return signed.selectExpr("key", "size", *(f"w{k}" for k in range(SHORT)), f"array({bands}) AS buckets")
 
 
 def _tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _can_be_similar(percent: int, words: int) -> str:
+    """Condition on the bitmaps of two lines ``x`` and ``y``.
+
+    Every bit in which the bitmaps differ stands for a shingle that only one of
+    the lines has, so this discards no similar pair.
+    """
+    differ = " + ".join(f"bit_count(x.w{k} ^ y.w{k})" for k in range(words))
+    return f"{100 + percent} * ({differ}) <= {100 - percent} * (x.size + y.size)"
+
+
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The pairs of line keys whose shingle sets are similar enough."""
     wanted = pairs.selectExpr("a AS key").union(pairs.selectExpr("b")).distinct()
-    texts = written(lines.select("key", "line").join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line")))
-    runs = "array_distinct(transform({}, s -> xxhash64(s)))".format
+    texts = written(lines.select("key", "line").join(wanted, "key", "left_semi")
+                    .groupBy("key").agg(F.min("line").alias("line")))
+    runs = [f"array_distinct(transform({_RUNS(c)}, s -> xxhash64(s)))" for c in "xy"]
     # Dealt out by number, since few bytes make much work here. Inlined from an
     # array so that the condition does not repeat the making of the sets.
     return (pairs.join(texts.selectExpr("key AS a", "line AS x"), "a").repartition(_tasks(pairs), "b")
             .join(texts.selectExpr("key AS b", "line AS y"), "b")
-            .selectExpr("a", "b", f"inline(array(struct({runs(_RUNS('x'))} AS xs, {runs(_RUNS('y'))} AS ys)))")
+            .selectExpr("a", "b", f"inline(array(struct({runs[0]} AS xs, {runs[1]} AS ys)))")
             .where(f"100 * least(size(xs), size(ys)) >= {percent} * greatest(size(xs), size(ys)) AND "
                    f"{100 + percent} * size(array_intersect(xs, ys)) >= {percent} * (size(xs) + size(ys))")
             .select("a", "b"))
 
 
-def _between_components(placed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Pairs of line keys that share a bucket but no component and can be
-    similar. Large buckets are cut into blocks, and each pair of blocks is
-    joined apart.
-
-    Every bit in which two lines' bitmaps differ stands for a shingle that only
-    one of them has, so this discards no similar pair.
-    """
+def _met(placed: DataFrame, facts: DataFrame, percent: int, words: int, how: str) -> DataFrame:
+    """Join lines ``x`` with the lines ``y`` that share a bucket but no
+    component and can be similar by their bitmaps. Large buckets are cut into
+    blocks, and each pair of blocks is joined apart."""
     sizes = (placed.groupBy("bucket")
              .agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo <> hi").selectExpr("bucket", f"CAST(ceil(n / {BLOCK}) AS int) AS blocks"))
-    open_ = written(placed.join(sizes, "bucket"))
-    bitmaps = _hashes(lines.join(open_.select("key").distinct(), "key", "left_semi")).groupBy("key").agg(
-        F.count("*").alias("size"), *(
-            F.expr(f"bit_or(CASE WHEN (shiftright(h, 6) & {WORDS - 1}) = {k} "
-                   "THEN shiftleft(1L, CAST(h & 63 AS int)) ELSE 0L END)").alias(f"w{k}") for k in range(WORDS)))
-    dealt = (open_.join(written(bitmaps), "key")
+    dealt = (placed.join(sizes, "bucket").join(facts, "key")
              .selectExpr("*", "CAST(pmod(xxhash64(key), blocks) AS int) AS mine")
              .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other"))
-    facts = ["component", "size", *(f"w{k}" for k in range(WORDS))]
-    left = dealt.selectExpr("bucket", "mine AS i", "other AS j", "key AS a", *(f"{c} AS a_{c}" for c in facts))
-    right = dealt.selectExpr("bucket", "other AS i", "mine AS j", "key AS b", *(f"{c} AS b_{c}" for c in facts))
-    differ = " + ".join(f"bit_count(a_w{k} ^ b_w{k})" for k in range(WORDS))
     tasks = _tasks(placed)
-    return (left.repartition(tasks, "bucket", "i", "j").join(right.repartition(tasks, "bucket", "i", "j"), ["bucket", "i", "j"])
-            .where("a < b AND a_component <> b_component")
-            .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (a_size + b_size)")
-            .select("a", "b").distinct())
+    x = dealt.selectExpr("*", "mine AS i", "other AS j").repartition(tasks, "bucket", "i", "j")
+    y = dealt.selectExpr("*", "other AS i", "mine AS j").repartition(tasks, "bucket", "i", "j")
+    return x.alias("x").join(y.alias("y"), F.expr(
+        "x.bucket = y.bucket AND x.i = y.i AND x.j = y.j AND x.component <> y.component "
+        f"AND {_can_be_similar(percent, words)}"), how)
+
+
+def _between_components(placed: DataFrame, signed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Pairs of line keys that share a bucket but no component and can be
+    similar. Short bitmaps find the few lines that have such a partner; their
+    full bitmaps and exact sizes then leave few pairs that are not similar."""
+    busy = written(_met(placed, signed.drop("buckets"), percent, SHORT, "left_semi").select("key").distinct())
+    full = written(_bins(_hashes(lines.join(busy, "key", "left_semi")).distinct()).groupBy("key").agg(*_bitmap(FULL)))
+    return (_met(placed.join(busy, "key", "left_semi"), full, percent, FULL, "inner").where("x.key < y.key")
+            .selectExpr("x.key AS a", "y.key AS b").distinct())
 
 
 def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     """Components of similar distinct lines: ``key`` and ``component``. Lines
     that resemble no other line do not appear.
 
-    First each member of a bucket is compared with the bucket's smallest
-    member, which joins most similar lines in linear work. Only buckets that
-    still hold several components have their members compared in pairs.
+    First each member of a bucket is compared with the bucket's smallest and
+    largest member, which joins most similar lines in linear work. Only buckets
+    that still hold several components have their members compared in pairs.
+    Bitmaps rule out most pairs before their shingles are compared.
     """
-    buckets = written(_signatures(lines))
-    shared = written(buckets.groupBy("bucket").agg(
-        F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n")).where("a <> b"))
-    # Most buckets hold two lines, which their smallest and largest key name.
-    members = written(buckets.join(shared.where("n > 2").select("bucket", "a"), "bucket"))
-    pairs = written(shared.where("n = 2").select("a", "b")
-                    .union(members.where("a <> key").selectExpr("a", "key")).distinct())
-    links = written(_verified(pairs, lines, percent))
+    signed = written(_signatures(lines))
+    buckets = signed.selectExpr("key", "explode(buckets) AS bucket")
+    shared = buckets.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo <> hi")
+    members = written(buckets.join(shared, "bucket"))
+    pairs = (members.selectExpr("key", "explode(array(lo, hi)) AS centre").where("key <> centre")
+             .selectExpr("least(key, centre) AS a", "greatest(key, centre) AS b").distinct())
+    facts = signed.drop("buckets")
+    close = written(pairs.join(facts.alias("x"), F.expr("a = x.key")).join(facts.alias("y"), F.expr("b = y.key"))
+                    .where(_can_be_similar(percent, SHORT)).select("a", "b"))
+    links = written(_verified(close, lines, percent))
     found = components(links).selectExpr("id AS key", "component")
     placed = written(members.select("bucket", "key").join(found, "key", "left")
                      .selectExpr("bucket", "key", "coalesce(component, key) AS component"))
-    more = written(_between_components(placed, lines, percent).join(pairs, ["a", "b"], "left_anti"))
+    more = written(_between_components(placed, signed, lines, percent).join(close, ["a", "b"], "left_anti"))
     if more.isEmpty():
         return found
     return components(links.union(_verified(more, lines, percent))).selectExpr("id AS key", "component")
