@@ -45,6 +45,18 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .selectExpr("doc_id", "at", "line", "xxhash64(line) AS key"))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder, then free the disk that its shuffles
+    took: later steps read the stored table alone."""
+    conf, name = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(name, "false")
+    conf.set(name, "true")
+    try:
+        return written(df)
+    finally:
+        conf.set(name, before)
+
+
 def _hashes(lines: DataFrame) -> DataFrame:
     """``key`` and ``h`` for each shingle of each distinct line."""
     # Four bytes for each character, so that a shingle is found by its place.
@@ -103,7 +115,7 @@ def _can_be_similar(percent: int, words: int) -> str:
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The pairs of line keys whose shingle sets are similar enough."""
     wanted = pairs.selectExpr("a AS key").union(pairs.selectExpr("b")).distinct()
-    texts = written(lines.select("key", "line").join(wanted, "key", "left_semi")
+    texts = _stored(lines.select("key", "line").join(wanted, "key", "left_semi")
                     .groupBy("key").agg(F.min("line").alias("line")))
     runs = [f"array_distinct(transform({_RUNS(c)}, s -> xxhash64(s)))" for c in "xy"]
     # Dealt out by number, since few bytes make much work here. Inlined from an
@@ -138,8 +150,8 @@ def _between_components(placed: DataFrame, signed: DataFrame, lines: DataFrame,
     """Pairs of line keys that share a bucket but no component and can be
     similar. Short bitmaps find the few lines that have such a partner; their
     full bitmaps and exact sizes then leave few pairs that are not similar."""
-    busy = written(_met(placed, signed.drop("buckets"), percent, SHORT, "left_semi").select("key").distinct())
-    full = written(_bins(_hashes(lines.join(busy, "key", "left_semi")).distinct()).groupBy("key").agg(*_bitmap(FULL)))
+    busy = _stored(_met(placed, signed.drop("buckets"), percent, SHORT, "left_semi").select("key").distinct())
+    full = _stored(_bins(_hashes(lines.join(busy, "key", "left_semi")).distinct()).groupBy("key").agg(*_bitmap(FULL)))
     return (_met(placed.join(busy, "key", "left_semi"), full, percent, FULL, "inner").where("x.key < y.key")
             .selectExpr("x.key AS a", "y.key AS b").distinct())
 
@@ -153,20 +165,21 @@ def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
     that still hold several components have their members compared in pairs.
     Bitmaps rule out most pairs before their shingles are compared.
     """
-    signed = written(_signatures(lines))
-    buckets = signed.selectExpr("key", "explode(buckets) AS bucket")
+    signed = _stored(_signatures(lines))
+    # Partitioned once for both the grouping and the join.
+    buckets = signed.selectExpr("key", "explode(buckets) AS bucket").repartition("bucket")
     shared = buckets.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo <> hi")
-    members = written(buckets.join(shared, "bucket"))
+    members = _stored(buckets.join(shared, "bucket"))
     pairs = (members.selectExpr("key", "explode(array(lo, hi)) AS centre").where("key <> centre")
              .selectExpr("least(key, centre) AS a", "greatest(key, centre) AS b").distinct())
     facts = signed.drop("buckets")
-    close = written(pairs.join(facts.alias("x"), F.expr("a = x.key")).join(facts.alias("y"), F.expr("b = y.key"))
+    close = _stored(pairs.join(facts.alias("x"), F.expr("a = x.key")).join(facts.alias("y"), F.expr("b = y.key"))
                     .where(_can_be_similar(percent, SHORT)).select("a", "b"))
-    links = written(_verified(close, lines, percent))
+    links = _stored(_verified(close, lines, percent))
     found = components(links).selectExpr("id AS key", "component")
-    placed = written(members.select("bucket", "key").join(found, "key", "left")
+    placed = _stored(members.select("bucket", "key").join(found, "key", "left")
                      .selectExpr("bucket", "key", "coalesce(component, key) AS component"))
-    more = written(_between_components(placed, signed, lines, percent).join(close, ["a", "b"], "left_anti"))
+    more = _stored(_between_components(placed, signed, lines, percent).join(close, ["a", "b"], "left_anti"))
     if more.isEmpty():
         return found
     return components(links.union(_verified(more, lines, percent))).selectExpr("id AS key", "component")
@@ -184,12 +197,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     rows that repeat an id are one document.
     """
     lines = text_lines(docs)
-    spots = written(lines.select("key", "doc_id", "at").distinct())
+    spots = _stored(lines.select("key", "doc_id", "at").distinct())
     first = spots.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("place"), F.count("*").alias("n"))
     joined = (first.join(similar_lines(lines, percent), "key", "left")
               .where("n > 1 OR component IS NOT NULL")
               .selectExpr("key", "place", "coalesce(component, key) AS component"))
-    joined = written(joined)
+    joined = _stored(joined)
     stays = joined.groupBy("component").agg(F.min("place").alias("stays"))
     keep = joined.join(stays, "component").select("key", "stays")
     gone = (spots.join(keep, "key").where("doc_id <> stays.doc_id OR at <> stays.at")
