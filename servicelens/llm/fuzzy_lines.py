@@ -4,7 +4,8 @@ Lines are compared as sets of character shingles. MinHash values of the
 shingles are banded with high recall; lines that share a band are verified by
 the exact Jaccard similarity of their full shingle sets; union-find over the
 cluster joins similar lines, and each component keeps the one line that comes
-first. Everything runs as built-in Spark SQL functions.
+first. Spark partitions, joins and shuffles; shingles are hashed and compared
+as arrays inside its tasks.
 
 Signatures cover the same shingles as the exact comparison, so the chance that
 two similar lines share a band follows from their similarity alone.
@@ -12,37 +13,34 @@ two similar lines share a band follows from their similarity alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
 from .storage import written
+from .text import Slice, Spans, lines, mix, prefix_hashes, slices, span_hashes
 
 SHINGLE = 5
-# Twelve bands of four values: lines at similarity 0.8 share a band in 99.8 % of
+# Sixteen bands of five values: lines at similarity 0.8 share a band in 99.8 % of
 # cases.
-BANDS = 12
-ROWS = 4
-# Members of a bucket that are compared with one another in one step.
-BLOCK = 256
-# Shingle hashes fall into 64 bins by their highest bits.
-BIN_BITS = 6
-# Numbers of 64 bits in the short and the full bitmap of a line's shingles.
-SHORT = 16
-FULL = 1 << BIN_BITS
-
-# Shingles of every character position.
-_RUNS = (f"CASE WHEN length({{0}}) < {SHINGLE} THEN array({{0}}) ELSE "
-         f"regexp_extract_all({{0}}, '(?s)(?=(.{{{{{SHINGLE}}}}}))', 1) END").format
-
-
-def text_lines(docs: DataFrame) -> DataFrame:
-    """Lines that hold more than white space: ``doc_id``, ``at`` (number of
-    the line in its text, from 0), ``line`` and its hash ``key``."""
-    return (docs.where("doc_id IS NOT NULL")
-            .selectExpr("doc_id", "posexplode(split(text, '\\n')) AS (at, line)")
-            .where(r"line RLIKE '[^\\x20\\x09-\\x0D]'")
-            .selectExpr("doc_id", "at", "line", "xxhash64(line) AS key"))
+BANDS = 16
+ROWS = 5
+# Lines, and characters of them, that are compared with one another in one
+# step at most. Larger buckets are cut into blocks.
+BLOCK = 2048
+BLOCK_CHARS = 4 << 20
+# Shingles that are signed at once, few enough for the processor's cache.
+_STEP = 1 << 15
+
+_SEEDS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_WHITE = np.zeros(256, dtype=bool)
+_WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -57,132 +55,202 @@ def _stored(df: DataFrame) -> DataFrame:
         conf.set(name, before)
 
 
-def _hashes(lines: DataFrame) -> DataFrame:
-    """``key`` and ``h`` for each shingle of each distinct line."""
-    # Four bytes for each character, so that a shingle is found by its place.
-    width = 4 * SHINGLE
-    return (lines.groupBy("key").agg(F.min("line").alias("line"))
-            .selectExpr("key", "encode(line, 'UTF-32') AS wide")
-            .selectExpr("key", "wide", f"explode(sequence(1, greatest(length(wide) - {width - 1}, 1), 4)) AS i")
-            .selectExpr("key", f"xxhash64(substring(wide, i, {width})) AS h"))
-
-
-def _bins(hashes: DataFrame) -> DataFrame:
-    """Per line and bin: smallest hash ``low``, number of hashes ``n`` and a
-    bitmap of them, ``bits``."""
-    return (hashes.groupBy("key", F.expr(f"shiftrightunsigned(h, {64 - BIN_BITS})").alias("bin"))
-            .agg(F.min("h").alias("low"), F.count("*").alias("n"),
-                 F.expr("bit_or(shiftleft(1L, CAST(h & 63 AS int)))").alias("bits")))
-
-
-def _bitmap(words: int) -> list:
-    """Aggregates of a line's bins: ``size`` and the bitmap ``w0``, ``w1``, ..."""
-    return [F.sum("n").alias("size"), *(
-        F.expr(f"bit_or(CASE WHEN (bin & {words - 1}) = {k} THEN bits ELSE 0L END)").alias(f"w{k}")
-        for k in range(words))]
-
-
-def _signatures(lines: DataFrame) -> DataFrame:
-    """For each distinct line: ``key``, ``size``, the short bitmap of its
-    shingles and the ``buckets`` of its bands.
-
-    A MinHash value is the hash nearest to a fixed mark, bits compared from the
-    highest. The marks differ in the bits that number the bins, so the smallest
-    hash of each bin is all that they need.
-    """
-    signed = _bins(_hashes(lines)).groupBy("key").agg(*_bitmap(SHORT), *(
-        F.expr(f"min(low ^ shiftleft({k}L, {64 - BIN_BITS}))").alias(f"m{k}") for k in range(BANDS * ROWS)))
-    # The values of a band lie far apart, so that short lines seldom repeat one.
-    bands = ", ".join(
-        f"xxhash64({b}, {', '.join(f'm{b + r * BANDS}' for r in range(ROWS))})" for b in range(BANDS))
-    return signed.selectExpr("key", "size", *(f"w{k}" for k in range(SHORT)), f"array({bands}) AS buckets")
-
-
-def _tasks(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _can_be_similar(percent: int, words: int) -> str:
-    """Condition on the bitmaps of two lines ``x`` and ``y``.
-
-    Every bit in which the bitmaps differ stands for a shingle that only one of
-    the lines has, so this discards no similar pair.
-    """
-    differ = " + ".join(f"bit_count(x.w{k} ^ y.w{k})" for k in range(words))
-    return f"{100 + percent} * ({differ}) <= {100 - percent} * (x.size + y.size)"
-
-
-def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """The pairs of line keys whose shingle sets are similar enough."""
-    wanted = pairs.selectExpr("a AS key").union(pairs.selectExpr("b")).distinct()
-    texts = _stored(lines.select("key", "line").join(wanted, "key", "left_semi")
-                    .groupBy("key").agg(F.min("line").alias("line")))
-    runs = [f"array_distinct(transform({_RUNS(c)}, s -> xxhash64(s)))" for c in "xy"]
-    # Dealt out by number, since few bytes make much work here. Inlined from an
-    # array so that the condition does not repeat the making of the sets.
-    return (pairs.join(texts.selectExpr("key AS a", "line AS x"), "a").repartition(_tasks(pairs), "b")
-            .join(texts.selectExpr("key AS b", "line AS y"), "b")
-            .selectExpr("a", "b", f"inline(array(struct({runs[0]} AS xs, {runs[1]} AS ys)))")
-            .where(f"100 * least(size(xs), size(ys)) >= {percent} * greatest(size(xs), size(ys)) AND "
-                   f"{100 + percent} * size(array_intersect(xs, ys)) >= {percent} * (size(xs) + size(ys))")
-            .select("a", "b"))
-
-
-def _met(placed: DataFrame, facts: DataFrame, percent: int, words: int, how: str) -> DataFrame:
-    """Join lines ``x`` with the lines ``y`` that share a bucket but no
-    component and can be similar by their bitmaps. Large buckets are cut into
-    blocks, and each pair of blocks is joined apart."""
-    sizes = (placed.groupBy("bucket")
-             .agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo <> hi").selectExpr("bucket", f"CAST(ceil(n / {BLOCK}) AS int) AS blocks"))
-    dealt = (placed.join(sizes, "bucket").join(facts, "key")
-             .selectExpr("*", "CAST(pmod(xxhash64(key), blocks) AS int) AS mine")
-             .selectExpr("*", "explode(sequence(0, blocks - 1)) AS other"))
-    tasks = _tasks(placed)
-    x = dealt.selectExpr("*", "mine AS i", "other AS j").repartition(tasks, "bucket", "i", "j")
-    y = dealt.selectExpr("*", "other AS i", "mine AS j").repartition(tasks, "bucket", "i", "j")
-    return x.alias("x").join(y.alias("y"), F.expr(
-        "x.bucket = y.bucket AND x.i = y.i AND x.j = y.j AND x.component <> y.component "
-        f"AND {_can_be_similar(percent, words)}"), how)
-
-
-def _between_components(placed: DataFrame, signed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """Pairs of line keys that share a bucket but no component and can be
-    similar. Short bitmaps find the few lines that have such a partner; their
-    full bitmaps and exact sizes then leave few pairs that are not similar."""
-    busy = _stored(_met(placed, signed.drop("buckets"), percent, SHORT, "left_semi").select("key").distinct())
-    full = _stored(_bins(_hashes(lines.join(busy, "key", "left_semi")).distinct()).groupBy("key").agg(*_bitmap(FULL)))
-    return (_met(placed.join(busy, "key", "left_semi"), full, percent, FULL, "inner").where("x.key < y.key")
-            .selectExpr("x.key AS a", "y.key AS b").distinct())
-
-
-def similar_lines(lines: DataFrame, percent: int = 80) -> DataFrame:
+def _text_lines(part: Slice) -> tuple[Spans, np.ndarray]:
+    """The lines of a slice that hold more than white space, and the number of
+    each in its text, from 0."""
+    found = lines(part)
+    at = np.arange(len(found.doc)) - np.searchsorted(found.doc, found.doc)
+    seen = np.concatenate([[0], np.cumsum(~_WHITE[part.data])])
+    full = seen[found.end] > seen[found.start]
+    return Spans(*(x[full] for x in (found.start, found.end, found.doc, found.hash))), at[full]
+
+
+def _distinct_lines(part: Slice) -> Spans:
+    """One of each group of equal lines of a slice, in text order."""
+    found, _ = _text_lines(part)
+    first = np.sort(np.unique(found.hash, return_index=True)[1])
+    return Spans(found.start[first], found.end[first], found.doc[first], found.hash[first])
+
+
+def _shingles(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the runs of five characters in ``data``, and where those of
+    each line begin and end. A shorter line has itself as its one run."""
+    heads = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    prefix = prefix_hashes(data)
+    found = np.zeros(len(heads), dtype=np.uint64)
+    if len(heads) > SHINGLE:
+        found[:-SHINGLE] = span_hashes(prefix, heads[:-SHINGLE], heads[SHINGLE:])
+    first, last = np.searchsorted(heads, start), np.searchsorted(heads, end) - SHINGLE + 1
+    short = last <= first
+    found[first[short]] = span_hashes(prefix, start[short], end[short])
+    return found, first, np.maximum(last, first + 1)
+
+
+def _min_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """MinHash values, one row per seed, of lines whose shingles lie between
+    ``first`` and ``last``."""
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+    best = np.empty((len(_SEEDS), len(first)), dtype=np.uint32)
+    a = 0
+    while a < len(first):
+        b = max(a + 1, int(np.searchsorted(last, first[a] + _STEP)))
+        some = hashes[first[a]:last[b - 1]]
+        # Every second stretch lies between two lines and is left out.
+        bounds = (np.stack([first[a:b], last[a:b]], axis=1).ravel() - first[a])[:-1]
+        for k, seed in enumerate(_SEEDS):
+            spread = some * seed
+            spread ^= spread >> np.uint32(15)
+            best[k, a:b] = np.minimum.reduceat(spread, bounds)[::2]
+        a = b
+    return best
+
+
+def _spots(docs: DataFrame) -> DataFrame:
+    """Every line with more than white space: ``key`` (its hash), ``doc_id``
+    and ``at``."""
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(1)):
+                found, at = _text_lines(part)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.hash.view(np.int64)), batch.column(0).take(pa.array(found.doc + part.first)),
+                     pa.array(at)], names=["key", "doc_id", "at"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+            .mapInArrow(placed, f"key long, doc_id {kind}, at long").distinct())
+
+
+def _buckets(docs: DataFrame) -> DataFrame:
+    """``key`` and ``bucket`` for each band of each line."""
+    def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                found = _distinct_lines(part)
+                least = _min_hashes(*_shingles(part.data, found.start, found.end)).astype(np.uint64)
+                for band in range(BANDS):
+                    bucket = np.full(len(found.hash), band, dtype=np.uint64)
+                    for value in least[band * ROWS:(band + 1) * ROWS]:
+                        bucket = mix(bucket + value)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x.view(np.int64)) for x in (found.hash, bucket)], names=["key", "bucket"])
+
+    return docs.where("doc_id IS NOT NULL").select("text").mapInArrow(banded, "key long, bucket long")
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    """``key`` and ``line`` of each distinct line."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                found, data = _distinct_lines(part), part.data.tobytes()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found.hash.view(np.int64)),
+                     pa.array([data[a:b] for a, b in zip(found.start, found.end)], pa.binary()).cast(pa.string())],
+                    names=["key", "line"])
+
+    return (docs.where("doc_id IS NOT NULL").select("text").mapInArrow(cut, "key long, line string")
+            .groupBy("key").agg(F.min("line").alias("line")))
+
+
+def _members(docs: DataFrame) -> DataFrame:
+    """``bucket`` and ``key`` of lines that share a bucket. Of buckets with the
+    same lines one is kept."""
+    # Partitioned once for both the grouping and the join.
+    buckets = _buckets(docs).repartition("bucket")
+    shared = (buckets.groupBy("bucket")
+              .agg(F.min("key").alias("lo"), F.max("key").alias("hi"),
+                   # Copies of a line from several tasks must not cancel out.
+                   F.count("*").alias("n"), F.expr("sum(key & 16777215)").alias("low"),
+                   F.expr("sum(shiftrightunsigned(key, 40))").alias("high")).where("lo <> hi"))
+    chosen = shared.groupBy("lo", "hi", "n", "low", "high").agg(F.min("bucket").alias("bucket")).select("bucket")
+    return buckets.join(chosen, "bucket", "left_semi").distinct()
+
+
+def _joining(sets: list[np.ndarray], side: np.ndarray, label: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of similar sets from different sides that join two groups.
+
+    A set is only compared with those it is not yet joined with, so n sets
+    give at most n - 1 pairs, however many are similar. ``label`` names the
+    group that each belongs to at first, and is changed."""
+    sizes = np.array([len(s) for s in sets])
+    for k, mine in enumerate(sets[:-1]):
+        other = np.arange(k + 1, len(sets))
+        other = other[(label[other] != label[k]) & (side[other] != side[k])
+                      & (100 * np.minimum(sizes[other], sizes[k]) >= percent * np.maximum(sizes[other], sizes[k]))]
+        if not len(other):
+            continue
+        theirs = np.concatenate([sets[o] for o in other])
+        same = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+        shared = np.add.reduceat(same, np.cumsum(sizes[other]) - sizes[other], dtype=np.int64)
+        for o in other[100 * shared >= percent * (sizes[other] + len(mine) - shared)]:
+            if label[o] != label[k]:
+                label[label == label[o]] = label[k]
+                yield k, o
+
+
+def _links(dealt: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect the similar lines of each ``bucket``,
+    ``i``, ``j``. Lines of one ``component`` count as joined, and lines with
+    the same ``side`` are not compared."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for part in slices(batch.column(6)):
+                hashes, first, last = _shingles(part.data, part.bounds[:-1], part.bounds[1:])
+                facts = (batch.column(c).slice(part.first, len(first)).to_pylist() for c in range(6))
+                yield from zip(*facts, (np.unique(hashes[a:b]) for a, b in zip(first, last)))
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(rows(batches), itemgetter(0, 1, 2)):
+            _, _, _, key, side, component, sets = zip(*group)
+            found = [(key[a], key[b]) for a, b in _joining(list(sets), np.array(side), np.array(component), percent)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
+
+    tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (dealt.select("bucket", "i", "j", "key", "side", "component", "line")
+            .repartition(tasks, "bucket", "i", "j").sortWithinPartitions("bucket", "i", "j")
+            .mapInArrow(linked, "a long, b long"))
+
+
+def _between_blocks(placed: DataFrame) -> DataFrame:
+    """Lines of large buckets (``bucket``, ``block``, ``key``, ``component``)
+    once for each pair of blocks that do not form one component."""
+    blocks = placed.groupBy("bucket", "block").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    pairs = (blocks.alias("x").join(blocks.alias("y"), F.expr(
+        "x.bucket = y.bucket AND x.block < y.block AND least(x.lo, y.lo) <> greatest(x.hi, y.hi)"))
+        .selectExpr("x.bucket", "x.block AS i", "y.block AS j", "explode(array(x.block, y.block)) AS block"))
+    return placed.join(pairs, ["bucket", "block"]).selectExpr("bucket", "i", "j", "key", "block AS side", "component")
+
+
+def similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Components of similar distinct lines: ``key`` and ``component``. Lines
     that resemble no other line do not appear.
 
-    First each member of a bucket is compared with the bucket's smallest and
-    largest member, which joins most similar lines in linear work. Only buckets
-    that still hold several components have their members compared in pairs.
-    Bitmaps rule out most pairs before their shingles are compared.
+    The lines of a bucket are compared inside one task. A bucket too large for
+    that is cut into blocks, each with the bucket's smallest line, which joins
+    most of them in linear work; then pairs of blocks that still hold several
+    components are compared.
     """
-    signed = _stored(_signatures(lines))
-    # Partitioned once for both the grouping and the join.
-    buckets = signed.selectExpr("key", "explode(buckets) AS bucket").repartition("bucket")
-    shared = buckets.groupBy("bucket").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo <> hi")
-    members = _stored(buckets.join(shared, "bucket"))
-    pairs = (members.selectExpr("key", "explode(array(lo, hi)) AS centre").where("key <> centre")
-             .selectExpr("least(key, centre) AS a", "greatest(key, centre) AS b").distinct())
-    facts = signed.drop("buckets")
-    close = _stored(pairs.join(facts.alias("x"), F.expr("a = x.key")).join(facts.alias("y"), F.expr("b = y.key"))
-                    .where(_can_be_similar(percent, SHORT)).select("a", "b"))
-    links = _stored(_verified(close, lines, percent))
+    members = _stored(_members(docs))
+    texts = _stored(_texts(docs).join(members.select("key").distinct(), "key", "left_semi"))
+    sizes = (members.join(texts.selectExpr("key", "length(line) AS size"), "key").groupBy("bucket")
+             .agg(F.min("key").alias("centre"),
+                  F.expr(f"CAST(greatest(ceil(count(*) / {BLOCK}), ceil(sum(size) / {BLOCK_CHARS})) AS bigint)")
+                  .alias("blocks")))
+    placed = _stored(members.join(sizes, "bucket")
+                     .selectExpr("*", "pmod(xxhash64(key), blocks) AS block"))
+    inside = (placed.join(texts, "key")
+              .selectExpr("*", "explode(CASE WHEN key = centre THEN sequence(0L, blocks - 1) ELSE array(block) END) AS i")
+              .selectExpr("bucket", "i", "i AS j", "key", "key AS side", "key AS component", "line"))
+    links = _stored(_links(inside, percent))
     found = components(links).selectExpr("id AS key", "component")
-    placed = _stored(members.select("bucket", "key").join(found, "key", "left")
-                     .selectExpr("bucket", "key", "coalesce(component, key) AS component"))
-    more = _stored(_between_components(placed, signed, lines, percent).join(close, ["a", "b"], "left_anti"))
-    if more.isEmpty():
+    large = _stored(placed.where("blocks > 1").select("bucket", "block", "key").join(found, "key", "left")
+                    .selectExpr("bucket", "block", "key", "coalesce(component, key) AS component"))
+    apart = _stored(_between_blocks(large))
+    if apart.isEmpty():
         return found
-    return components(links.union(_verified(more, lines, percent))).selectExpr("id AS key", "component")
+    return components(links.union(_links(apart.join(texts, "key"), percent))).selectExpr("id AS key", "component")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -196,10 +264,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     sorted numbers in the text from 0. Null and empty texts have no lines;
     rows that repeat an id are one document.
     """
-    lines = text_lines(docs)
-    spots = _stored(lines.select("key", "doc_id", "at").distinct())
+    spots = _stored(_spots(docs))
     first = spots.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("place"), F.count("*").alias("n"))
-    joined = (first.join(similar_lines(lines, percent), "key", "left")
+    joined = (first.join(similar_lines(docs, percent), "key", "left")
               .where("n > 1 OR component IS NOT NULL")
               .selectExpr("key", "place", "coalesce(component, key) AS component"))
     joined = _stored(joined)
