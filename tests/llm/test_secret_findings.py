@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from servicelens.llm import secret_scan
 from servicelens.llm.jobs import table as read
 
@@ -44,3 +47,13 @@ def test_differing_judgements_count_as_secret(spark, table):
     labels = spark.createDataFrame([("value-a-0123456789", True), ("value-a-0123456789", False), ("value-b-0123456789", False)], LABELS)
     docs = table([(1, "value-a-0123456789 value-b-0123456789", "s")])
     assert [r.is_secret for r in secret_scan.judged_runs(docs, labels).orderBy("position").collect()] == [True, False]
+
+
+def test_verdicts_in_a_session_that_observed_a_query(spark, table):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    # Made-up values; none is a real credential.
+    labels = spark.createDataFrame([("value-a-0123456789", True), ("value-b-0123456789", False)], LABELS)
+    assert secret_scan.judged_runs(table([(1, "other-c-0123456789", "s")]), labels).count() == 1
+    assert secret_scan.judged_runs(table([(1, "value-a-0123456789", "s")]), labels).first().is_secret
