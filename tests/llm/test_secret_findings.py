@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import Observation
@@ -57,3 +58,26 @@ def test_verdicts_in_a_session_that_observed_a_query(spark, table):
     labels = spark.createDataFrame([("value-a-0123456789", True), ("value-b-0123456789", False)], LABELS)
     assert secret_scan.judged_runs(table([(1, "other-c-0123456789", "s")]), labels).count() == 1
     assert secret_scan.judged_runs(table([(1, "value-a-0123456789", "s")]), labels).first().is_secret
+
+
+def test_words_around_a_candidate_decide(spark, table):
+    """Values of one kind, which only the words around them tell apart."""
+    draw = random.Random(5)
+    # Made-up values; none is a real credential.
+    value = lambda: "9" + "".join(draw.choice("0123456789abcdef") for _ in range(31))
+    contexts = [("the password = {} is set", True), ("in commit {} of today", False)]
+    known = [(value(), context, secret) for context, secret in contexts for _ in range(60)]
+    new = [(value(), context, secret) for context, secret in contexts for _ in range(10)]
+    docs = table([(i, context.format(text), "s") for i, (text, context, _) in enumerate(known + new)])
+    labels = spark.createDataFrame([(text, secret) for text, _, secret in known], LABELS)
+    found = {r.candidate: r.is_secret for r in secret_scan.judged_runs(docs, labels).collect()}
+    assert found == {text: secret for text, _, secret in known + new}
+
+
+def test_neighbouring_words_of_runs(table):
+    # Made-up values; none is a real credential.
+    a, b = "a1" * 9, "b2" * 9
+    rows = [(1, f"my own key: x={a}.{b}; next one", "s"), (2, a, "s"), (3, f"x\n{b}\n", "s")]
+    found = secret_scan._placed_runs(table(rows)).orderBy("doc_id", "position").collect()
+    assert [(r.word, r.before, r.after) for r in found] == [
+        (f"x={a}.{b}", "own key:", ""), (f"{a}.{b};", "", "next"), (a, "", ""), (b, "x", "")]
