@@ -376,23 +376,37 @@ SI_VOLUME_COLUMNS = (
 )
 
 
+def row_facts(si_all: DataFrame, ss_all: DataFrame, registry: DataFrame, programs: DataFrame) -> DataFrame:
+    """What the rules find out from other rows, once per fiscal year,
+    organisation and service, any of which may be null. ``_variations`` lists the
+    volumes of that year that are extreme or flat."""
+    known = _not_null(*SERVICE_ROW)
+    variations = volume_variation(si_all).groupBy(*SERVICE_ROW).agg(
+        A("collect_set(struct(volume, variation, history))", "_variations"))
+    return (registry_status(si_all, registry)
+            .selectExpr(*SERVICE_ROW, *(f"{known} AND {c} AS {c}" for c in ("qa_unregistered_sid", "qa_reused_id")))
+            .join(standard_volume_by_service(ss_all), ["fiscal_yr", "service_id"], "left")
+            .join(mismatched_programs(si_all, programs), LIST_KEY, "left")
+            .join(expired_programs(si_all, programs), LIST_KEY, "left")
+            .join(variations, SERVICE_ROW, "left"))
+
+
 def service_quality_flags(si_all: DataFrame, ss_all: DataFrame, registry: DataFrame,
                           programs: DataFrame, as_of: _dt.date, full: bool = False) -> DataFrame:
     """``si_qa``: every harmonised service row with one flag per rule.
 
-    Key-level results are joined on their keys (each one row per key), so
+    Key-level results are joined with one another first and then, as one row
+    per key, with the reports. Whole report rows are thus shuffled once,
     repeated rows stay repeated and no row is multiplied. With ``full`` the
     result carries every harmonised column, volumes zero-filled as the
     published table has them, plus the evidence used by the reports.
     """
     apps = _volume("num_applications_total")
-    variation = volume_variation(si_all).distinct().withColumnRenamed("volume", "_volume")
-    out = (si_all.withColumn("_volume", F.expr(apps))
-           .join(registry_status(si_all, registry), SERVICE_ROW, "left")
-           .join(standard_volume_by_service(ss_all), ["fiscal_yr", "service_id"], "left")
-           .join(mismatched_programs(si_all, programs), LIST_KEY, "left")
-           .join(expired_programs(si_all, programs), LIST_KEY, "left")
-           .join(variation, [*SERIES_KEY, "fiscal_yr", "_volume"], "left"))
+    keys = {f"_{c}": c for c in SERVICE_ROW}
+    facts = row_facts(si_all, ss_all, registry, programs).withColumnsRenamed({c: k for k, c in keys.items()})
+    out = (si_all.join(facts, F.expr(" AND ".join(f"{c} <=> {k}" for k, c in keys.items())), "left")
+           .withColumn("_tested", F.expr(f"get(filter(_variations, x -> x.volume = {apps}), 0)"))
+           .selectExpr("* except (_tested, _variations)", "_tested.variation", "_tested.history"))
     extreme, flat = "coalesce(variation = 'extreme', false)", "coalesce(variation = 'flat', false)"
     flags = {
         "qa_unregistered_sid": "coalesce(qa_unregistered_sid, false)",
