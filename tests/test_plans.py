@@ -3,6 +3,8 @@ and column pruning reach the scans, and the ranking keeps a per-task top-k."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from servicelens import jobs
@@ -52,3 +54,20 @@ def test_services_are_scanned_few_times(spark, sf0001, name, most):
           "volume_variation": lambda: quality.volume_variation(si_all),
           "repeated_service_keys": lambda: checks.repeated_service_keys(si_all, ss_all)}[name]()
     assert 0 < plan_text(df).count("/services.parquet") <= most
+
+
+def test_quality_flags_shuffle_whole_rows_once(spark, sf0001):
+    import datetime
+    from servicelens.plans import quality
+    inputs, name = jobs.Inputs(spark, sf0001), "spark.sql.autoBroadcastJoinThreshold"
+    si_all, before = jobs.merge_services(spark, sf0001), spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        df = quality.service_quality_flags(si_all, jobs.harmonised_standards(inputs), inputs["service_registry"],
+                                           jobs._programs(inputs), datetime.date(2026, 1, 1), full=True)
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        text = df._jdf.queryExecution().explainString(mode)
+    finally:
+        spark.conf.set(name, before)
+    widths = [int(n) for n in re.findall(r"\) Exchange\s*\nInput \[(\d+)\]", text)]
+    assert sum(n >= len(si_all.columns) for n in widths) == 1
