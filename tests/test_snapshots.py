@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 from servicelens import jobs
 from servicelens.plans import diff, indicators, refresh
 from servicelens.sources.inputs import Inputs
-from servicelens.sources.published import read_published
+from servicelens.sources.published import publish_table, read_published
 
 
 def test_restated_scores_by_hand(spark):
@@ -57,7 +58,10 @@ def test_every_snapshot_is_published(spark, sf0001, scratch):
 def test_comparison_of_a_changed_snapshot(spark, sf0001, scratch):
     """A folder whose only snapshot equals the live reports but for given cells."""
     folder = f"{scratch}/changed"
-    shutil.copytree(sf0001, folder)
+    os.mkdir(folder)
+    for file in os.listdir(sf0001):
+        # Contents only, since the inputs may be read-only.
+        shutil.copyfile(f"{sf0001}/{file}", f"{folder}/{file}")
     services = spark.read.parquet(f"{sf0001}/services.parquet")
     columns = spark.read.parquet(f"{sf0001}/services_snapshot.parquet").drop("snapshot_date").columns
     some = services.where("service_scope = 'EXTERN'").groupBy("fiscal_yr", "service_id", "owner_org").count().where("count = 1")
@@ -76,3 +80,24 @@ def test_comparison_of_a_changed_snapshot(spark, sf0001, scratch):
     rows = jobs.snapshot_service_diff(spark, folder).where("section <> 'fields_only'").collect()
     assert sorted((r.field, r.base_value, r.comp_value, r.section) for r in rows) == [
         ("num_website_visits", "0.12345678904", "0.12345678901", "diffs"), ("special_remarks_en", "", "said", "diffs")]
+
+
+def test_comparison_keeps_only_touched_rows(spark):
+    base = spark.createDataFrame([(f"k{i}", "a  b", None) for i in range(50)], "k string, x string, y string")
+    comp = base.selectExpr("k", "CASE WHEN k = 'k7' THEN 'c' ELSE x END AS x", "y")
+    kept = []
+
+    def stored(rows):
+        kept.append(sorted(r.key for r in rows.collect()))
+        return rows
+
+    found = diff.compare_versions(base, comp, "k", "then", "now", stored=stored).collect()
+    assert kept == [["k7", "k7"]] and [(r.key, r.base_value, r.comp_value) for r in found] == [("k7", "a b", "c")]
+
+
+def test_published_files_are_compressed(spark, scratch):
+    path = f"{scratch}/compressed/t.csv"
+    df = spark.range(2000).selectExpr("id", "repeat('many words ', 50) AS x")
+    assert publish_table(df, path, "Timestamp:2026-01-01_00:00:00") == 2000
+    assert sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path)) < 2000 * 550 / 5
+    assert read_published(spark, path).count() == 2000
