@@ -127,6 +127,15 @@ def test_long_edited_lines_are_found(table):
     assert found >= 0.98 * len(rows) / 2
 
 
+def test_lines_are_signed_once(table, prose, monkeypatch):
+    plans, stored = [], fuzzy_lines._stored
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(fuzzy_lines, "_stored", lambda df: plans.append(plan(df)) or stored(df))
+    members = fuzzy_lines._members(table([(i, prose(1, 30) + end, "a") for i, end in enumerate(("", " more", " end"))]))
+    assert sum(p.count("MapInArrow") for p in [*plans, plan(members)]) == 1
+    assert members.select("key").distinct().count() == 3
+
+
 def test_all_lines_of_a_bucket_are_compared(table, prose, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "_buckets", lambda docs: fuzzy_lines._spots(docs).selectExpr("key", "1L AS bucket"))
     monkeypatch.setattr(fuzzy_lines, "BLOCK", 5)
