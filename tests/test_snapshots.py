@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from pathlib import Path
 
 from servicelens import jobs
 from servicelens.plans import diff, indicators, refresh
@@ -43,6 +44,8 @@ def test_every_snapshot_is_published(spark, sf0001, scratch):
     replay = refresh.replay_snapshots(Inputs(spark, sf0001), ["2025-06-01", "2026-06-01"], f"{scratch}/replays",
                                       jobs._run_time())
     assert refresh.restated_scores(replay.scorecards, replay.live_scorecard).count() > 0
+    # Comparisons read in-scope rows only, so no other live rows are stored.
+    assert {path.name for path in Path(scratch).glob("replays/snapshots/runs/*/live/*")} == {"si", "ss"}
     for date, manifest in replay.manifests.items():
         rows = {r.table_name: r.rows for r in manifest.collect()}
         assert set(rows) == {*refresh.SNAPSHOT_TABLES, "si_comparison", "ss_comparison"} and rows["drf"] > 0
