@@ -136,6 +136,15 @@ def test_lines_are_signed_once(table, prose, monkeypatch):
     assert members.select("key").distinct().count() == 3
 
 
+def test_signed_lines_are_shuffled_without_derived_columns(table, prose, monkeypatch):
+    plans, stored = [], fuzzy_lines._stored
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(fuzzy_lines, "_stored", lambda df: plans.append(plan(df)) or stored(df))
+    fuzzy_lines._members(table([(i, prose(1, 30) + end, "a") for i, end in enumerate(("", " more"))]))
+    above, below = plans[0].split("Exchange", 1)
+    assert "shiftrightunsigned(key" in above and "shiftrightunsigned(key" not in below
+
+
 def test_all_lines_of_a_bucket_are_compared(table, prose, monkeypatch):
     monkeypatch.setattr(fuzzy_lines, "_buckets", lambda docs: fuzzy_lines._spots(docs).selectExpr("key", "1L AS bucket"))
     monkeypatch.setattr(fuzzy_lines, "BLOCK", 5)
